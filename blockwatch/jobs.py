@@ -404,3 +404,195 @@ def gate_contract(spark, data_dir):
     v = _victims(_t(spark, data_dir))
     rows = v.select("dc_key", "sex", "geometry", "date", F.col("race_code").alias("race"), "age_group")
     return Q.contract(rows)
+
+
+# ---------------------------------------------------------------- scans
+
+def scan_feed(spark, data_dir, table: str = "crime_incidents", fields: list[str] | None = None,
+              predicate=None):
+    """Declared-schema read of a feed: the requested fields, then geometry (always kept)."""
+    from blockwatch.sources.feed import scan_feed as scan
+    return scan(spark, f"{data_dir.rstrip('/')}/{table}.parquet", table, fields or ["dc_key"], predicate)
+
+
+def scan_boundaries(spark, data_dir):
+    t = _t(spark, data_dir)
+    return V.boundary_table(t.area_boundaries, t.city_limits).select("layer", "feature_id", "label", "geometry")
+
+
+def scan_street_segments(spark, data_dir):
+    from blockwatch.sources.feed import street_segments
+    centerlines, _network = street_segments(_t(spark, data_dir))
+    return centerlines
+
+
+# ---------------------------------------------------------------- sinks (written, then read back)
+
+def sink_yearly_geojson(spark, data_dir, out_dir: str | None = None, compression: str | None = None):
+    from blockwatch.plans.victims import publish_years
+    from blockwatch.session import fresh_path
+    from blockwatch.sources.files import read_yearly_archive
+    out = out_dir or fresh_path(spark, "yearly_geojson")
+    publish_years(_t(spark, data_dir).published_victims, out, compression)
+    return read_yearly_archive(spark, out)
+
+
+def sink_gzip_json(spark, data_dir, out_dir: str | None = None):
+    return sink_yearly_geojson(spark, data_dir, out_dir, compression="gzip")
+
+
+def sink_layers(spark, data_dir, out_dir: str | None = None):
+    from pyspark.sql import types as T
+
+    from blockwatch.plans.layers import boundary_layers, write_boundary_layers
+    from blockwatch.session import fresh_path
+    from blockwatch.sinks.geojson import parse_polygon, read_feature_lines
+    out = out_dir or fresh_path(spark, "layers")
+    write_boundary_layers(boundary_layers(_t(spark, data_dir).area_boundaries), out)
+    props = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
+    back = read_feature_lines(spark, out, props, T.StringType())
+    return back.select("layer", F.col("id").alias("feature_id"), "name",
+                       parse_polygon(F.col("__geometry.type"), F.col("__geometry.coordinates")).alias("geometry"))
+
+
+def sink_year_totals(spark, data_dir, out_dir: str | None = None):
+    from blockwatch.session import fresh_path
+    from blockwatch.sinks.files import read_year_totals, write_year_totals
+    out = out_dir or fresh_path(spark, "year_totals")
+    pages = _t(spark, data_dir).stat_pages
+    latest = L.latest_pages(pages)
+    write_year_totals(P.year_totals(latest).select("series", "year", "annual", "ytd"), out)
+    return read_year_totals(spark, out)
+
+
+def sink_ledger_csv(spark, data_dir, out_dir: str | None = None):
+    from blockwatch.session import fresh_path
+    from blockwatch.sinks.files import write_ledger_csv
+    from blockwatch.sources.files import read_ledger_csv
+    out = out_dir or fresh_path(spark, "ledger_csv")
+    write_ledger_csv(L.parse_ledger(_t(spark, data_dir).homicide_ledger), out)
+    return read_ledger_csv(spark, out)
+
+
+def sink_court_json(spark, data_dir, out_dir: str | None = None, sharded: bool = True, dry_run: bool = False):
+    from blockwatch.plans.courts import write_court_json
+    from blockwatch.session import fresh_path
+    from blockwatch.sources.files import read_case_arrays
+    out = out_dir or fresh_path(spark, "court_json")
+    if not write_court_json(_t(spark, data_dir).court_lookups, out, sharded, dry_run):
+        return spark.createDataFrame([], read_case_arrays_schema())
+    back = read_case_arrays(spark, out)
+    return back if sharded else back.withColumn("shard", F.lit(None).cast("int"))
+
+
+def read_case_arrays_schema():
+    from pyspark.sql import types as T
+
+    from blockwatch.sources.tables import CASE
+    return T.StructType([T.StructField("shard", T.IntegerType())] + list(CASE.fields))
+
+
+# ---------------------------------------------------------------- pipelines
+
+def _victim_inputs(t: Tables):
+    from blockwatch.plans.victims import VictimInputs
+    return VictimInputs(t.shooting_victims, t.crime_incidents, t.city_limits, t.area_boundaries,
+                        t.street_centerlines, t.street_network, t.court_lookups, t.published_victims)
+
+
+def daily_victims_update(spark, data_dir, out_dir: str | None = None, checks: bool = True):
+    from blockwatch.plans.victims import daily_victims_update as run
+    from blockwatch.session import fresh_path
+    result = run(_victim_inputs(_t(spark, data_dir)), out_dir or fresh_path(spark, "victims"), checks)
+    return result.rows
+
+
+def daily_homicide_update(spark, data_dir, out_dir: str | None = None, force: bool = False):
+    from blockwatch.plans.homicides import daily_homicide_update as run
+    from blockwatch.session import fresh_path
+    t = _t(spark, data_dir)
+    return run(t.stat_pages, t.homicide_ledger, out_dir or fresh_path(spark, "homicides"), force).ledger
+
+
+def daily_update(spark, data_dir):
+    from blockwatch.plans.daily import daily_update as run
+    return run(spark, data_dir)
+
+
+def export_map_layers(spark, data_dir, out_dir: str | None = None):
+    from blockwatch.plans.layers import block_layer, boundary_layers, write_block_layer, write_boundary_layers
+    from blockwatch.session import fresh_path
+    t = _t(spark, data_dir)
+    out = out_dir or fresh_path(spark, "map_layers")
+    layer = cut_lineage(block_layer(_blocks(t)))
+    write_block_layer(layer, f"{out}/blocks")
+    write_boundary_layers(boundary_layers(t.area_boundaries), f"{out}/boundaries")
+    return layer
+
+
+def court_worklist(spark, data_dir, nprocs: int = 10, n: int | None = None, out_dir: str | None = None):
+    from blockwatch.plans.courts import court_worklist as run
+    from blockwatch.session import fresh_path
+    return run(_t(spark, data_dir).published_victims, nprocs, n, 0, out_dir or fresh_path(spark, "court_worklist"))
+
+
+def court_shards_finalize(spark, data_dir, out_dir: str | None = None, dry_run: bool = False):
+    from blockwatch.plans.courts import court_shards_finalize as run
+    from blockwatch.session import fresh_path
+    return run(_t(spark, data_dir).court_lookups, out_dir or fresh_path(spark, "court_cases"), dry_run)
+
+
+def cumulative_daily(spark, data_dir, out_dir: str | None = None):
+    """The daily cumulative series, written for the dashboard and read back."""
+    from blockwatch.session import fresh_path
+    out = out_dir or fresh_path(spark, "cumulative_daily")
+    cumulative_daily_table(spark, data_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_paths(spark, name: str) -> tuple[str, str]:
+    from blockwatch.session import fresh_path
+    base = fresh_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def court_lookups_stream(spark, data_dir):
+    from blockwatch.streaming import streams as ST
+    out, ck = _stream_paths(spark, "court_lookups_stream")
+    return ST.court_lookups_stream(spark, data_dir, out, ck)
+
+
+def incidents_stream_first_point(spark, data_dir):
+    from blockwatch.streaming import streams as ST
+    out, ck = _stream_paths(spark, "incidents_first_point")
+    return ST.incidents_stream_first_point(spark, data_dir, out, ck)
+
+
+def victims_stream_daily_counts(spark, data_dir):
+    from blockwatch.streaming import streams as ST
+    out, ck = _stream_paths(spark, "victims_daily_counts")
+    return ST.victims_stream_daily_counts(spark, data_dir, out, ck)
+
+
+def ledger_stream_upsert(spark, data_dir):
+    from blockwatch.streaming import streams as ST
+    out, ck = _stream_paths(spark, "ledger_stream")
+    t = _t(spark, data_dir)
+    return ST.ledger_stream_upsert(spark, data_dir, t.homicide_ledger, out, ck)
+
+
+def victims_stream_enrich(spark, data_dir):
+    from blockwatch.plans.victims import enrich
+    from blockwatch.streaming import streams as ST
+    t = _t(spark, data_dir)
+    inputs = _victim_inputs(t)
+    blocks = _blocks(t)
+
+    def enrich_batch(batch: DataFrame) -> DataFrame:
+        inputs.victims = batch
+        return enrich(inputs, blocks)
+
+    out, ck = _stream_paths(spark, "victims_enrich")
+    return ST.victims_stream_enrich(spark, data_dir, out, ck, enrich_batch)
