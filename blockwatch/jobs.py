@@ -596,3 +596,204 @@ def victims_stream_enrich(spark, data_dir):
 
     out, ck = _stream_paths(spark, "victims_enrich")
     return ST.victims_stream_enrich(spark, data_dir, out, ck, enrich_batch)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what several jobs return, in DuckDB SQL over the input tables
+# registered as views under their names. Tests compare each job with its statement.
+
+_CLEAN_VICTIMS = """
+WITH v AS (
+  SELECT *,
+    CAST(CAST(trunc(TRY_CAST(trim(dc_key) AS DECIMAL(38, 9))) AS DECIMAL(38, 0)) AS VARCHAR) AS key,
+    TRY_STRPTIME(substr(date_, 1, 10) || ' ' || coalesce(nullif("time", '<Null>'), '00:00:00'),
+                 '%Y-%m-%d %H:%M:%S') AS event_time,
+    CASE WHEN latino = 1 THEN 'H' WHEN race IN ('H', 'W', 'B', 'A') THEN race ELSE 'Other/Unknown' END AS race_code,
+    CASE WHEN isnan(TRY_CAST(trim(age) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(age) AS DOUBLE) END AS age_value
+  FROM shooting_victims
+), c AS (
+  SELECT *, CAST(year(event_time) AS INTEGER) AS event_year,
+    CASE WHEN age_value IS NULL THEN 'Unknown' WHEN age_value <= 17 THEN 'Younger than 18'
+         WHEN age_value <= 30 THEN '18 to 30' WHEN age_value <= 45 THEN '31 to 45'
+         ELSE 'Older than 45' END AS age_group
+  FROM v
+)
+"""
+
+CANONICAL_KEY_SQL = _CLEAN_VICTIMS + "SELECT cartodb_id, key AS dc_key FROM c"
+
+EVENT_TIMESTAMP_SQL = _CLEAN_VICTIMS + """
+SELECT cartodb_id, event_time, event_year AS year, strftime(event_time, '%Y/%m/%d %H:%M:%S') AS date FROM c
+"""
+
+RECODE_CATEGORY_SQL = _CLEAN_VICTIMS + "SELECT cartodb_id, race_code AS race FROM c"
+
+AGE_BAND_SQL = _CLEAN_VICTIMS + "SELECT cartodb_id, age_value AS age, age_group FROM c"
+
+BOOLEAN_FLAG_SQL = "SELECT cartodb_id, coalesce(fatal = 1, false) AS fatal FROM shooting_victims"
+
+HUNDRED_BLOCK_SQL = """
+SELECT seg_id, CAST(floor(l_f_add / 100.0) * 100 AS BIGINT) AS block_number FROM street_centerlines
+"""
+
+NUMERIC_LABEL_SQL = """
+SELECT feature_id, layer,
+  CASE WHEN layer IN ('zip_code', 'police_district', 'council_district', 'house_district', 'senate_district')
+       THEN CAST(CAST(trunc(TRY_CAST(trim(label) AS DECIMAL(38, 9))) AS DECIMAL(38, 0)) AS VARCHAR)
+       ELSE label END AS label
+FROM area_boundaries
+"""
+
+CONTRACT_PROJECTION_SQL = """
+SELECT dc_key, race, sex, fatal, date, age_group, has_court_case, age, geometry, street_name, block_number,
+  zip_code, council_district, police_district, neighborhood, school_name, house_district, senate_district,
+  segment_id
+FROM published_victims
+"""
+
+YEAR_MANIFEST_SQL = """
+SELECT year, CAST(row_number() OVER (ORDER BY year DESC) AS INTEGER) AS rank
+FROM (SELECT DISTINCT TRY_CAST(substr(date, 1, 4) AS INTEGER) AS year FROM published_victims
+      WHERE date IS NOT NULL) WHERE year IS NOT NULL
+"""
+
+DEMOGRAPHIC_COUNTS_SQL = _CLEAN_VICTIMS + """
+SELECT event_year AS year, race_code AS race, sex, age_group, count(*) AS victims,
+  count(*) FILTER (WHERE fatal = 1) AS fatal
+FROM c GROUP BY ALL
+"""
+
+CUMULATIVE_DAILY_SQL = _CLEAN_VICTIMS + """
+SELECT day, CAST(year(day) AS INTEGER) AS year, victims,
+  CAST(sum(victims) OVER (PARTITION BY year(day) ORDER BY day) AS BIGINT) AS cumulative
+FROM (SELECT CAST(event_time AS DATE) AS day, count(*) AS victims FROM c WHERE event_time IS NOT NULL GROUP BY 1)
+"""
+
+_CASE_KEYS = """
+case_keys AS (
+  SELECT DISTINCT '20' || u.c.dc_number AS case_key
+  FROM (SELECT unnest(cases) AS c FROM court_lookups) u WHERE u.c.dc_number IS NOT NULL
+)
+"""
+
+COURT_CASE_FLAG_SQL = _CLEAN_VICTIMS + ", " + _CASE_KEYS + """
+SELECT cartodb_id, key IN (SELECT case_key FROM case_keys) IS TRUE AS has_court_case FROM c
+"""
+
+COURT_CASE_SHARE_SQL = _CLEAN_VICTIMS + ", " + _CASE_KEYS + """
+SELECT event_year AS year, count(*) AS victims,
+  count(*) FILTER (WHERE key IN (SELECT case_key FROM case_keys)) AS with_case,
+  count(*) FILTER (WHERE key IN (SELECT case_key FROM case_keys)) / count(*) AS share
+FROM c WHERE event_year IS NOT NULL GROUP BY 1
+"""
+
+COMBINE_SHARDS_SQL = """
+SELECT lookup_id, CAST(i - 1 AS INTEGER) AS case_no, shard, dc_key,
+  cases[i].docket_number AS docket_number, cases[i].dc_number AS dc_number, cases[i].otn AS otn,
+  cases[i].filing_date AS filing_date, cases[i].status AS status, cases[i].court_office AS court_office
+FROM court_lookups, LATERAL (SELECT unnest(range(1, len(cases) + 1)) AS i)
+"""
+
+DEDUPE_FIRST_SQL = """
+SELECT dc_key, min(cartodb_id) AS cartodb_id, (array_agg(geometry ORDER BY cartodb_id))[1] AS geometry FROM (
+  SELECT CAST(CAST(trunc(TRY_CAST(trim(dc_key) AS DECIMAL(38, 9))) AS DECIMAL(38, 0)) AS VARCHAR) AS dc_key,
+         cartodb_id, geometry FROM crime_incidents)
+WHERE dc_key IS NOT NULL GROUP BY 1
+"""
+
+GATE_NULL_KEYS_SQL = """
+SELECT count(*) FILTER (WHERE dc_key IS NULL) AS null_keys, count(*) FILTER (WHERE dc_key IS NULL) = 0 AS passed
+FROM shooting_victims
+"""
+
+GATE_ROW_DRIFT_SQL = """
+SELECT n AS new_rows, o AS old_rows, (o = 0) OR (n - o <= 100 AND o - n <= 10) AS passed
+FROM (SELECT (SELECT count(*) FROM shooting_victims) AS n, (SELECT count(*) FROM published_victims) AS o)
+"""
+
+GATE_CONTRACT_SQL = _CLEAN_VICTIMS + """
+, d AS (SELECT *, strftime(event_time, '%Y/%m/%d %H:%M:%S') AS pub_date FROM c)
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'null_key' AS rule, count(*) FILTER (WHERE dc_key IS NULL) AS violations FROM d
+  UNION ALL SELECT 'key_ends_dot0', count(*) FILTER (WHERE dc_key LIKE '%.0') FROM d
+  UNION ALL SELECT 'bad_sex', count(*) FILTER (WHERE sex IS NULL OR sex NOT IN ('M', 'F')) FROM d
+  UNION ALL SELECT 'null_date', count(*) FILTER (WHERE pub_date IS NULL) FROM d
+  UNION ALL SELECT 'bad_race', count(*) FILTER (WHERE race_code NOT IN ('B', 'H', 'W', 'A', 'Other/Unknown')) FROM d
+  UNION ALL SELECT 'bad_age_group', count(*) FILTER (WHERE age_group NOT IN
+    ('Younger than 18', '18 to 30', '31 to 45', 'Older than 45', 'Unknown')) FROM d
+  UNION ALL SELECT 'bad_geometry', count(*) FILTER (WHERE geometry IS NOT NULL AND (
+    geometry.x IS NULL OR geometry.y IS NULL OR isnan(geometry.x) OR isnan(geometry.y)
+    OR isinf(geometry.x) OR isinf(geometry.y))) FROM d
+)
+"""
+
+_DIRECTORY = """
+directory AS (
+  SELECT n.seg_id, c.stname AS street_name, CAST(floor(c.l_f_add / 100.0) * 100 AS BIGINT) AS block_number,
+         n.length, n.geometry
+  FROM street_network n LEFT JOIN street_centerlines c ON n.seg_id = c.seg_id
+)
+"""
+
+STREET_DIRECTORY_SQL = "WITH " + _DIRECTORY + "SELECT * FROM directory"
+
+BLOCK_ROLLUP_SQL = "WITH " + _DIRECTORY + """
+SELECT street_name, block_number, sum(length) AS length, count(*) AS segments FROM directory
+WHERE street_name IS NOT NULL AND block_number IS NOT NULL GROUP BY 1, 2
+"""
+
+BLOCK_IDS_SQL = "WITH " + _DIRECTORY + """
+SELECT street_name, block_number,
+  CAST(row_number() OVER (ORDER BY street_name COLLATE "binary", block_number) - 1 AS BIGINT) AS segment_id
+FROM (SELECT DISTINCT street_name, block_number FROM directory
+      WHERE street_name IS NOT NULL AND block_number IS NOT NULL)
+"""
+
+PREVIOUS_TOTAL_SQL = """
+SELECT series, date, total, lag(date) OVER w AS prev_date, lag(total) OVER w AS prev_total,
+  coalesce(year(lag(date) OVER w) = year(date), false) AS same_year
+FROM (SELECT series, TRY_STRPTIME(date, '%Y-%m-%d %H:%M:%S') AS date, total FROM homicide_ledger)
+WINDOW w AS (PARTITION BY series ORDER BY date)
+"""
+
+
+def _projection_sql(lon: str, lat: str) -> tuple[str, str]:
+    """The forward projection as DuckDB expressions over `lon`, `lat` (degrees)."""
+    proj = G.STATE_PLANE_FEET
+    n, big_f, rho0 = proj.constants
+    e = proj.e
+    phi = f"radians(greatest(least({lat}, 90.0), -90.0))"
+    t = f"(tan(pi() / 4 - {phi} / 2) / pow((1 - {e!r} * sin({phi})) / (1 + {e!r} * sin({phi})), {e / 2!r}))"
+    rho = f"({proj.a * big_f!r} * pow({t}, {n!r}))"
+    theta = f"({n!r} * radians({lon} - ({proj.lon0!r})))"
+    x = f"({proj.false_easting!r} + {rho} * sin({theta}) / {proj.unit!r})"
+    y = f"({proj.false_northing!r} + ({rho0!r} - {rho} * cos({theta})) / {proj.unit!r})"
+    return x, y
+
+
+_X, _Y = _projection_sql("geometry.x", "geometry.y")
+REPROJECT_SQL = f"SELECT cartodb_id, {_X} AS x, {_Y} AS y FROM shooting_victims"
+
+_CX, _CY = _projection_sql("v.x", "v.y")
+GEOFENCE_SQL = f"""
+WITH ring_rows AS (
+  SELECT unnest(flatten(geometry)) AS ring FROM city_limits
+), verts AS (
+  SELECT ring, i, {_CX} AS x, {_CY} AS y FROM (
+    SELECT ring, i, ring[i] AS v FROM ring_rows, LATERAL (SELECT unnest(range(1, len(ring) + 1)) AS i))
+), edges AS (
+  SELECT a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2 FROM verts a JOIN verts b ON a.ring = b.ring AND b.i = a.i + 1
+), pts AS (
+  SELECT cartodb_id, geometry, {_X} AS px, {_Y} AS py FROM shooting_victims
+), judged AS (
+  SELECT cartodb_id,
+    sum(CASE WHEN (y1 <= py AND y2 > py AND (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1) > 0)
+              OR (y2 <= py AND y1 > py AND (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1) < 0) THEN 1 ELSE 0 END)
+      AS crossings,
+    bool_or((x2 - x1) * (py - y1) - (px - x1) * (y2 - y1) = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+            AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM pts, edges WHERE px IS NOT NULL GROUP BY cartodb_id
+)
+SELECT p.cartodb_id, CASE WHEN j.crossings % 2 = 1 AND NOT j.on_edge THEN p.geometry END AS geometry
+FROM pts p LEFT JOIN judged j USING (cartodb_id)
+"""

@@ -81,8 +81,9 @@ def read_collection_files(spark: SparkSession, path: str, properties: T.StructTy
     schema = T.StructType([T.StructField("features", T.ArrayType(feature))])
     docs = spark.read.schema(schema).option("multiLine", True).json(path) \
         .withColumn("file", F.col("_metadata.file_path"))
-    return docs.select("file", F.posexplode("features").alias("feature_no", "f")) \
-        .select("file", "feature_no", "f.properties.*", F.col("f.geometry.type").alias("geometry_type"),
+    extra = [c for c in docs.columns if c not in ("features", "file")]
+    return docs.select(*extra, "file", F.posexplode("features").alias("feature_no", "f")) \
+        .select(*extra, "file", "feature_no", "f.properties.*", F.col("f.geometry.type").alias("geometry_type"),
                 F.col("f.geometry.coordinates").alias("coordinates"))
 
 

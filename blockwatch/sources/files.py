@@ -27,11 +27,11 @@ def read_case_arrays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_boundary_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Boundary FeatureCollections named <layer>.geojson: layer (from the file name),
-    feature_id, label and the polygon as parts, rings and vertices."""
+    """Boundary FeatureCollections, one per layer, in folders layer=<name> or as files named
+    <layer>.geojson: layer, feature_id, label and the polygon as parts, rings and vertices."""
     props = T.StructType([T.StructField("feature_id", T.LongType()), T.StructField("label", T.StringType())])
     rows = GJ.read_collection_files(spark, path, props)
-    layer = F.regexp_extract("file", r"([^/]+?)(\.geojson|\.json)?$", 1)
+    layer = F.col("layer") if "layer" in rows.columns else F.regexp_extract("file", r"([^/]+?)(\.geojson|\.json)?$", 1)
     return rows.select(layer.alias("layer"), "feature_id", "label",
                        GJ.parse_polygon("geometry_type", "coordinates").alias("geometry"))
 
