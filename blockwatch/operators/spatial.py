@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blockwatch.functions import geometry as G
-from blockwatch.operators.sizing import broadcast_if_small
+from blockwatch.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 from blockwatch.session import cut_lineage
 
 # Grid cell size for the polygon index, in projected units (feet).
@@ -112,48 +112,93 @@ def pairs_within(locations: DataFrame, edges: DataFrame, radius: float) -> DataF
 
     `locations` holds distinct (x, y). Each line keeps its closest edge.
     """
-    cell = 2.0 * radius
-    g = F.lit(cell)
-    pts = locations.withColumn("cx", F.floor(F.col("x") / g)).withColumn("cy", F.floor(F.col("y") / g))
-    filed = _edges_by_cell(edges, radius, cell)
+    return _pairs_by_level(locations.withColumn("level", F.lit(0)), edges, radius, 1.0, [0])
+
+
+def _pairs_by_level(points: DataFrame, edges: DataFrame, radius: float, growth: float,
+                    levels: list[int], edge_count: int | None = None) -> DataFrame:
+    """Pairs under each point's own radius, radius * growth**level, on a grid sized to it.
+
+    Edges are filed once per level in use (a handful); a point joins only its own level's cell.
+    """
+    filed = None
+    for level in levels:
+        r = radius * growth**level
+        part = _edges_by_cell(edges, r, 2.0 * r).withColumn("level", F.lit(level)).withColumn("r", F.lit(r))
+        filed = part if filed is None else filed.unionByName(part)
+    cell = F.lit(2.0 * radius) * F.pow(F.lit(growth), F.col("level"))
+    pts = points.withColumn("cx", F.floor(F.col("x") / cell)).withColumn("cy", F.floor(F.col("y") / cell))
     e = F.struct("ax", "ay", "bx", "by")
-    d = pts.join(filed, ["cx", "cy"]).select(
-        "x", "y", "line_id", G.segment_distance(F.col("x"), F.col("y"), e).alias("distance"))
-    return d.where(F.col("distance") < radius).groupBy("x", "y", "line_id") \
+    # A short edge lands in at most 3 x 3 cells of a level's grid (cells are twice the radius).
+    if edge_count is not None and edge_count * 9 * len(levels) <= BROADCAST_ROW_LIMIT:
+        filed = F.broadcast(filed)
+    elif edge_count is None:
+        filed = broadcast_if_small(filed)
+    d = pts.join(filed, ["level", "cx", "cy"]).select(
+        "x", "y", "line_id", "r", G.segment_distance(F.col("x"), F.col("y"), e).alias("distance"))
+    return d.where(F.col("distance") < F.col("r")).groupBy("x", "y", "line_id") \
         .agg(F.min("distance").alias("distance"))
 
 
 def closest(pairs: DataFrame) -> DataFrame:
-    """Per (x, y): the least distance, and the lowest line id among lines within tolerance of it."""
-    w = Window.partitionBy("x", "y")
-    near = pairs.withColumn("__dmin", F.min("distance").over(w)) \
-        .where(F.col("distance") <= F.col("__dmin") + F.lit(TIE_TOLERANCE))
-    return near.groupBy("x", "y").agg(
-        F.min("line_id").alias("line_id"), F.min("__dmin").alias("distance"))
+    """Per (x, y): the least distance, and the lowest line id among lines within tolerance of it.
+
+    One grouped pass: each location's (distance, line) candidates, at most one per line in
+    range, are gathered and resolved in the row.
+    """
+    grouped = pairs.groupBy("x", "y").agg(
+        F.min("distance").alias("distance"),
+        F.collect_list(F.struct("distance", "line_id")).alias("__c"))
+    tied = F.filter("__c", lambda c: c["distance"] <= F.col("distance") + F.lit(TIE_TOLERANCE))
+    return grouped.select("x", "y", F.array_min(F.transform(tied, lambda c: c["line_id"])).alias("line_id"),
+                          "distance")
 
 
 def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 200.0,
-                 growth: float = 4.0) -> DataFrame:
+                 growth: float = 4.0, local_rounds: int = 2) -> DataFrame:
     """Exact nearest line at any distance for each distinct (x, y): (x, y, line_id, distance).
 
-    Round k searches radius * growth**k around the locations still unmatched. A match under the
-    round's radius is the global nearest, because every closer edge is filed in the location's
-    cell. Each remainder is checkpointed, so the loop runs on short lineage and survives lost
-    executors. With no edges at all, nothing is returned.
+    Round k searches radius * growth**k around the locations still unmatched; a match under the
+    searched radius is the global nearest, because every closer edge is filed in the location's
+    cell. After `local_rounds`, each remaining location jumps straight to the first level whose
+    radius exceeds 1.5 times its distance to the lines' bounding box, so locations far outside
+    the street grid are settled in one or two more rounds instead of one per radius step.
+    Remainders are persisted between rounds (lineage stays a few rounds deep). With no edges
+    at all, nothing is returned.
     """
     spark = locations.sparkSession
-    if edges.limit(1).count() == 0:
+    box = edges.agg(
+        F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
+        F.min(F.least("ay", "by")).alias("y0"), F.max(F.greatest("ay", "by")).alias("y1"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    if box is None or box["x0"] is None:
         return spark.createDataFrame([], "x double, y double, line_id bigint, distance double")
-    found = []
     finite = F.col("x").isNotNull() & F.col("y").isNotNull() & (F.abs("x") < 1e300) & (F.abs("y") < 1e300)
-    remaining = cut_lineage(locations.select("x", "y").where(finite))
-    r = radius
-    while r < 1e300 and remaining.limit(1).count() > 0:
-        best = cut_lineage(closest(pairs_within(remaining, edges, r)))
+    remaining = locations.select("x", "y").where(finite).persist()
+    outside = F.hypot(
+        F.greatest(F.lit(box["x0"]) - F.col("x"), F.col("x") - F.lit(box["x1"]), F.lit(0.0)),
+        F.greatest(F.lit(box["y0"]) - F.col("y"), F.col("y") - F.lit(box["y1"]), F.lit(0.0)),
+    )
+    found = []
+    held = [remaining]
+    level = 0
+    while radius * growth**level < 1e300 and remaining.count() > 0:
+        if level < local_rounds:
+            staged = remaining.withColumn("level", F.lit(level))
+            levels = [level]
+        else:
+            jump = F.ceil(F.log(growth, F.greatest(F.lit(1.0), 1.5 * outside / F.lit(radius))))
+            staged = remaining.withColumn("level", F.greatest(F.lit(level), jump).cast("int")).persist()
+            held.append(staged)
+            levels = sorted(r["level"] for r in staged.select("level").distinct().collect())
+        best = closest(_pairs_by_level(staged, edges, radius, growth, levels, box["n"])).persist()
+        held.append(best)
         found.append(best)
-        remaining = cut_lineage(remaining.join(best.select("x", "y"), ["x", "y"], "left_anti"))
-        r *= growth
-    out = found[0]
+        remaining = remaining.join(best.select("x", "y"), ["x", "y"], "left_anti").persist()
+        held.append(remaining)
+        level += 1
+    out = found[0] if found else spark.createDataFrame([], "x double, y double, line_id bigint, distance double")
     for more in found[1:]:
         out = out.unionByName(more)
-    return out
+    return cut_lineage(out)

@@ -49,4 +49,7 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder, dropping its lineage."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
