@@ -60,7 +60,7 @@ def cell_text(inner) -> Column:
     refs = F.regexp_extract_all(s, F.lit(numeric), 1)
     codes = F.transform(refs, lambda r: F.when(
         F.lower(r).startswith("x"), F.conv(F.substring(r, 2, 8), 16, 10)).otherwise(r).cast("long"))
-    chars = F.transform(codes, lambda c: F.decode(F.unhex(F.lpad(F.hex(c), 8, "0")), "UTF-32BE"))
+    chars = F.transform(codes, lambda c: F.decode(F.unhex(F.lpad(F.hex(c), 8, "0")), "UTF-32"))
     s = F.when(F.size(refs) == 0, s).otherwise(F.aggregate(
         F.sequence(F.lit(0), F.size(pieces) - 1), F.lit(""),
         lambda acc, i: F.concat(acc, pieces[i], F.coalesce(F.get(chars, i), F.lit(""))),
