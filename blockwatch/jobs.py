@@ -188,9 +188,14 @@ def invalidate_location(spark, data_dir):
     return labelled.select("cartodb_id", F.when(F.col("neighborhood").isNotNull(), F.col("geometry")).alias("geometry"))
 
 
+def _full_index(t: Tables) -> DataFrame:
+    """One polygon index over the city limits and the seven area layers."""
+    return V.area_index(V.boundary_table(t.area_boundaries, t.city_limits)).persist()
+
+
 def _enriched(t: Tables, base: DataFrame | None = None) -> DataFrame:
     v = base if base is not None else _victims(t)
-    return V.geo_enrich(v, t.crime_incidents, _city_index(t), _area_index(t))
+    return V.geo_enrich(v, t.crime_incidents, _full_index(t))
 
 
 def geo_enrich(spark, data_dir):
@@ -797,3 +802,76 @@ WITH ring_rows AS (
 SELECT p.cartodb_id, CASE WHEN j.crossings % 2 = 1 AND NOT j.on_edge THEN p.geometry END AS geometry
 FROM pts p LEFT JOIN judged j USING (cartodb_id)
 """
+
+_AX, _AY = _projection_sql("v.x", "v.y")
+_LABELLED_EDGES = f"""
+feats AS (
+  SELECT layer, feature_id,
+    CASE WHEN layer IN ('zip_code', 'police_district', 'council_district', 'house_district', 'senate_district')
+         THEN CAST(CAST(trunc(TRY_CAST(trim(label) AS DECIMAL(38, 9))) AS DECIMAL(38, 0)) AS VARCHAR)
+         ELSE label END AS label, geometry
+  FROM area_boundaries
+  UNION ALL SELECT 'city_limits', objectid, name, geometry FROM city_limits
+), rings AS (
+  SELECT layer, feature_id, label, row_number() OVER () AS ring_id, ring
+  FROM (SELECT layer, feature_id, label, unnest(flatten(geometry)) AS ring FROM feats)
+), verts AS (
+  SELECT layer, feature_id, label, ring_id, i, {_AX} AS x, {_AY} AS y FROM (
+    SELECT layer, feature_id, label, ring_id, i, ring[i] AS v
+    FROM rings, LATERAL (SELECT unnest(range(1, len(ring) + 1)) AS i))
+), edges AS (
+  SELECT a.layer, a.feature_id, a.label, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+  FROM verts a JOIN verts b ON a.ring_id = b.ring_id AND b.i = a.i + 1
+)
+"""
+
+
+def _inside_sql(points: str) -> str:
+    """Features strictly containing each point of `points` (pid, px, py), brute force."""
+    return f"""
+SELECT pid, layer, feature_id, label FROM (
+  SELECT p.pid, e.layer, e.feature_id, e.label,
+    sum(CASE WHEN (y1 <= py AND y2 > py AND (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1) > 0)
+              OR (y2 <= py AND y1 > py AND (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1) < 0) THEN 1 ELSE 0 END)
+      AS crossings,
+    bool_or((x2 - x1) * (py - y1) - (px - x1) * (y2 - y1) = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+            AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM {points} p, edges e WHERE p.px IS NOT NULL GROUP BY ALL)
+WHERE crossings % 2 = 1 AND NOT on_edge
+"""
+
+
+def _labels_select(points: str, inside: str, extra: str = "") -> str:
+    cols = ",\n  ".join(
+        f"(SELECT arg_min(label, feature_id) FROM {inside} i WHERE i.pid = p.pid AND i.layer = '{layer}') AS {layer}"
+        for layer in C.AREA_LAYERS)
+    return f"SELECT p.pid AS cartodb_id{extra},\n  {cols}\nFROM {points} p"
+
+
+POINT_IN_POLYGON_SQL = "WITH " + _LABELLED_EDGES + f""",
+pts AS (SELECT cartodb_id AS pid, {_X} AS px, {_Y} AS py FROM shooting_victims),
+inside AS ({_inside_sql("pts")})
+""" + _labels_select("pts", "inside")
+
+_KEY = "CAST(CAST(trunc(TRY_CAST(trim(dc_key) AS DECIMAL(38, 9))) AS DECIMAL(38, 0)) AS VARCHAR)"
+_RX, _RY = _projection_sql("g.x", "g.y")
+GEO_ENRICH_SQL = "WITH " + _LABELLED_EDGES + f""",
+raw AS (SELECT cartodb_id AS pid, {_KEY} AS key, geometry, {_X} AS px, {_Y} AS py FROM shooting_victims),
+fence AS ({_inside_sql("raw")}),
+firsts AS (
+  SELECT key, (array_agg(geometry ORDER BY cartodb_id))[1] AS g FROM (
+    SELECT {_KEY} AS key, cartodb_id, geometry FROM crime_incidents WHERE geometry IS NOT NULL)
+  WHERE key IS NOT NULL GROUP BY 1
+),
+fixed AS (
+  SELECT r.pid, CASE WHEN EXISTS (SELECT 1 FROM fence f WHERE f.pid = r.pid AND f.layer = 'city_limits')
+                     THEN r.geometry ELSE f.g END AS g
+  FROM raw r LEFT JOIN firsts f ON r.key = f.key
+),
+pts AS (SELECT pid, g, {_RX} AS px, {_RY} AS py FROM fixed),
+inside AS ({_inside_sql("pts")}),
+labelled AS ({_labels_select("pts", "inside", ", p.g AS geometry")})
+SELECT cartodb_id, CASE WHEN neighborhood IS NOT NULL THEN geometry END AS geometry,
+  zip_code, council_district, police_district, neighborhood, school_name, house_district, senate_district
+FROM labelled
+"""

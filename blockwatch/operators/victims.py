@@ -135,11 +135,23 @@ def repaired_branches(victims: DataFrame, incidents: DataFrame, city_index: Data
     return intact.unionByName(repaired)
 
 
-def geo_enrich(victims: DataFrame, incidents: DataFrame, city_index: DataFrame,
-               area_idx: DataFrame, pt: str = "geometry") -> DataFrame:
-    """Geofence, repair, label the seven areas, then null points with no neighborhood."""
-    labelled = label_areas(repaired_branches(victims, incidents, city_index, pt), area_idx, pt=pt)
-    return labelled.withColumn(pt, F.when(F.col("neighborhood").isNotNull(), F.col(pt))).drop("branch")
+def geo_enrich(victims: DataFrame, incidents: DataFrame, index: DataFrame, pt: str = "geometry",
+               city_layer: str = "city_limits") -> DataFrame:
+    """Geofence, repair, label the seven areas, then null points with no neighborhood.
+
+    `index` covers the city limits (as layer `city_layer`) and the seven area layers, so one
+    lookup per victim both geofences the point and labels it. Only victims left without a point
+    are joined to the incident feed and looked up a second time; the intact rows never shuffle.
+    """
+    located = with_hits(victims, index, pt)
+    inside = F.exists("hits", lambda h: h["layer"] == F.lit(city_layer))
+    intact = located.where(inside)
+    needing = located.where(~inside).withColumn(pt, F.lit(None).cast(victims.schema[pt].dataType)).drop("hits")
+    repaired = with_hits(backfill(needing, incidents, pt), index, pt)
+    labelled = intact.unionByName(repaired)
+    for layer in C.AREA_LAYERS:
+        labelled = labelled.withColumn(layer, SP.first_hit_label(layer))
+    return labelled.drop("hits").withColumn(pt, F.when(F.col("neighborhood").isNotNull(), F.col(pt)))
 
 
 # ---------------------------------------------------------------- street blocks

@@ -42,9 +42,8 @@ class RefreshResult:
 def enrich(inputs: VictimInputs, blocks: DataFrame | None = None) -> DataFrame:
     """Every feed row, enriched and trimmed to the published contract (plus cartodb_id)."""
     cleaned = V.cleaned(inputs.victims)
-    city = V.area_index(_city_table(inputs.city_limits))
-    areas = V.area_index(V.boundary_table(inputs.boundaries))
-    located = V.geo_enrich(cleaned, inputs.incidents, cut_lineage(city), cut_lineage(areas))
+    index = V.area_index(V.boundary_table(inputs.boundaries, inputs.city_limits)).persist()
+    located = V.geo_enrich(cleaned, inputs.incidents, index)
     if blocks is None:
         blocks = cut_lineage(S.street_blocks(inputs.network, inputs.centerlines))
     attached = V.attach_blocks(located, blocks)

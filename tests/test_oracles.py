@@ -30,6 +30,8 @@ CASES = {
     "previous_total": (jobs.previous_total, jobs.PREVIOUS_TOTAL_SQL),
     "reproject": (jobs.reproject, jobs.REPROJECT_SQL),
     "geofence": (jobs.geofence, jobs.GEOFENCE_SQL),
+    "point_in_polygon": (jobs.point_in_polygon, jobs.POINT_IN_POLYGON_SQL),
+    "geo_enrich": (jobs.geo_enrich, jobs.GEO_ENRICH_SQL),
 }
 
 
