@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from blockwatch.functions import clean as C
 from blockwatch.functions import geometry as G
 from blockwatch.operators import spatial as SP
-from blockwatch.operators.sizing import broadcast_if_small
 
 ROW_ID = "cartodb_id"
 # Blocks at least this long (feet) keep their match but publish no street fields.
@@ -107,7 +106,7 @@ def repair_candidates(needing: DataFrame, incidents: DataFrame) -> DataFrame:
     Each incident row appears once; repeated incident rows stay."""
     keys = needing.select(F.col("key").alias("dc_key")).where(F.col("dc_key").isNotNull()).distinct()
     inc = incidents.select("cartodb_id", C.canonical_key("dc_key").alias("dc_key"), "geometry")
-    return inc.join(broadcast_if_small(keys), "dc_key", "left_semi").select("cartodb_id", "dc_key", "geometry")
+    return inc.join(keys, "dc_key", "left_semi").select("cartodb_id", "dc_key", "geometry")
 
 
 def backfill(needing: DataFrame, incidents: DataFrame, pt: str = "geometry") -> DataFrame:
@@ -115,10 +114,10 @@ def backfill(needing: DataFrame, incidents: DataFrame, pt: str = "geometry") ->
     aggregated, so the incident feed is cut down by a semi join before any shuffle."""
     keys = needing.select(F.col("key").alias("dc_key")).where(F.col("dc_key").isNotNull()).distinct()
     relevant = incidents.withColumn("__k", C.canonical_key("dc_key")) \
-        .join(broadcast_if_small(keys.withColumnRenamed("dc_key", "__k")), "__k", "left_semi").drop("__k")
+        .join(keys.withColumnRenamed("dc_key", "__k"), "__k", "left_semi").drop("__k")
     firsts = first_incident(relevant, with_point=True).select(
         F.col("dc_key").alias("__k"), F.col("geometry").alias("__fill"))
-    return needing.join(broadcast_if_small(firsts), needing["key"] == firsts["__k"], "left") \
+    return needing.join(firsts, needing["key"] == firsts["__k"], "left") \
         .withColumn(pt, F.coalesce(F.col(pt), F.col("__fill"))).drop("__k", "__fill")
 
 
@@ -139,19 +138,30 @@ def geo_enrich(victims: DataFrame, incidents: DataFrame, index: DataFrame, pt: s
                city_layer: str = "city_limits") -> DataFrame:
     """Geofence, repair, label the seven areas, then null points with no neighborhood.
 
-    `index` covers the city limits (as layer `city_layer`) and the seven area layers, so one
-    lookup per victim both geofences the point and labels it. Only victims left without a point
-    are joined to the incident feed and looked up a second time; the intact rows never shuffle.
+    One pass over the victims, which are never shuffled for the lookups: `index` covers the city
+    limits (as layer `city_layer`) and the seven area layers, so one broadcast lookup both
+    geofences the point and labels it. Victims outside the city join the first located incident of
+    their key (the incident side is cut to the needed keys first, and adaptive execution
+    broadcasts it when small); only those rows are looked up a second time, at the repaired point.
     """
     located = with_hits(victims, index, pt)
     inside = F.exists("hits", lambda h: h["layer"] == F.lit(city_layer))
-    intact = located.where(inside)
-    needing = located.where(~inside).withColumn(pt, F.lit(None).cast(victims.schema[pt].dataType)).drop("hits")
-    repaired = with_hits(backfill(needing, incidents, pt), index, pt)
-    labelled = intact.unionByName(repaired)
+    flagged = located.withColumn("__inside", inside).withColumn(
+        "__need", F.when(~F.col("__inside"), F.col("key")))
+    keys = flagged.where(F.col("__need").isNotNull()).select(F.col("__need").alias("__k")).distinct()
+    relevant = incidents.withColumn("__k", C.canonical_key("dc_key")).join(keys, "__k", "left_semi").drop("__k")
+    firsts = first_incident(relevant, with_point=True).select(
+        F.col("dc_key").alias("__need"), F.col("geometry").alias("__fill"))
+    filled = flagged.join(firsts, "__need", "left").withColumn(
+        "__repaired", F.when(~F.col("__inside"), F.col("__fill")))
+    relabelled = with_hits(filled.withColumnRenamed("hits", "__hits0"), index, "__repaired")
+    final_hits = F.when(F.col("__inside"), F.col("__hits0")).otherwise(F.col("hits"))
+    out = relabelled.withColumn("hits", final_hits).withColumn(
+        pt, F.when(F.col("__inside"), F.col(pt)).otherwise(F.col("__repaired")))
     for layer in C.AREA_LAYERS:
-        labelled = labelled.withColumn(layer, SP.first_hit_label(layer))
-    return labelled.drop("hits").withColumn(pt, F.when(F.col("neighborhood").isNotNull(), F.col(pt)))
+        out = out.withColumn(layer, SP.first_hit_label(layer))
+    return out.drop("hits", "__hits0", "__inside", "__need", "__fill", "__repaired") \
+        .withColumn(pt, F.when(F.col("neighborhood").isNotNull(), F.col(pt)))
 
 
 # ---------------------------------------------------------------- street blocks
@@ -220,7 +230,7 @@ def case_keys(lookups: DataFrame) -> DataFrame:
 def flag_court_cases(df: DataFrame, lookups: DataFrame, key: str = "key") -> DataFrame:
     """Add has_court_case: whether the canonical `key` has any case; never null, rows never
     multiply (the case side is distinct)."""
-    keys = broadcast_if_small(case_keys(lookups).withColumn("__hit", F.lit(True)))
+    keys = case_keys(lookups).withColumn("__hit", F.lit(True))
     return df.join(keys, df[key] == keys["__case_key"], "left") \
         .withColumn("has_court_case", F.coalesce(F.col("__hit"), F.lit(False))) \
         .drop("__case_key", "__hit")
