@@ -22,7 +22,7 @@ from blockwatch.operators import reports as R
 from blockwatch.operators import spatial as SP
 from blockwatch.operators import streets as S
 from blockwatch.operators import victims as V
-from blockwatch.session import cut_lineage
+from blockwatch.session import cut_lineage, reuse
 from blockwatch.sources.tables import Tables
 
 LABEL_COLUMNS = C.AREA_LAYERS
@@ -37,22 +37,22 @@ def _victims(t: Tables) -> DataFrame:
 
 
 def _blocks(t: Tables) -> DataFrame:
-    """The street-block table, materialised once per job (several searches read it)."""
-    return cut_lineage(S.street_blocks(t.street_network, t.street_centerlines))
+    """The street-block table, kept once per job (several search rounds read it)."""
+    return reuse(S.street_blocks(t.street_network, t.street_centerlines))
 
 
 def _city_index(t: Tables) -> DataFrame:
     city = t.city_limits.select(
         F.lit("city_limits").alias("layer"), F.col("objectid").alias("feature_id"),
         F.col("name").alias("label"), G.project_polygon("geometry").alias("geometry"))
-    return cut_lineage(V.area_index(city))
+    return reuse(V.area_index(city))
 
 
 def _area_index(t: Tables, layers: list[str] | None = None) -> DataFrame:
     b = V.boundary_table(t.area_boundaries)
     if layers:
         b = b.where(F.col("layer").isin(*layers))
-    return cut_lineage(V.area_index(b))
+    return reuse(V.area_index(b))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -529,7 +529,7 @@ def export_map_layers(spark, data_dir, out_dir: str | None = None):
     from blockwatch.session import fresh_path
     t = _t(spark, data_dir)
     out = out_dir or fresh_path(spark, "map_layers")
-    layer = cut_lineage(block_layer(_blocks(t)))
+    layer = reuse(block_layer(_blocks(t)))
     write_block_layer(layer, f"{out}/blocks")
     write_boundary_layers(boundary_layers(t.area_boundaries), f"{out}/boundaries")
     return layer

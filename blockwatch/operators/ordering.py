@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blockwatch.session import cut_lineage
+from blockwatch.session import reuse
 
 
 def global_position(df: DataFrame, *order: Column | str, name: str = "position",
                     total_name: str | None = None) -> DataFrame:
     """Add a dense 1-based position in the given order.
 
-    The sort is a range-partitioned `orderBy`, materialised once so every use sees the same
-    partitions. Each row's position is its partition's offset (from per-partition counts, one row
+    The sort is a range-partitioned `orderBy` on a unique key, kept for reuse: both the
+    per-partition counts and the final rows read the same sorted partitions, and a recomputed
+    partition comes out identical because the order is total. Each row's position is its partition's offset (from per-partition counts, one row
     per partition) plus its index inside the partition, so no task ever holds more than its own
     partition. With `total_name`, the row count is added as that column.
     """
-    ordered = cut_lineage(
+    ordered = reuse(
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())

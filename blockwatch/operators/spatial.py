@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from blockwatch.functions import geometry as G
 from blockwatch.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
-from blockwatch.session import cut_lineage
+from blockwatch.session import reuse
 
 # Grid cell size for the polygon index, in projected units (feet).
 POLYGON_CELL = 2000.0
@@ -163,7 +163,7 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 200.0,
     cell. After `local_rounds`, each remaining location jumps straight to the first level whose
     radius exceeds 1.5 times its distance to the lines' bounding box, so locations far outside
     the street grid are settled in one or two more rounds instead of one per radius step.
-    Remainders are persisted between rounds (lineage stays a few rounds deep). With no edges
+    Remainders are kept between rounds, so lineage stays a few rounds deep. With no edges
     at all, nothing is returned.
     """
     spark = locations.sparkSession
@@ -201,4 +201,4 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 200.0,
     out = found[0] if found else spark.createDataFrame([], "x double, y double, line_id bigint, distance double")
     for more in found[1:]:
         out = out.unionByName(more)
-    return cut_lineage(out)
+    return reuse(out)

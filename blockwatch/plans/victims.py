@@ -14,7 +14,7 @@ from blockwatch.operators import quality as Q
 from blockwatch.operators import reports as R
 from blockwatch.operators import streets as S
 from blockwatch.operators import victims as V
-from blockwatch.session import cut_lineage
+from blockwatch.session import cut_lineage, reuse
 from blockwatch.sinks import geojson as GJ
 from blockwatch.sources.files import CONTRACT_ORDER
 
@@ -45,7 +45,7 @@ def enrich(inputs: VictimInputs, blocks: DataFrame | None = None) -> DataFrame:
     index = V.area_index(V.boundary_table(inputs.boundaries, inputs.city_limits)).persist()
     located = V.geo_enrich(cleaned, inputs.incidents, index)
     if blocks is None:
-        blocks = cut_lineage(S.street_blocks(inputs.network, inputs.centerlines))
+        blocks = reuse(S.street_blocks(inputs.network, inputs.centerlines))
     attached = V.attach_blocks(located, blocks)
     flagged = V.flag_court_cases(attached, inputs.court_lookups)
     return flagged.select(

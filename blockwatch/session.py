@@ -46,6 +46,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/blockwatch/{name}/{uuid.uuid4().hex}"
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a DataFrame that several later steps read. Its lineage is short and deterministic, so
+    a lost partition is simply recomputed."""
+    return df.persist()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder, dropping its lineage."""
     shared_dir(df.sparkSession)
