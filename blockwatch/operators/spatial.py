@@ -154,15 +154,16 @@ def closest(pairs: DataFrame) -> DataFrame:
                           "distance")
 
 
-def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 200.0,
-                 growth: float = 4.0, local_rounds: int = 2) -> DataFrame:
+def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
+                 growth: float = 4.0, local_rounds: int = 1) -> DataFrame:
     """Exact nearest line at any distance for each distinct (x, y): (x, y, line_id, distance).
 
     Round k searches radius * growth**k around the locations still unmatched; a match under the
     searched radius is the global nearest, because every closer edge is filed in the location's
-    cell. After `local_rounds`, each remaining location jumps straight to the first level whose
-    radius exceeds 1.5 times its distance to the lines' bounding box, so locations far outside
-    the street grid are settled in one or two more rounds instead of one per radius step.
+    cell. The starting radius only sets the work per round, never the answer. After
+    `local_rounds`, each remaining location jumps straight to the first level whose radius
+    exceeds 1.5 times its distance to the lines' bounding box, so locations far outside the
+    street grid are settled in one or two rounds instead of one per radius step.
     Remainders are kept between rounds, so lineage stays a few rounds deep. With no edges
     at all, nothing is returned.
     """

@@ -16,8 +16,10 @@ from blockwatch.operators import spatial as SP
 ROW_ID = "cartodb_id"
 # Blocks at least this long (feet) keep their match but publish no street fields.
 LONG_BLOCK_FEET = 5200.0
-# Radius (feet) of the first nearest-block search; later rounds widen it.
+# Radius (feet) of the block search the street match is published for.
 STREET_RADIUS = 200.0
+# Radius (feet) of the first round of the any-distance nearest-block search; later rounds widen it.
+NEAREST_START_RADIUS = 800.0
 
 CONTRACT_FIELDS = [
     "dc_key", "race", "sex", "fatal", "date", "age_group", "has_court_case", "age", "geometry",
@@ -183,7 +185,7 @@ def nearest_blocks(df: DataFrame, blocks: DataFrame, pt: str = "geometry") -> Da
     never pile into one task.
     """
     located = point_locations(df, pt)
-    nearest = SP.nearest_line(located.select("x", "y").distinct(), block_edges(blocks), STREET_RADIUS)
+    nearest = SP.nearest_line(located.select("x", "y").distinct(), block_edges(blocks), NEAREST_START_RADIUS)
     return located.join(nearest, ["x", "y"])
 
 
@@ -200,7 +202,7 @@ def attach_blocks(df: DataFrame, blocks: DataFrame, pt: str = "geometry",
     """Add segment_id (text), street_name and block_number (double) of the nearest block when it
     is shorter than `max_length`; null otherwise, and for rows without a point."""
     located = point_locations(df, pt)
-    nearest = SP.nearest_line(located.select("x", "y").distinct(), block_edges(blocks), STREET_RADIUS)
+    nearest = SP.nearest_line(located.select("x", "y").distinct(), block_edges(blocks), NEAREST_START_RADIUS)
     info = blocks.select(F.col("segment_id").alias("line_id"), "street_name", "block_number", "length")
     kept = nearest.join(info, "line_id").where(F.col("length") < max_length).select(
         "x", "y",
