@@ -22,7 +22,8 @@ from blockwatch.operators import reports as R
 from blockwatch.operators import spatial as SP
 from blockwatch.operators import streets as S
 from blockwatch.operators import victims as V
-from blockwatch.session import cut_lineage, reuse
+from blockwatch.operators.stored import stored_table
+from blockwatch.session import reuse
 from blockwatch.sources.tables import Tables
 
 LABEL_COLUMNS = C.AREA_LAYERS
@@ -37,22 +38,24 @@ def _victims(t: Tables) -> DataFrame:
 
 
 def _blocks(t: Tables) -> DataFrame:
-    """The street-block table, kept once per job (several search rounds read it)."""
-    return reuse(S.street_blocks(t.street_network, t.street_centerlines))
+    """The street-block table, written once per street-table content and reused."""
+    inputs = [t.street_network, t.street_centerlines]
+    return stored_table("street_blocks", inputs, lambda: S.street_blocks(*inputs))
 
 
 def _city_index(t: Tables) -> DataFrame:
-    city = t.city_limits.select(
-        F.lit("city_limits").alias("layer"), F.col("objectid").alias("feature_id"),
-        F.col("name").alias("label"), G.project_polygon("geometry").alias("geometry"))
-    return reuse(V.area_index(city))
+    """The boundary index restricted to the city limits."""
+    return _only_layers(_full_index(t), ["city_limits"])
 
 
 def _area_index(t: Tables, layers: list[str] | None = None) -> DataFrame:
-    b = V.boundary_table(t.area_boundaries)
-    if layers:
-        b = b.where(F.col("layer").isin(*layers))
-    return reuse(V.area_index(b))
+    """The boundary index restricted to the area layers (or the given ones)."""
+    return _only_layers(_full_index(t), layers or LABEL_COLUMNS)
+
+
+def _only_layers(index: DataFrame, layers: list[str]) -> DataFrame:
+    kept = F.filter("candidates", lambda c: c["layer"].isin(*layers))
+    return index.withColumn("candidates", kept).where(F.size("candidates") > 0)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -189,8 +192,11 @@ def invalidate_location(spark, data_dir):
 
 
 def _full_index(t: Tables) -> DataFrame:
-    """One polygon index over the city limits and the seven area layers."""
-    return V.area_index(V.boundary_table(t.area_boundaries, t.city_limits)).persist()
+    """One polygon index over the city limits and the seven area layers, written once per
+    boundary content and reused."""
+    inputs = [t.area_boundaries, t.city_limits]
+    return stored_table("boundary_index", inputs,
+                        lambda: V.area_index(V.boundary_table(*inputs)))
 
 
 def _enriched(t: Tables, base: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from blockwatch.operators import quality as Q
 from blockwatch.operators import reports as R
 from blockwatch.operators import streets as S
 from blockwatch.operators import victims as V
-from blockwatch.session import cut_lineage, reuse
+from blockwatch.operators.stored import stored_table
+from blockwatch.session import cut_lineage
 from blockwatch.sinks import geojson as GJ
 from blockwatch.sources.files import CONTRACT_ORDER
 
@@ -42,10 +43,12 @@ class RefreshResult:
 def enrich(inputs: VictimInputs, blocks: DataFrame | None = None) -> DataFrame:
     """Every feed row, enriched and trimmed to the published contract (plus cartodb_id)."""
     cleaned = V.cleaned(inputs.victims)
-    index = V.area_index(V.boundary_table(inputs.boundaries, inputs.city_limits)).persist()
+    index = stored_table("boundary_index", [inputs.boundaries, inputs.city_limits],
+                         lambda: V.area_index(V.boundary_table(inputs.boundaries, inputs.city_limits)))
     located = V.geo_enrich(cleaned, inputs.incidents, index)
     if blocks is None:
-        blocks = reuse(S.street_blocks(inputs.network, inputs.centerlines))
+        blocks = stored_table("street_blocks", [inputs.network, inputs.centerlines],
+                              lambda: S.street_blocks(inputs.network, inputs.centerlines))
     attached = V.attach_blocks(located, blocks)
     flagged = V.flag_court_cases(attached, inputs.court_lookups)
     return flagged.select(
