@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from blockwatch.functions import clean as C
 from blockwatch.functions import geometry as G
 from blockwatch.operators import spatial as SP
+from blockwatch.operators.sizing import broadcast_if_small
+from blockwatch.session import reuse
 
 ROW_ID = "cartodb_id"
 # Blocks at least this long (feet) keep their match but publish no street fields.
@@ -103,10 +105,17 @@ def first_incident(incidents: DataFrame, with_point: bool = False) -> DataFrame:
         .select("dc_key", "m.cartodb_id", "m.geometry")
 
 
+def needed_keys(keys: DataFrame) -> DataFrame:
+    """Distinct keys of the victims needing repair, kept, and broadcast when their checked count
+    allows, so the incident feed is filtered map-side instead of shuffled in full."""
+    kept = reuse(keys.where(F.col(keys.columns[0]).isNotNull()).distinct())
+    return broadcast_if_small(kept)
+
+
 def repair_candidates(needing: DataFrame, incidents: DataFrame) -> DataFrame:
     """Incident rows whose canonical key belongs to a victim needing repair (`needing` has `key`).
     Each incident row appears once; repeated incident rows stay."""
-    keys = needing.select(F.col("key").alias("dc_key")).where(F.col("dc_key").isNotNull()).distinct()
+    keys = needed_keys(needing.select(F.col("key").alias("dc_key")))
     inc = incidents.select("cartodb_id", C.canonical_key("dc_key").alias("dc_key"), "geometry")
     return inc.join(keys, "dc_key", "left_semi").select("cartodb_id", "dc_key", "geometry")
 
@@ -114,9 +123,8 @@ def repair_candidates(needing: DataFrame, incidents: DataFrame) -> DataFrame:
 def backfill(needing: DataFrame, incidents: DataFrame, pt: str = "geometry") -> DataFrame:
     """Fill `pt` from the first located incident with the same key. Only keys of `needing` are
     aggregated, so the incident feed is cut down by a semi join before any shuffle."""
-    keys = needing.select(F.col("key").alias("dc_key")).where(F.col("dc_key").isNotNull()).distinct()
-    relevant = incidents.withColumn("__k", C.canonical_key("dc_key")) \
-        .join(keys.withColumnRenamed("dc_key", "__k"), "__k", "left_semi").drop("__k")
+    keys = needed_keys(needing.select(F.col("key").alias("__k")))
+    relevant = incidents.withColumn("__k", C.canonical_key("dc_key")).join(keys, "__k", "left_semi").drop("__k")
     firsts = first_incident(relevant, with_point=True).select(
         F.col("dc_key").alias("__k"), F.col("geometry").alias("__fill"))
     return needing.join(firsts, needing["key"] == firsts["__k"], "left") \
@@ -150,7 +158,7 @@ def geo_enrich(victims: DataFrame, incidents: DataFrame, index: DataFrame, pt: s
     inside = F.exists("hits", lambda h: h["layer"] == F.lit(city_layer))
     flagged = located.withColumn("__inside", inside).withColumn(
         "__need", F.when(~F.col("__inside"), F.col("key")))
-    keys = flagged.where(F.col("__need").isNotNull()).select(F.col("__need").alias("__k")).distinct()
+    keys = needed_keys(flagged.where(F.col("__need").isNotNull()).select(F.col("__need").alias("__k")))
     relevant = incidents.withColumn("__k", C.canonical_key("dc_key")).join(keys, "__k", "left_semi").drop("__k")
     firsts = first_incident(relevant, with_point=True).select(
         F.col("dc_key").alias("__need"), F.col("geometry").alias("__fill"))
