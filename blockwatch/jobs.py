@@ -881,3 +881,98 @@ SELECT cartodb_id, CASE WHEN neighborhood IS NOT NULL THEN geometry END AS geome
   zip_code, council_district, police_district, neighborhood, school_name, house_district, senate_district
 FROM labelled
 """
+
+_FENCED = "WITH " + _LABELLED_EDGES + f""",
+raw AS (SELECT cartodb_id AS pid, {_KEY} AS key, geometry, {_X} AS px, {_Y} AS py FROM shooting_victims),
+fence AS ({_inside_sql("raw")}),
+needing AS (
+  SELECT r.* FROM raw r
+  WHERE NOT EXISTS (SELECT 1 FROM fence f WHERE f.pid = r.pid AND f.layer = 'city_limits')
+),
+inc AS (SELECT cartodb_id, {_KEY} AS dc_key, geometry FROM crime_incidents)
+"""
+
+REPAIR_CANDIDATES_SQL = _FENCED + """
+SELECT cartodb_id, dc_key, geometry FROM inc WHERE dc_key IN (SELECT key FROM needing WHERE key IS NOT NULL)
+"""
+
+BACKFILL_LOCATION_SQL = _FENCED + """,
+firsts AS (
+  SELECT dc_key, (array_agg(geometry ORDER BY cartodb_id))[1] AS g FROM inc
+  WHERE geometry IS NOT NULL AND dc_key IS NOT NULL GROUP BY 1
+)
+SELECT n.pid AS cartodb_id, f.g AS geometry, f.g IS NOT NULL AS repaired
+FROM needing n LEFT JOIN firsts f ON n.key = f.dc_key
+"""
+
+UNION_BRANCHES_SQL = _FENCED + """,
+firsts AS (
+  SELECT dc_key, (array_agg(geometry ORDER BY cartodb_id))[1] AS g FROM inc
+  WHERE geometry IS NOT NULL AND dc_key IS NOT NULL GROUP BY 1
+)
+SELECT r.pid AS cartodb_id,
+  CASE WHEN n.pid IS NULL THEN r.geometry ELSE f.g END AS geometry,
+  CASE WHEN n.pid IS NULL THEN 'intact' ELSE 'repaired' END AS branch
+FROM raw r LEFT JOIN needing n ON r.pid = n.pid LEFT JOIN firsts f ON n.key = f.dc_key
+"""
+
+LOCATION_AUDIT_SQL = _FENCED + """
+SELECT (SELECT count(*) FROM needing) AS outside_or_missing,
+  (SELECT count(*) FROM inc WHERE dc_key IN (SELECT key FROM needing)) AS incident_rows,
+  (SELECT count(*) FROM needing n WHERE EXISTS (
+     SELECT 1 FROM inc i WHERE i.dc_key = n.key AND i.geometry IS NOT NULL)) AS repairable
+"""
+
+INVALIDATE_LOCATION_SQL = "WITH " + _LABELLED_EDGES + f""",
+pts AS (SELECT cartodb_id AS pid, geometry, {_X} AS px, {_Y} AS py FROM shooting_victims),
+inside AS ({_inside_sql("pts")})
+SELECT pid AS cartodb_id,
+  CASE WHEN EXISTS (SELECT 1 FROM inside i WHERE i.pid = p.pid AND i.layer = 'neighborhood') THEN geometry END
+    AS geometry
+FROM pts p
+"""
+
+AREA_YEAR_COUNTS_SQL = "WITH enriched AS (" + GEO_ENRICH_SQL + "), " + _CLEAN_VICTIMS.strip()[len("WITH "):] + """,
+stacked AS (
+  SELECT e.*, c.event_year, c.fatal FROM enriched e JOIN c ON e.cartodb_id = c.cartodb_id
+)
+SELECT layer, label, event_year AS year, count(*) AS victims, count(*) FILTER (WHERE fatal = 1) AS fatal
+FROM (
+  SELECT 'zip_code' AS layer, zip_code AS label, event_year, fatal FROM stacked
+  UNION ALL SELECT 'council_district', council_district, event_year, fatal FROM stacked
+  UNION ALL SELECT 'police_district', police_district, event_year, fatal FROM stacked
+  UNION ALL SELECT 'neighborhood', neighborhood, event_year, fatal FROM stacked
+  UNION ALL SELECT 'school_name', school_name, event_year, fatal FROM stacked
+  UNION ALL SELECT 'house_district', house_district, event_year, fatal FROM stacked
+  UNION ALL SELECT 'senate_district', senate_district, event_year, fatal FROM stacked
+) WHERE label IS NOT NULL AND event_year IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SCAN_FEED_SQL = "SELECT dc_key, geometry FROM crime_incidents"
+
+SCAN_STREET_SEGMENTS_SQL = """
+SELECT seg_id AS segment_id, stname AS street_name, l_f_add, geometry FROM street_centerlines
+"""
+
+COURT_SHARDS_FINALIZE_SQL = """
+SELECT shard, dc_key, c.docket_number, c.dc_number, c.otn, c.filing_date, c.status, c.court_office
+FROM (SELECT shard, dc_key, unnest(cases) AS c FROM court_lookups)
+"""
+
+SINK_COURT_JSON_SQL = """
+SELECT shard, c.docket_number, c.dc_number, c.otn, c.filing_date, c.status, c.court_office
+FROM (SELECT shard, unnest(cases) AS c FROM court_lookups)
+"""
+
+SINK_LEDGER_CSV_SQL = """
+SELECT series, TRY_STRPTIME(date, '%Y-%m-%d %H:%M:%S') AS date, total FROM homicide_ledger
+"""
+
+SINK_YEARLY_GEOJSON_SQL = """
+SELECT dc_key, race, sex, fatal, date, age_group, has_court_case, age, geometry, street_name, block_number,
+  zip_code, council_district, police_district, neighborhood, school_name, house_district, senate_district,
+  segment_id, TRY_CAST(substr(date, 1, 4) AS INTEGER) AS year
+FROM published_victims WHERE TRY_CAST(substr(date, 1, 4) AS INTEGER) IS NOT NULL
+"""
+
+SINK_GZIP_JSON_SQL = SINK_YEARLY_GEOJSON_SQL

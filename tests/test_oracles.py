@@ -32,6 +32,19 @@ CASES = {
     "geofence": (jobs.geofence, jobs.GEOFENCE_SQL),
     "point_in_polygon": (jobs.point_in_polygon, jobs.POINT_IN_POLYGON_SQL),
     "geo_enrich": (jobs.geo_enrich, jobs.GEO_ENRICH_SQL),
+    "repair_candidates": (jobs.repair_candidates, jobs.REPAIR_CANDIDATES_SQL),
+    "backfill_location": (jobs.backfill_location, jobs.BACKFILL_LOCATION_SQL),
+    "union_branches": (jobs.union_branches, jobs.UNION_BRANCHES_SQL),
+    "location_audit": (jobs.location_audit, jobs.LOCATION_AUDIT_SQL),
+    "invalidate_location": (jobs.invalidate_location, jobs.INVALIDATE_LOCATION_SQL),
+    "area_year_counts": (jobs.area_year_counts, jobs.AREA_YEAR_COUNTS_SQL),
+    "scan_feed": (jobs.scan_feed, jobs.SCAN_FEED_SQL),
+    "scan_street_segments": (jobs.scan_street_segments, jobs.SCAN_STREET_SEGMENTS_SQL),
+    "court_shards_finalize": (jobs.court_shards_finalize, jobs.COURT_SHARDS_FINALIZE_SQL),
+    "sink_court_json": (jobs.sink_court_json, jobs.SINK_COURT_JSON_SQL),
+    "sink_ledger_csv": (jobs.sink_ledger_csv, jobs.SINK_LEDGER_CSV_SQL),
+    "sink_yearly_geojson": (jobs.sink_yearly_geojson, jobs.SINK_YEARLY_GEOJSON_SQL),
+    "sink_gzip_json": (jobs.sink_gzip_json, jobs.SINK_GZIP_JSON_SQL),
 }
 
 
