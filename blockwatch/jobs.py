@@ -976,3 +976,153 @@ FROM published_victims WHERE TRY_CAST(substr(date, 1, 4) AS INTEGER) IS NOT NULL
 """
 
 SINK_GZIP_JSON_SQL = SINK_YEARLY_GEOJSON_SQL
+
+_PAGES = r"""
+WITH p AS (
+  SELECT page_id, series, fetched_at, api_total,
+    regexp_extract(html, '(?is)<div\b[^>]*\bid\s*=\s*["'']?stats-content["'']?[^>]*>(.*?)</div\s*>', 1) AS block
+  FROM stat_pages
+), t AS (
+  SELECT *, regexp_extract_all(block, '(?is)<table\b[^>]*>(.*?)</table\s*>', 1) AS tables FROM p
+), s AS (
+  SELECT *, coalesce(tables[1], '') AS t0, coalesce(tables[2], '') AS t1 FROM t
+), c AS (
+  SELECT *,
+    regexp_extract_all(regexp_extract(t0, '(?is)<thead\b[^>]*>(.*?)</thead\s*>', 1),
+                       '(?is)<th\b[^>]*>(.*?)</th\s*>', 1) AS h0,
+    regexp_extract_all(regexp_extract(t0, '(?is)<tbody\b[^>]*>(.*?)</tbody\s*>', 1),
+                       '(?is)<td\b[^>]*>(.*?)</td\s*>', 1) AS b0,
+    regexp_extract_all(regexp_extract(t1, '(?is)<thead\b[^>]*>(.*?)</thead\s*>', 1),
+                       '(?is)<th\b[^>]*>(.*?)</th\s*>', 1) AS h1,
+    regexp_extract_all(regexp_extract(t1, '(?is)<tbody\b[^>]*>(.*?)</tbody\s*>', 1),
+                       '(?is)<td\b[^>]*>(.*?)</td\s*>', 1) AS b1,
+    regexp_extract(regexp_extract(regexp_extract(t0, '(?is)<tbody\b[^>]*>(.*?)</tbody\s*>', 1),
+                                  '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1), '(?is)<th\b[^>]*>(.*?)</th\s*>', 1) AS as_of_text
+  FROM s
+), y AS (
+  SELECT *,
+    list_transform(list_filter(h0, lambda x: starts_with(x, '2')), lambda x: TRY_CAST(trim(x) AS INTEGER)) AS ytd_years,
+    list_transform(list_filter(h1, lambda x: starts_with(x, '2')), lambda x: TRY_CAST(trim(x) AS INTEGER)) AS closed_years
+  FROM c
+), f AS (
+  SELECT *,
+    list_reverse_sort(list_distinct(list_filter(list_concat(ytd_years, closed_years), lambda x: x IS NOT NULL))) AS years,
+    list_transform(list_filter(b1, lambda x: trim(x) <> ''), lambda x: TRY_CAST(trim(x) AS BIGINT)) AS annual_values,
+    least(greatest(len(ytd_years) - 1, 0), len(b0)) AS k
+  FROM y
+), pages AS (
+  SELECT *,
+    CASE WHEN len(years) > 1 THEN years[2:] ELSE [] END AS annual_years,
+    list_concat([api_total], list_transform(
+      list_filter(CASE WHEN k > 0 THEN b0[len(b0) - k + 1:] ELSE [] END, lambda x: trim(x) <> ''),
+      lambda x: TRY_CAST(trim(x) AS BIGINT))) AS ytd_values,
+    TRY_STRPTIME(trim(as_of_text) || ' ' || CAST(years[1] AS VARCHAR) || ' 11:59:00', '%B %d %Y %H:%M:%S') AS as_of
+  FROM f
+)
+"""
+
+PAGE_YEARS_SQL = _PAGES + """
+SELECT page_id, year, CAST(rank AS INTEGER) AS rank
+FROM (SELECT page_id, unnest(years) AS year, unnest(range(1, len(years) + 1)) AS rank FROM pages)
+"""
+
+PAGE_AS_OF_SQL = _PAGES + "SELECT page_id, as_of FROM pages"
+
+GATE_ALIGNED_LENGTHS_SQL = _PAGES + """
+SELECT page_id, CAST(len(annual_years) AS INTEGER) AS annual_years,
+  CAST(len(annual_values) AS INTEGER) AS annual_values, CAST(len(ytd_years) AS INTEGER) AS ytd_years,
+  CAST(len(ytd_values) AS INTEGER) AS ytd_values,
+  len(annual_years) = len(annual_values) AND len(ytd_years) = len(ytd_values) AS passed
+FROM pages
+"""
+
+PAGE_ANNUAL_TOTALS_SQL = _PAGES + """
+SELECT page_id, unnest(annual_years) AS year, unnest(annual_values) AS annual
+FROM pages WHERE len(annual_years) = len(annual_values)
+"""
+
+PAGE_YTD_TOTALS_SQL = _PAGES + """
+SELECT page_id, unnest(ytd_years) AS year, unnest(ytd_values) AS ytd
+FROM pages WHERE len(ytd_years) = len(ytd_values)
+"""
+
+_YEAR_TOTALS = """,
+ok AS (SELECT * FROM pages WHERE len(annual_years) = len(annual_values) AND len(ytd_years) = len(ytd_values)),
+a AS (SELECT page_id, unnest(annual_years) AS year, unnest(annual_values) AS annual FROM ok),
+b AS (SELECT page_id, unnest(ytd_years) AS year, unnest(ytd_values) AS ytd FROM ok),
+totals AS (
+  SELECT coalesce(a.page_id, b.page_id) AS page_id, coalesce(a.year, b.year) AS year, a.annual, b.ytd
+  FROM a FULL OUTER JOIN b ON a.page_id = b.page_id AND a.year = b.year
+)
+"""
+
+ANNUAL_YTD_TOTALS_SQL = _PAGES + _YEAR_TOTALS + "SELECT page_id, year, annual, ytd FROM totals"
+
+GATE_YEAR_ROLLOVER_SQL = _PAGES + """
+SELECT page_id, CAST(year(fetched_at) AS INTEGER) AS current_year, list_max(closed_years) AS latest_closed_year,
+  coalesce(year(fetched_at) = list_max(closed_years) + 1, false) AS passed
+FROM pages
+"""
+
+_STORED = """,
+stored AS (SELECT series, TRY_STRPTIME(date, '%Y-%m-%d %H:%M:%S') AS date, total FROM homicide_ledger)
+"""
+
+LEDGER_UPSERT_SQL = _PAGES + _STORED + """
+SELECT series, date, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY series, date
+                               ORDER BY prio DESC, fetched_at DESC NULLS LAST, page_id DESC NULLS LAST) AS rn
+  FROM (SELECT series, date, total, 0 AS prio, NULL::TIMESTAMP AS fetched_at, NULL::BIGINT AS page_id FROM stored
+        UNION ALL SELECT series, as_of, api_total, 1, fetched_at, page_id FROM pages)
+  WHERE date IS NOT NULL)
+WHERE rn = 1
+"""
+
+GATE_MONOTONIC_TOTAL_SQL = _PAGES + _STORED + """,
+prev AS (
+  SELECT p.page_id, p.series, p.as_of, p.api_total AS total,
+    (SELECT max(s.date) FROM stored s WHERE s.series = p.series AND s.date < p.as_of) AS prev_date
+  FROM pages p
+)
+SELECT page_id, series, as_of, total, prev_date,
+  (SELECT any_value(s.total) FROM stored s WHERE s.series = prev.series AND s.date = prev.prev_date) AS prev_total,
+  NOT coalesce(prev_date IS NOT NULL AND year(prev_date) = year(as_of) AND total < (
+    SELECT any_value(s.total) FROM stored s WHERE s.series = prev.series AND s.date = prev.prev_date), false)
+    AS passed
+FROM prev
+"""
+
+LATEST_PER_SERIES_SQL = _PAGES + _STORED + """,
+l AS (SELECT series, max(date) AS last_date, arg_max(total, date) AS last_total FROM stored
+      WHERE date IS NOT NULL GROUP BY 1),
+lp AS (SELECT series, api_total AS latest_year_ytd, list_max(closed_years) AS latest_closed_year FROM (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY fetched_at DESC, page_id DESC) AS rn FROM pages)
+  WHERE rn = 1)
+SELECT coalesce(l.series, lp.series) AS series, last_date, last_total, latest_year_ytd, latest_closed_year
+FROM l FULL OUTER JOIN lp ON l.series = lp.series
+"""
+
+SINK_YEAR_TOTALS_SQL = _PAGES + _YEAR_TOTALS + """,
+latest AS (SELECT page_id, series FROM (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY fetched_at DESC, page_id DESC) AS rn FROM pages)
+  WHERE rn = 1)
+SELECT l.series, t.year, t.annual, t.ytd FROM latest l JOIN totals t ON l.page_id = t.page_id
+"""
+
+HOMICIDE_YEAR_END_FORECAST_SQL = _PAGES + _YEAR_TOTALS + """,
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok)
+  WHERE rn = 1),
+agg AS (
+  SELECT l.series, l.years[1] AS year, l.api_total AS ytd,
+    CAST(count(*) FILTER (WHERE t.year <> l.years[1] AND t.annual IS NOT NULL AND t.ytd IS NOT NULL) AS INTEGER)
+      AS training_years,
+    sum(t.annual) FILTER (WHERE t.year <> l.years[1] AND t.annual IS NOT NULL AND t.ytd IS NOT NULL) AS sa,
+    sum(t.ytd) FILTER (WHERE t.year <> l.years[1] AND t.annual IS NOT NULL AND t.ytd IS NOT NULL) AS sy
+  FROM latest l JOIN totals t ON l.page_id = t.page_id GROUP BY 1, 2, 3
+)
+SELECT series, year, ytd, training_years,
+  CASE WHEN training_years > 0 AND sy <> 0 THEN sa / sy END AS ratio,
+  ytd * CASE WHEN training_years > 0 AND sy <> 0 THEN sa / sy END AS forecast
+FROM agg
+"""

@@ -45,6 +45,18 @@ CASES = {
     "sink_ledger_csv": (jobs.sink_ledger_csv, jobs.SINK_LEDGER_CSV_SQL),
     "sink_yearly_geojson": (jobs.sink_yearly_geojson, jobs.SINK_YEARLY_GEOJSON_SQL),
     "sink_gzip_json": (jobs.sink_gzip_json, jobs.SINK_GZIP_JSON_SQL),
+    "page_years": (jobs.page_years, jobs.PAGE_YEARS_SQL),
+    "page_as_of": (jobs.page_as_of, jobs.PAGE_AS_OF_SQL),
+    "gate_aligned_lengths": (jobs.gate_aligned_lengths, jobs.GATE_ALIGNED_LENGTHS_SQL),
+    "page_annual_totals": (jobs.page_annual_totals, jobs.PAGE_ANNUAL_TOTALS_SQL),
+    "page_ytd_totals": (jobs.page_ytd_totals, jobs.PAGE_YTD_TOTALS_SQL),
+    "annual_ytd_totals": (jobs.annual_ytd_totals, jobs.ANNUAL_YTD_TOTALS_SQL),
+    "gate_year_rollover": (jobs.gate_year_rollover, jobs.GATE_YEAR_ROLLOVER_SQL),
+    "ledger_upsert": (jobs.ledger_upsert, jobs.LEDGER_UPSERT_SQL),
+    "gate_monotonic_total": (jobs.gate_monotonic_total, jobs.GATE_MONOTONIC_TOTAL_SQL),
+    "latest_per_series": (jobs.latest_per_series, jobs.LATEST_PER_SERIES_SQL),
+    "sink_year_totals": (jobs.sink_year_totals, jobs.SINK_YEAR_TOTALS_SQL),
+    "homicide_year_end_forecast": (jobs.homicide_year_end_forecast, jobs.HOMICIDE_YEAR_END_FORECAST_SQL),
 }
 
 
