@@ -11,7 +11,10 @@ afterwards:
 * nearest line: line edges are filed under every cell touched by their bounding box grown by a
   radius r. A point joins its own cell, and any edge under r away is guaranteed to be there.
   Points with nothing under r are retried with a larger radius, so the result is the exact
-  nearest line at any distance.
+  nearest line at any distance. Wide retries file square tiles of edges (bounding box plus one
+  vertex) instead of edges: a vertex gives each point an upper bound on its nearest distance,
+  and only tiles whose box lies within that bound are opened, so a point far from the lines
+  meets the few tiles on its side instead of every edge.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from blockwatch.session import reuse
 POLYGON_CELL = 2000.0
 # Distances closer than this count as ties, broken by the lower line id.
 TIE_TOLERANCE = 1e-6
+# Side of the square tiles that summarise line edges for wide searches, in projected units.
+EDGE_TILE = 2000.0
 
 
 def polygon_edges(polygons: DataFrame, keys: list[str], geometry: str = "geometry") -> DataFrame:
@@ -97,16 +102,20 @@ def line_edge_rows(lines: DataFrame, line_id: str, geometry: str = "geometry") -
         .select("line_id", "e.*")
 
 
-def _edges_by_cell(edges: DataFrame, radius: float, cell: float) -> DataFrame:
+def _file_by_cell(rows: DataFrame, x0, x1, y0, y1, radius: float, cell: float) -> DataFrame:
+    """One row per grid cell touched by the box [x0, x1] x [y0, y1] grown by `radius`."""
     g, r = F.lit(cell), F.lit(radius)
     return (
-        edges.withColumn("cx", F.explode(F.sequence(
-            F.floor((F.least("ax", "bx") - r) / g), F.floor((F.greatest("ax", "bx") + r) / g))))
-        .withColumn("cy", F.explode(F.sequence(
-            F.floor((F.least("ay", "by") - r) / g), F.floor((F.greatest("ay", "by") + r) / g))))
+        rows.withColumn("cx", F.explode(F.sequence(F.floor((x0 - r) / g), F.floor((x1 + r) / g))))
+        .withColumn("cy", F.explode(F.sequence(F.floor((y0 - r) / g), F.floor((y1 + r) / g))))
     )
 
 
+def _edges_by_cell(edges: DataFrame, radius: float, cell: float) -> DataFrame:
+    return _file_by_cell(edges, F.least("ax", "bx"), F.greatest("ax", "bx"),
+                         F.least("ay", "by"), F.greatest("ay", "by"), radius, cell)
+
+
 def pairs_within(locations: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """(x, y, line_id, distance) for every location and line closer than `radius`.
 
@@ -140,6 +149,64 @@ def _pairs_by_level(points: DataFrame, edges: DataFrame, radius: float, growth:
         .agg(F.min("distance").alias("distance"))
 
 
+def tile_edges(edges: DataFrame, tile: float = EDGE_TILE) -> DataFrame:
+    """Edges keyed by the tile (tx, ty) that holds their midpoint."""
+    g = F.lit(tile)
+    return edges.withColumn("tx", F.floor((F.col("ax") + F.col("bx")) / 2 / g)) \
+        .withColumn("ty", F.floor((F.col("ay") + F.col("by")) / 2 / g))
+
+
+def edge_tiles(keyed_edges: DataFrame) -> DataFrame:
+    """Per tile: the box (x0, x1, y0, y1) covering all its edges whole, and one edge vertex
+    (wx, wy). One row per occupied tile, so its size follows the lines' extent, not the data."""
+    return keyed_edges.groupBy("tx", "ty").agg(
+        F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
+        F.min(F.least("ay", "by")).alias("y0"), F.max(F.greatest("ay", "by")).alias("y1"),
+        F.min(F.struct("ax", "ay")).alias("w"),
+    ).select("tx", "ty", "x0", "x1", "y0", "y1", F.col("w.ax").alias("wx"), F.col("w.ay").alias("wy"))
+
+
+def _pairs_by_tiles(points: DataFrame, keyed_edges: DataFrame, tiles: DataFrame, radius: float,
+                    growth: float, levels: list[int], edge_count: int, tile_count: int) -> DataFrame:
+    """Same result as `_pairs_by_level`, opening only the tiles that can hold the nearest line.
+
+    Tiles are filed on each level's grid by their box grown by the level radius, so every edge
+    under the radius belongs to a tile met in the point's cell. The nearest vertex among those
+    tiles bounds the nearest distance from above (ub); a tile whose box is farther than ub holds
+    nothing closer, so only tiles with box distance <= ub are joined to their edges. A point
+    meets at most the tiles near it (a bounded, small set per point), never the edge table.
+    """
+    filed = None
+    for level in levels:
+        r = radius * growth**level
+        part = _file_by_cell(tiles, F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), r, 2.0 * r) \
+            .withColumn("level", F.lit(level)).withColumn("r", F.lit(r))
+        filed = part if filed is None else filed.unionByName(part)
+    if tile_count * 9 * len(levels) <= BROADCAST_ROW_LIMIT:
+        filed = F.broadcast(filed)
+    cell = F.lit(2.0 * radius) * F.pow(F.lit(growth), F.col("level"))
+    pts = points.withColumn("cx", F.floor(F.col("x") / cell)).withColumn("cy", F.floor(F.col("y") / cell))
+    box_distance = F.hypot(
+        F.greatest(F.col("x0") - F.col("x"), F.col("x") - F.col("x1"), F.lit(0.0)),
+        F.greatest(F.col("y0") - F.col("y"), F.col("y") - F.col("y1"), F.lit(0.0)),
+    )
+    met = pts.join(filed, ["level", "cx", "cy"]).select(
+        "x", "y", "r", "tx", "ty", box_distance.alias("lb"),
+        F.hypot(F.col("wx") - F.col("x"), F.col("wy") - F.col("y")).alias("ub"))
+    bounded = met.groupBy("x", "y", "r").agg(
+        F.min("ub").alias("ub"), F.collect_list(F.struct("tx", "ty", "lb")).alias("__t"))
+    opened = bounded.select(
+        "x", "y", "r",
+        F.explode(F.filter("__t", lambda t: t["lb"] <= F.col("ub") + F.lit(TIE_TOLERANCE))).alias("t"),
+    ).select("x", "y", "r", "t.tx", "t.ty")
+    side = F.broadcast(keyed_edges) if edge_count <= BROADCAST_ROW_LIMIT else keyed_edges
+    e = F.struct("ax", "ay", "bx", "by")
+    d = opened.join(side, ["tx", "ty"]).select(
+        "x", "y", "line_id", "r", G.segment_distance(F.col("x"), F.col("y"), e).alias("distance"))
+    return d.where(F.col("distance") < F.col("r")).groupBy("x", "y", "line_id") \
+        .agg(F.min("distance").alias("distance"))
+
+
 def closest(pairs: DataFrame) -> DataFrame:
     """Per (x, y): the least distance, and the lowest line id among lines within tolerance of it.
 
@@ -163,7 +230,8 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
     cell. The starting radius only sets the work per round, never the answer. After
     `local_rounds`, each remaining location jumps straight to the first level whose radius
     exceeds 1.5 times its distance to the lines' bounding box, so locations far outside the
-    street grid are settled in one or two rounds instead of one per radius step.
+    street grid are settled in one or two rounds instead of one per radius step. These wide
+    rounds search edge tiles, opening only those that can hold the nearest line.
     Remainders are kept between rounds, so lineage stays a few rounds deep. With no edges
     at all, nothing is returned.
     """
@@ -183,6 +251,7 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
     )
     found = []
     held = [remaining]
+    keyed, tiles, tile_count = None, None, 0
     level = 0
     while radius * growth**level < 1e300 and remaining.count() > 0:
         if level < local_rounds:
@@ -193,7 +262,16 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
             staged = remaining.withColumn("level", F.greatest(F.lit(level), jump).cast("int")).persist()
             held.append(staged)
             levels = sorted(r["level"] for r in staged.select("level").distinct().collect())
-        best = closest(_pairs_by_level(staged, edges, radius, growth, levels, box["n"])).persist()
+        if level < local_rounds:
+            pairs = _pairs_by_level(staged, edges, radius, growth, levels, box["n"])
+        else:
+            if tiles is None:
+                keyed = tile_edges(edges).persist()
+                tiles = edge_tiles(keyed).persist()
+                tile_count = tiles.count()
+                held.extend([keyed, tiles])
+            pairs = _pairs_by_tiles(staged, keyed, tiles, radius, growth, levels, box["n"], tile_count)
+        best = closest(pairs).persist()
         held.append(best)
         found.append(best)
         remaining = remaining.join(best.select("x", "y"), ["x", "y"], "left_anti").persist()

@@ -107,6 +107,31 @@ def test_nearest_block_matches_brute_force(spark, sf001):
         assert r.segment_id == wid and math.isclose(r.distance, wd, rel_tol=1e-9, abs_tol=1e-6)
 
 
+
+def test_wide_search_matches_brute_force(spark):
+    """Random short lines in a 30,000 ft square; points inside, in empty stretches, far outside
+    on every side, and mirrored pairs of lines that tie."""
+    rng = np.random.default_rng(7)
+    starts = rng.uniform(0, 30_000, size=(300, 2))
+    ends = starts + rng.uniform(-400, 400, size=(300, 2))
+    rows = [(i, [{"x": float(a[0]), "y": float(a[1])}, {"x": float(b[0]), "y": float(b[1])}])
+            for i, (a, b) in enumerate(zip(starts, ends))]
+    rows += [(900, [{"x": -500.0, "y": 100.0}, {"x": -500.0, "y": 300.0}]),
+             (901, [{"x": -700.0, "y": 100.0}, {"x": -700.0, "y": 300.0}])]
+    edges = V.block_edges(lines(spark, rows))
+    segs = [(e.ax, e.ay, e.bx, e.by, e.line_id) for e in edges.collect()]
+    pts = [tuple(map(float, p)) for p in rng.uniform(-5_000, 35_000, size=(200, 2))]
+    pts += [tuple(map(float, p)) for p in rng.uniform(-3e6, 3e6, size=(60, 2))]
+    pts += [(-600.0, 200.0), (-600.0, 1e5), (15_000.0, -2e7), (4e8, 4e8), (0.0, 0.0)]
+    locs = spark.createDataFrame(pts, "x double, y double")
+    want = brute_force_nearest(pts, segs)
+    got = SP.nearest_line(locs, edges, radius=200.0).collect()
+    assert len(got) == len(set(pts))
+    for r in got:
+        wid, wd = want[(r.x, r.y)]
+        assert r.line_id == wid and math.isclose(r.distance, wd, rel_tol=1e-9, abs_tol=1e-6)
+
+
 def test_within_distance_matches_brute_force(spark, sf001):
     blocks = jobs.street_blocks(spark, sf001).select("segment_id", "geometry").collect()
     victims = V.point_locations(jobs._t(spark, sf001).shooting_victims.select("cartodb_id", "geometry")) \
