@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from blockwatch.operators.sizing import broadcast_if_small
+
 
 def write_wrapped(df: DataFrame, path: str, key: str | None, order: list[Column], body: Column,
                   opening: str, closing: str, compression: str | None = None) -> None:
@@ -17,18 +19,21 @@ def write_wrapped(df: DataFrame, path: str, key: str | None, order: list[Column]
     `partitionBy` gives one file per key folder. Existing key folders are replaced whole; the file
     commit protocol leaves no partial file after a failed attempt.
     """
-    part = [F.col(key)] if key else []
-    w = Window.partitionBy(*part).orderBy(*order)
-    wall = Window.partitionBy(*part)
-    df = df.repartition(F.col(key)) if key else df.coalesce(1)
-    numbered = df.withColumn("__rn", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(wall))
+    k = key or "__k"
+    if not key:
+        df = df.withColumn(k, F.lit(0))
+    # Rows per key from a map-side combined count (one row per key), so no window buffers a key.
+    counts = broadcast_if_small(df.groupBy(k).agg(F.count(F.lit(1)).alias("__n")).withColumnRenamed(k, "__key"))
+    keyed = df.repartition(F.col(k)).join(counts, F.col(k).eqNullSafe(F.col("__key"))).drop("__key")
+    numbered = keyed.withColumn("__rn", F.row_number().over(Window.partitionBy(k).orderBy(*order)))
     line = F.concat(
         F.when(F.col("__rn") == 1, F.lit(opening)).otherwise(F.lit("")),
         body,
         F.when(F.col("__rn") == F.col("__n"), F.lit(closing)).otherwise(F.lit(",")),
     )
-    cols = ([key] if key else []) + ["__rn"]
-    out = numbered.select(*cols, line.alias("value")).sortWithinPartitions(*cols).drop("__rn")
+    out = numbered.select(k, "__rn", line.alias("value")).sortWithinPartitions(k, "__rn").drop("__rn")
+    if not key:
+        out = out.drop(k)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if compression:
         writer = writer.option("compression", compression)
