@@ -282,6 +282,17 @@ def block_hot_spots(spark, data_dir):
     return R.block_hot_spots(_attached(_t(spark, data_dir)))
 
 
+def block_trend(spark, data_dir):
+    """Year-over-year change in victims per street block, to show where shootings rise or fall."""
+    return R.block_trend(_attached(_t(spark, data_dir)))
+
+
+def repeat_locations(spark, data_dir, min_years: int = 2):
+    """Victim locations (after the geofence and repair) that recur across years: long-running hot
+    spots at a single point."""
+    return R.repeat_locations(_enriched(_t(spark, data_dir)), min_years)
+
+
 def hot_blocks_by_year(spark, data_dir, k: int = 10):
     return R.hot_blocks_by_year(_attached(_t(spark, data_dir)), k)
 

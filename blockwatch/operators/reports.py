@@ -108,3 +108,53 @@ def year_manifest(published: DataFrame) -> DataFrame:
     years = published.where(F.col("date").isNotNull()) \
         .select(F.substring("date", 1, 4).try_cast("int").alias("year")).where(F.col("year").isNotNull()).distinct()
     return years.withColumn("rank", F.row_number().over(Window.orderBy(F.col("year").desc())).cast("int"))
+
+
+BLOCK_COLUMNS = ["segment_id", "street_name", "block_number"]
+
+
+def block_trend(attached: DataFrame) -> DataFrame:
+    """Victims and fatal victims per block and year beside the same block's counts the year
+    before, and the change in victims.
+
+    A (block, year) row exists when the block had victims that year or the year before (up to
+    the latest year with any victim), so blocks that went quiet show their fall to zero. Every
+    aggregated count row also stands in for the next year, and one grouped sum lines the two up:
+    no block-by-year grid is built and no window orders a block's rows.
+    """
+    rows = attached.where(F.col("segment_id").isNotNull() & F.col("event_year").isNotNull())
+    latest = attached.select(F.max("event_year")).scalar()
+    counts = rows.groupBy(*BLOCK_COLUMNS, F.col("event_year").alias("year")) \
+        .agg(F.count(F.lit(1)).alias("victims"), _fatal_count().alias("fatal"))
+    zero = F.lit(0).cast("long")
+    here = counts.select(*BLOCK_COLUMNS, "year", "victims", "fatal",
+                         zero.alias("prior_victims"), zero.alias("prior_fatal"))
+    ahead = counts.where(F.col("year") < latest).select(
+        *BLOCK_COLUMNS, (F.col("year") + 1).alias("year"), zero.alias("victims"), zero.alias("fatal"),
+        F.col("victims").alias("prior_victims"), F.col("fatal").alias("prior_fatal"))
+    both = here.unionByName(ahead).groupBy(*BLOCK_COLUMNS, "year").agg(
+        *[F.sum(c).alias(c) for c in ["victims", "fatal", "prior_victims", "prior_fatal"]])
+    return both.select(*BLOCK_COLUMNS[:2], F.col("block_number").cast("long"), "year", "victims", "fatal",
+                       "prior_victims", "prior_fatal",
+                       (F.col("victims") - F.col("prior_victims")).alias("change"))
+
+
+def repeat_locations(located: DataFrame, min_years: int = 2) -> DataFrame:
+    """Points where shootings recur: every exact victim location with victims in at least
+    `min_years` distinct years, with its victims, fatal victims, years, and first and last year.
+
+    Two grouped aggregations, each combined map-side: per (point, year), then per point. A point
+    holding a large share of all victims (a default geocode) reaches the second step as one row
+    per year.
+    """
+    rows = located.where(F.col("geometry").isNotNull() & F.col("event_year").isNotNull()) \
+        .select(F.col("geometry.x").alias("lon"), F.col("geometry.y").alias("lat"),
+                F.col("event_year").alias("year"), "fatal")
+    per_year = rows.groupBy("lon", "lat", "year").agg(
+        F.count(F.lit(1)).alias("victims"), _fatal_count().alias("fatal"))
+    return per_year.groupBy("lon", "lat").agg(
+        F.count(F.lit(1)).cast("int").alias("years"),
+        F.sum("victims").alias("victims"), F.sum("fatal").alias("fatal"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.sort_array(F.collect_list("year")).alias("year_list"),
+    ).where(F.col("years") >= min_years)
