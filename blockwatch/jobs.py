@@ -536,6 +536,14 @@ def daily_homicide_update(spark, data_dir, out_dir: str | None = None, force: bo
     return run(t.stat_pages, t.homicide_ledger, out_dir or fresh_path(spark, "homicides"), force).ledger
 
 
+def rejected_pages(spark, data_dir, force: bool = False):
+    """The statistics pages the homicide refresh turns down, with the gate that stopped each,
+    decided exactly as the refresh decides them (in fetch order per series); nothing is written."""
+    from blockwatch.plans.homicides import daily_homicide_update as run
+    t = _t(spark, data_dir)
+    return run(t.stat_pages, t.homicide_ledger, None, force).rejected
+
+
 def daily_update(spark, data_dir):
     from blockwatch.plans.daily import daily_update as run
     return run(spark, data_dir)

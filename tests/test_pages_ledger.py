@@ -96,3 +96,15 @@ def test_apply_pages_is_repeatable(spark, sf001):
     a = {tuple(r) for r in jobs.daily_homicide_update(spark, sf001).collect()}
     b = {tuple(r) for r in jobs.daily_homicide_update(spark, sf001).collect()}
     assert a == b and len(a) > 0
+
+
+def test_every_page_is_accepted_or_rejected_once(spark, sf001):
+    from blockwatch import jobs
+    t = jobs._t(spark, sf001)
+    applied = L.apply_pages(L.parse_ledger(t.homicide_ledger), t.stat_pages).where("kind <> 'ledger'")
+    decided = [(r.kind, r.page_id) for r in applied.select("kind", "page_id").collect()]
+    assert sorted(p for _, p in decided) == sorted(r.page_id for r in t.stat_pages.select("page_id").collect())
+    rejected = jobs.rejected_pages(spark, sf001).collect()
+    assert {r.page_id for r in rejected} == {p for k, p in decided if k == "rejected"}
+    gates = {"gate_year_rollover", "gate_aligned_lengths", "page_as_of", "gate_monotonic_total"}
+    assert all(r.gate in gates for r in rejected)
