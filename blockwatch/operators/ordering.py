@@ -15,9 +15,10 @@ def global_position(df: DataFrame, *order: Column | str, name: str = "position",
 
     The sort is a range-partitioned `orderBy` on a unique key, kept for reuse: both the
     per-partition counts and the final rows read the same sorted partitions, and a recomputed
-    partition comes out identical because the order is total. Each row's position is its partition's offset (from per-partition counts, one row
-    per partition) plus its index inside the partition, so no task ever holds more than its own
-    partition. With `total_name`, the row count is added as that column.
+    partition comes out identical because the order is total. Each row's position is its
+    partition's offset (from per-partition counts, one row per partition) plus its index inside
+    the partition, so no task ever holds more than its own partition. With `total_name`, the row
+    count is added as that column.
     """
     ordered = reuse(
         df.orderBy(*order)

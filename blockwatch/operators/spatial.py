@@ -232,8 +232,8 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
     exceeds 1.5 times its distance to the lines' bounding box, so locations far outside the
     street grid are settled in one or two rounds instead of one per radius step. These wide
     rounds search edge tiles, opening only those that can hold the nearest line.
-    Remainders are kept between rounds, so lineage stays a few rounds deep. With no edges
-    at all, nothing is returned.
+    Remainders are kept between rounds, so lineage stays a few rounds deep; once the result is
+    stored, the per-round tables are released. With no edges at all, nothing is returned.
     """
     spark = locations.sparkSession
     box = edges.agg(
@@ -280,4 +280,8 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
     out = found[0] if found else spark.createDataFrame([], "x double, y double, line_id bigint, distance double")
     for more in found[1:]:
         out = out.unionByName(more)
-    return reuse(out)
+    out = reuse(out)
+    out.count()
+    for df in held:
+        df.unpersist()
+    return out
