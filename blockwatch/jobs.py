@@ -1145,3 +1145,18 @@ SELECT series, year, ytd, training_years,
   ytd * CASE WHEN training_years > 0 AND sy <> 0 THEN sa / sy END AS forecast
 FROM agg
 """
+
+REPEAT_LOCATIONS_SQL = f"""
+WITH g AS ({GEO_ENRICH_SQL}),
+e AS ({EVENT_TIMESTAMP_SQL}),
+r AS (
+  SELECT g.geometry.x AS lon, g.geometry.y AS lat, e.year, v.fatal
+  FROM g JOIN e USING (cartodb_id) JOIN shooting_victims v USING (cartodb_id)
+  WHERE g.geometry IS NOT NULL AND e.year IS NOT NULL
+),
+py AS (SELECT lon, lat, year, count(*) AS victims, count(*) FILTER (WHERE fatal = 1) AS fatal
+       FROM r GROUP BY 1, 2, 3)
+SELECT lon, lat, CAST(count(*) AS INTEGER) AS years, sum(victims) AS victims, sum(fatal) AS fatal,
+  min(year) AS first_year, max(year) AS last_year, list_sort(list(year)) AS year_list
+FROM py GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -57,6 +57,7 @@ CASES = {
     "latest_per_series": (jobs.latest_per_series, jobs.LATEST_PER_SERIES_SQL),
     "sink_year_totals": (jobs.sink_year_totals, jobs.SINK_YEAR_TOTALS_SQL),
     "homicide_year_end_forecast": (jobs.homicide_year_end_forecast, jobs.HOMICIDE_YEAR_END_FORECAST_SQL),
+    "repeat_locations": (jobs.repeat_locations, jobs.REPEAT_LOCATIONS_SQL),
 }
 
 
