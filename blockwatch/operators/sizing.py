@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest build side, in rows, that a join may broadcast to every executor.
@@ -18,3 +18,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def broadcast_if_light(df: DataFrame, weight: Column, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when the summed per-row `weight` is at most `limit`.
+
+    For build sides whose rows nest arrays: the weight counts the flat items a row carries, so
+    the check bounds the bytes shipped, not just the rows. One aggregate over the build side.
+    """
+    total = df.select(F.sum(weight)).first()[0]
+    if (total or 0) <= limit:
+        return F.broadcast(df)
+    return df

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blockwatch.functions import geometry as G
-from blockwatch.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from blockwatch.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_light, broadcast_if_small
 from blockwatch.session import reuse
 
 # Grid cell size for the polygon index, in projected units (feet).
@@ -70,11 +70,15 @@ def locate_points(points: DataFrame, index: DataFrame, x: str, y: str,
     """Attach `hits`: the index candidates that strictly contain (x, y), without their edges.
 
     Points with a null coordinate, or outside every indexed cell, get an empty array. The point
-    side is never shuffled when the index is small enough to broadcast.
+    side is never shuffled when the index (weighed by the edges it carries) is small enough to
+    broadcast; beyond that the join shuffles both sides on the cell.
     """
     g = F.lit(cell)
     keyed = points.withColumn("__cx", F.floor(F.col(x) / g)).withColumn("__cy", F.floor(F.col(y) / g))
-    idx = broadcast_if_small(index.withColumnRenamed("cx", "__cx").withColumnRenamed("cy", "__cy"))
+    # Weighed by the edges each cell carries, so a detailed boundary set falls back to a shuffle.
+    edges_carried = F.aggregate("candidates", F.lit(1), lambda n, c: n + F.size(c["edges"]))
+    idx = broadcast_if_light(index.withColumnRenamed("cx", "__cx").withColumnRenamed("cy", "__cy"),
+                             edges_carried)
     joined = keyed.join(idx, ["__cx", "__cy"], "left")
     px, py = F.col(x), F.col(y)
     cand_fields = [f.name for f in index.schema["candidates"].dataType.elementType.fields if f.name != "edges"]

@@ -42,6 +42,25 @@ def test_edges_vertices_and_overlaps(spark):
     assert got == {1: "one", 2: None, 3: None, 4: "two", 5: None, 6: None, 7: None, 8: "three"}
 
 
+
+def test_shuffled_index_labels_like_broadcast(spark, monkeypatch):
+    """An index too heavy to broadcast joins by shuffle on the cell, with the same labels."""
+    polys = polygons(spark, [
+        ("a", 1, "one", [square(0, 0, 1000)]),
+        ("a", 2, "two", [square(1000, 0, 1000)]),
+        ("a", 3, "three", [square(1500, 500, 1000)]),
+    ])
+    pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(
+        [(500, 500), (1000, 500), (1700, 700), (2200, 1200), (5000, 5), (0, 0), (1999, 1)] * 3)]
+    broadcast = labels_for(spark, polys, pts)
+    monkeypatch.setattr(SP, "broadcast_if_light", lambda df, weight: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert labels_for(spark, polys, pts) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
 def test_hole_goes_to_filling_feature(spark):
     outer = square(0, 0, 3000)[0]
     hole = square(1000, 1000, 1000)[0]
