@@ -65,3 +65,17 @@ def test_repeat_locations_matches_brute_force(spark):
     got = {(o.lon, o.lat): (o.years, o.victims, o.fatal, o.first_year, o.last_year, o.year_list) for o in out}
     assert got == want
     assert R.repeat_locations(spark.createDataFrame(rows, LOCATED), min_years=3).count() == 1
+
+
+def test_block_trend_totals_match_attached_victims(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from blockwatch import jobs
+    trend = jobs.block_trend(spark, sf001)
+    per_block = {r.segment_id: (r.v, r.p) for r in trend.groupBy("segment_id").agg(
+        F.sum("victims").alias("v"), F.sum("prior_victims").alias("p")).collect()}
+    attached = jobs._attached(jobs._t(spark, sf001)).where("segment_id IS NOT NULL AND event_year IS NOT NULL")
+    latest = attached.agg(F.max("event_year")).first()[0]
+    want = {r.segment_id: (r.n, r.before) for r in attached.groupBy("segment_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_year") < latest).alias("before")).collect()}
+    assert per_block == want
