@@ -1,0 +1,18 @@
+"""Intermediate tables written to the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from blockwatch.session import fresh_path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as Parquet under the shared folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost executor costs only
+    its own tasks, and the optimizer knows the table's size when it picks join strategies.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
