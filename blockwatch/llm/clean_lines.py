@@ -24,6 +24,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def _settled(verdict: Column) -> Column:
+    """The same verdict, bound to the place where it is computed. Spark would otherwise copy all that
+    it derives from into a filter on it, and evaluate that once more for every word."""
+    return verdict & (F.spark_partition_id() >= 0)
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line with at least one word breaks the punctuation, navigation or boilerplate rule.
 
@@ -82,5 +88,5 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3,
     })
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return step.select("document", "clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                       "n_lost_words", failed.alias("base_failed"),
-                       (~failed & (F.col("n_lost_words") <= max_lost * F.col("n_words"))).alias("kept"))
+                       "n_lost_words", _settled(failed).alias("base_failed"),
+                       _settled(~failed & (F.col("n_lost_words") <= max_lost * F.col("n_words"))).alias("kept"))
