@@ -25,6 +25,8 @@ BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 STEP = 20
 CELL = 2_000
+# Bucket heads that a text is first compared with, of the up to BANDS that it has.
+HEADS = 4
 _RNG = np.random.default_rng(7)
 _FLIP = _RNG.integers(0, 2**64, HASHES, dtype=np.uint64)
 _TIMES = _RNG.integers(0, 2**64, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -152,9 +154,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     directly linked to this one by a verified pair or by having the same words.
 
     Texts with the same words in the same order are joined once, through one representative. In
-    each MinHash bucket every text is then paired with the bucket's first, which connects a group
-    of near copies in linear time, and only buckets whose texts still lie in different classes are
-    compared in full, in cells of bounded size. Pairs inside an already connected class are not all
+    each MinHash bucket every text is then paired with the bucket's first, for a few buckets of each
+    text. That connects most groups of near copies in linear time. Every bucket whose texts still lie
+    in different classes is then compared in full, in cells of bounded size. Pairs inside an already connected class are not all
     enumerated, so in large groups `links` is a lower bound. At a similarity of exactly 0.8 a pair
     misses all bands with probability 1.5e-5, above it with less.
 
@@ -182,7 +184,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
                        .mapInArrow(_verified(threshold), "a long, b long").distinct(), "similar")
 
     signed = lambda end, value: first.select(F.col("node").alias(end), F.col("signature").alias(value))
-    pairs = members.filter("node <> head").select(F.col("node").alias("b"), F.col("head").alias("a")).distinct()
+    heads = F.slice(F.array_sort(F.collect_set("head")), 1, HEADS)
+    pairs = members.filter("node <> head").groupBy(F.col("node").alias("b")).agg(heads.alias("heads")).select("b", F.explode("heads").alias("a"))
     links = verified(pairs.join(signed("b", "sb"), "b").join(signed("a", "sa"), "a").select("a", "b", "sa", "sb")
                      .mapInArrow(_pruned(threshold, tolerance), "a long, b long").distinct())
 
