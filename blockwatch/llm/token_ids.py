@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from blockwatch.llm.text_arrays import text_bytes, word_bounds
 
 # More text at a time repeats more words; more remembered words take more memory (about 150 bytes each).
-SLICE_BYTES = 12 << 20
-CACHED_PIECES = 1_200_000
+SLICE_BYTES = 8 << 20
+CACHED_PIECES = 500_000
 LONGEST_CACHED = 64
 # White space that the byte-wise word search does not know, and the first bytes it can begin with.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
