@@ -140,7 +140,7 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 2) -> DataFrame:
 
 def _nearest_seeds(seeds: pd.DataFrame, n: int = 4):
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, at = seeds["node"].to_numpy(), np.stack(seeds["vector"]).astype(np.float64)
+        node, at = seeds["node"].to_numpy(), np.array(seeds["vector"].tolist(), dtype=np.float64)
         for batch in batches:
             for name, x in zip(batch["query_id"], _matrix(batch["query"])):
                 d = np.sqrt(((at - x) ** 2).sum(axis=1))

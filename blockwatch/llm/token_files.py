@@ -92,12 +92,14 @@ def _trailer(content: memoryview) -> tuple[int, int, int, int]:
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder.cache_clear()  # a process that wrote files before needs its words no longer
     for batch in batches:
         sizes = [_trailer(memoryview(x.as_buffer()))[1] for x in batch["content"]]
         yield pa.record_batch({"file": batch["path"], "tokens": pa.array(sizes, pa.int64())})
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder.cache_clear()
     for batch in batches:
         for file, value in zip(batch["path"], batch["content"]):
             content = memoryview(value.as_buffer())

@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from blockwatch.llm.text_arrays import text_bytes, word_bounds
 
 # More text at a time repeats more words; more remembered words take more memory (about 150 bytes each).
-SLICE_BYTES = 8 << 20
-CACHED_PIECES = 500_000
+SLICE_BYTES = 3 << 20
+CACHED_PIECES = 200_000
 LONGEST_CACHED = 64
 # White space that the byte-wise word search does not know, and the first bytes it can begin with.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
@@ -83,12 +83,12 @@ class TokenEncoder:
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.known.get, distinct))
         new = [k for k, x in enumerate(ids) if x is None]
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {}
+        room = CACHED_PIECES - len(self.known)
         for k, x in zip(new, self._encode([distinct[k] for k in new])):
             ids[k] = x
-            if len(distinct[k]) <= LONGEST_CACHED:
+            if room > 0 and len(distinct[k]) <= LONGEST_CACHED:
                 self.known[distinct[k]] = x
+                room -= 1
         return ids, np.asarray(pieces.indices), first
 
     def counts(self, column: pa.Array) -> np.ndarray:
