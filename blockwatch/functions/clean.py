@@ -65,12 +65,12 @@ def event_time(date_text, time_text) -> Column:
 
 
 def published_date_text(ts) -> Column:
-    """A timestamp written as yyyy/MM/dd HH:mm:ss, from its fields (zone independent)."""
+    """A timestamp written as yyyy/MM/dd HH:mm:ss, from its fields (zone independent). Null stays null."""
     ts = _c(ts)
-    return F.format_string(
+    return F.when(ts.isNotNull(), F.format_string(
         "%04d/%02d/%02d %02d:%02d:%02d",
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts).cast("int"),
-    )
+    ))
 
 
 def race_category(race, latino) -> Column:
@@ -84,9 +84,12 @@ def race_category(race, latino) -> Column:
 
 
 def age_number(col) -> Column:
-    """Age text as a double; empty, non-numeric or NaN gives null."""
-    d = F.trim(_c(col)).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Age text as a double; anything but a decimal number gives null.
+
+    A cast alone would also read type suffixes and hexadecimal notation, like '12d' or '0x1p3'.
+    """
+    text = F.trim(_c(col))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def age_group(age) -> Column:

@@ -7,10 +7,12 @@ breaks between tags do not matter.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STATS_BLOCK = r"(?is)<div\b[^>]*\bid\s*=\s*[\"']?stats-content[\"']?[^>]*>(.*?)</div\s*>"
+STATS_START = r"(?is)<div\b[^>]*\bid\s*=\s*[\"']?stats-content[\"']?[^>]*>(.*)$"
 TABLE = r"(?is)<table\b[^>]*>(.*?)</table\s*>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 CELL = r"(?is)<(t[hd])\b[^>]*>(.*?)</t[hd]\s*>"
@@ -19,8 +21,8 @@ CELL = r"(?is)<(t[hd])\b[^>]*>(.*?)</t[hd]\s*>"
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
           "october", "november", "december"]
 
-# Named character references decoded in cell text (numeric references are decoded generally).
-NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", " ")]
+# A character reference: decimal, hexadecimal or named.
+REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,7});"
 
 
 def _c(col) -> Column:
@@ -29,8 +31,21 @@ def _c(col) -> Column:
 
 def stats_tables(html) -> Column:
     """array<string>: inner markup of each table inside the stats-content element, in order."""
-    block = F.regexp_extract(_c(html), STATS_BLOCK, 1)
-    return F.regexp_extract_all(block, F.lit(TABLE), 1)
+    return F.regexp_extract_all(stats_block(html), F.lit(TABLE), 1)
+
+
+def stats_block(html) -> Column:
+    """Inner markup of the stats-content element, up to the closing tag that matches its own."""
+    pieces = F.split(F.regexp_extract(_c(html), STATS_START, 1), r"(?i)(?=<div\b|</div\s*>)")
+
+    def step(state: Column, piece: Column) -> Column:
+        opened = F.when(piece.rlike(r"(?i)^<div\b"), 1).when(piece.rlike(r"(?i)^</div\s*>"), -1).otherwise(0)
+        depth = F.when(state["depth"] > 0, state["depth"] + opened).otherwise(0)
+        text = F.when(depth > 0, F.concat(state["text"], piece)).otherwise(state["text"])
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(pieces, start, step, lambda s: s["text"])
 
 
 def section(table, name: str) -> Column:
@@ -53,21 +68,24 @@ def cells(row_markup) -> Column:
 
 
 def cell_text(inner) -> Column:
-    """Text content: inner tags removed, character references decoded, white space kept."""
+    """Text content: inner tags removed, character references decoded once, white space kept.
+
+    Named references are those of HTML 4, and `&apos;`. Unknown names stay as they are.
+    """
     s = F.regexp_replace(_c(inner), r"<[^>]*>", "")
-    numeric = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
-    pieces = F.split(s, r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", -1)
-    refs = F.regexp_extract_all(s, F.lit(numeric), 1)
-    codes = F.transform(refs, lambda r: F.when(
-        F.lower(r).startswith("x"), F.conv(F.substring(r, 2, 8), 16, 10)).otherwise(r).cast("long"))
-    chars = F.transform(codes, lambda c: F.decode(F.unhex(F.lpad(F.hex(c), 8, "0")), "UTF-32"))
-    s = F.when(F.size(refs) == 0, s).otherwise(F.aggregate(
-        F.sequence(F.lit(0), F.size(pieces) - 1), F.lit(""),
-        lambda acc, i: F.concat(acc, pieces[i], F.coalesce(F.get(chars, i), F.lit(""))),
-    ))
-    for ref, char in NAMED_ENTITIES:
-        s = F.replace(s, F.lit(ref), F.lit(char))
-    return F.replace(s, F.lit("&amp;"), F.lit("&"))
+    known = F.create_map(*[F.lit(x) for pair in {**name2codepoint, "apos": 39}.items() for x in pair])
+    refs = F.regexp_extract_all(s, F.lit(REFERENCE), 1)
+
+    def decoded(ref: Column) -> Column:
+        code = (F.when(F.lower(ref).startswith("#x"), F.conv(F.substring(ref, 3, 8), 16, 10))
+                .when(ref.startswith("#"), F.substring(ref, 2, 8)).cast("long"))
+        code = F.coalesce(code, F.try_element_at(known, ref).cast("long"))
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.coalesce(char, F.concat(F.lit("&"), ref, F.lit(";")))
+
+    joined = F.zip_with(F.split(s, REFERENCE, -1), F.transform(refs, decoded),
+                        lambda text, char: F.concat(text, F.coalesce(char, F.lit(""))))
+    return F.when(F.size(refs) == 0, s).otherwise(F.array_join(joined, ""))
 
 
 def header_th_texts(table) -> Column:
@@ -98,7 +116,7 @@ def year_values(texts) -> Column:
 
 
 def non_empty(texts) -> Column:
-    return F.filter(_c(texts), lambda t: F.trim(t) != "")
+    return F.filter(_c(texts), lambda t: t.rlike(r"\S"))
 
 
 def month_day_timestamp(text, year) -> Column:

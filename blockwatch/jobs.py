@@ -221,6 +221,18 @@ def area_year_counts(spark, data_dir):
     return R.area_year_counts(_enriched(t))
 
 
+def area_rates(spark, data_dir):
+    """Victims per resident by area and year, for fair comparison between areas."""
+    t = _t(spark, data_dir)
+    return R.area_rates(R.area_year_counts(_enriched(t)), t.area_populations)
+
+
+def archive_changes(spark, data_dir):
+    """Incidents that gained or lost victims or deaths since the last publication."""
+    t = _t(spark, data_dir)
+    return R.archive_changes(t.shooting_victims, t.published_victims)
+
+
 def approx_distinct_incidents_by_area(spark, data_dir):
     t = _t(spark, data_dir)
     return R.approx_distinct_incidents(_enriched(t))

@@ -37,15 +37,17 @@ def ledger_upsert(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per (series, date) over stored rows and page rows (series, as_of, total).
 
     Page rows replace stored ones at the same timestamp; among pages the latest fetched_at wins,
-    then the higher page_id. A grouped max_by, so it combines map-side and is idempotent.
+    then the higher page_id. A grouped max_by, so it combines map-side and is idempotent. Stored rows
+    without a readable date are kept as they are.
     """
     s = stored.select("series", "date", "total", F.lit(0).alias("prio"),
                       F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("long").alias("page_id"))
     p = candidates.select("series", F.col("as_of").alias("date"), "total", F.lit(1).alias("prio"),
                           "fetched_at", "page_id")
     both = s.unionByName(p).where(F.col("date").isNotNull())
-    return both.groupBy("series", "date").agg(
+    merged = both.groupBy("series", "date").agg(
         F.max_by("total", F.struct("prio", "fetched_at", "page_id")).alias("total"))
+    return merged.unionByName(stored.where(F.col("date").isNull()).select("series", "date", "total"))
 
 
 def previous_total(ledger: DataFrame) -> DataFrame:
@@ -107,7 +109,8 @@ def _apply_series(stored: pd.DataFrame, pages: pd.DataFrame, force: bool) -> pd.
         if pd.notna(d):
             book[pd.Timestamp(d)] = None if pd.isna(t) else int(t)
     dates = sorted(book)
-    out = []
+    out = [(series, "ledger", None, None, None if pd.isna(t) else int(t), None)
+           for d, t in zip(stored["date"], stored["total"]) if pd.isna(d)]
     pages = pages.sort_values(["fetched_at", "page_id"])
     for row in pages.itertuples(index=False):
         gate = None

@@ -72,7 +72,9 @@ def contract(rows: DataFrame, geometry: str = "geometry") -> DataFrame:
 
 
 def enforce(name: str, result: DataFrame) -> None:
-    """Run a gate as its own action and raise GateFailure if any row did not pass."""
-    failed = result.where(~F.col("passed")).limit(20).collect()
-    if failed:
-        raise GateFailure(f"{name} failed: {[r.asDict() for r in failed]}")
+    """Run a gate as its own action and raise GateFailure if any row did not pass. The message has
+    the number of such rows and the first of them."""
+    failures = result.where(~F.col("passed"))
+    first = failures.limit(20).collect()
+    if first:
+        raise GateFailure(f"{name} failed in {failures.count()} rows: {[r.asDict() for r in first]}")

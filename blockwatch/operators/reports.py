@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -158,3 +158,28 @@ def repeat_locations(located: DataFrame, min_years: int = 2) -> DataFrame:
         F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         F.sort_array(F.collect_list("year")).alias("year_list"),
     ).where(F.col("years") >= min_years)
+
+
+def area_rates(counts: DataFrame, populations: DataFrame) -> DataFrame:
+    """Victims per resident for each area and year of `area_year_counts`. Areas without a population
+    above 0 keep their rows, with a null rate."""
+    rate = F.when(F.col("population") > 0, F.col("victims") / F.col("population"))
+    return counts.join(populations, ["layer", "label"], "left").select(
+        "layer", "label", "year", "victims", "population", rate.alias("rate"))
+
+
+def archive_changes(victims: DataFrame, published: DataFrame) -> DataFrame:
+    """Incidents whose number of victims or deaths differs between the feed and the archive.
+
+    Both sides are counted in one grouped pass. Rows whose key is not a number are one incident
+    with a null key."""
+    def side(df: DataFrame, fatal: Column, feed: int) -> DataFrame:
+        return df.select(C.canonical_key("dc_key").alias("dc_key"), F.lit(feed).alias("feed"),
+                         F.coalesce(fatal, F.lit(False)).cast("int").alias("death"))
+
+    both = side(victims, F.col("fatal") == 1, 1).unionByName(side(published, F.col("fatal"), 0))
+    old = 1 - F.col("feed")
+    counts = both.groupBy("dc_key").agg(
+        F.sum("feed").alias("feed_victims"), F.sum(old).alias("archive_victims"),
+        F.sum(F.col("feed") * F.col("death")).alias("feed_fatal"), F.sum(old * F.col("death")).alias("archive_fatal"))
+    return counts.where("feed_victims <> archive_victims or feed_fatal <> archive_fatal")

@@ -162,6 +162,10 @@ def geo_enrich(victims: DataFrame, incidents: DataFrame, index: DataFrame, pt: s
     relevant = incidents.withColumn("__k", C.canonical_key("dc_key")).join(keys, "__k", "left_semi").drop("__k")
     firsts = first_incident(relevant, with_point=True).select(
         F.col("dc_key").alias("__need"), F.col("geometry").alias("__fill"))
+    # Most victims need no repair. Each gets a key of its own that matches nothing, so that they do
+    # not all meet in one partition when the join is a shuffle.
+    spread = F.concat(F.lit("none "), F.xxhash64(*victims.columns).cast("string"))
+    flagged = flagged.withColumn("__need", F.coalesce("__need", spread))
     filled = flagged.join(firsts, "__need", "left").withColumn(
         "__repaired", F.when(~F.col("__inside"), F.col("__fill")))
     relabelled = with_hits(filled.withColumnRenamed("hits", "__hits0"), index, "__repaired")

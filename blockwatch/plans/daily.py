@@ -26,7 +26,7 @@ def daily_update(spark: SparkSession, data_dir: str, homicides: bool = True, vic
             status.append(("homicides", "published", h.ledger.count(), f"{h.rejected.count()} pages rejected"))
         except Exception as failure:
             ok = False
-            status.append(("homicides", "failed", 0, str(failure)[:500]))
+            status.append(("homicides", "failed", 0, str(failure)))
     if victims:
         if not ok:
             status.append(("victims", "skipped", 0, "homicide refresh failed"))
@@ -35,5 +35,5 @@ def daily_update(spark: SparkSession, data_dir: str, homicides: bool = True, vic
                                      t.street_centerlines, t.street_network, t.court_lookups, t.published_victims)
             r = VP.daily_victims_update(inputs, f"{out_dir}/victims", checks)
             state = "published" if not r.failures else "gated"
-            status.append(("victims", state, r.rows.count(), "; ".join(r.failures)[:500]))
+            status.append(("victims", state, r.rows.count(), "; ".join(r.failures)))
     return spark.createDataFrame(status, "branch string, status string, rows bigint, detail string")

@@ -106,6 +106,7 @@ def daily_victims_update(inputs: VictimInputs, out_dir: str | None, checks: bool
     gates: dict[str, DataFrame] = {"gate_null_keys": Q.null_keys(inputs.victims)}
     if checks:
         gates["gate_row_drift"] = Q.row_drift(inputs.victims, inputs.published)
+    gates["gate_rows_preserved"] = Q.rows_preserved(inputs.victims, rows)
     gates["gate_contract"] = Q.contract(rows)
     result.gates = gates
     for name, gate in gates.items():

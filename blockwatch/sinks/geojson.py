@@ -52,9 +52,10 @@ def write_collections(df: DataFrame, path: str, key: str | None, order: list[Col
 
 def read_feature_lines(spark: SparkSession, path: str, properties: T.StructType,
                        geometry: T.DataType) -> DataFrame:
-    """Read collections written by `write_collections`: one row per feature (properties fields,
-    `geometry` parsed with the given coordinates type, plus any partition columns). Line based,
-    so files are read in parallel and no collection is held whole in memory."""
+    """Read collections written by `write_collections`, or with a whole collection on one line: one row
+    per feature (properties fields, `geometry` parsed with the given coordinates type, plus any
+    partition columns). Line based, so files are read in parallel. A line that is neither a feature
+    nor a collection nor its wrapper fails the read, so that no feature is lost in silence."""
     schema = T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("properties", properties),
@@ -64,7 +65,13 @@ def read_feature_lines(spark: SparkSession, path: str, properties: T.StructType,
     lines = spark.read.text(path)
     feature = F.regexp_replace(F.regexp_replace("value", r"^\{\"type\":\"FeatureCollection\",\"features\":\[", ""),
                                r"(,|\]\})$", "")
-    parsed = lines.withColumn("__f", F.from_json(feature, schema)).where(F.col("__f.type") == "Feature")
+    collection = T.StructType([T.StructField("features", T.ArrayType(schema))])
+    parsed = lines.withColumns({"__one": F.from_json(feature, schema), "__all": F.from_json("value", collection)})
+    features = (F.when(F.col("__one.type") == "Feature", F.array("__one"))
+                .when(F.col("__all.features").isNotNull(), F.col("__all.features"))
+                .when(feature.rlike(r"^[\s\]}]*$"), F.array().cast(T.ArrayType(schema)))
+                .otherwise(F.raise_error(F.concat(F.lit("neither a feature nor a collection: "), F.substring("value", 1, 200)))))
+    parsed = parsed.withColumn("__f", F.explode(features))
     extra = [c for c in lines.columns if c != "value"]
     return parsed.select(*extra, "__f.properties.*", F.col("__f.geometry").alias("__geometry"))
 

@@ -93,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("geometry", LINE),
         ]
     ),
+    "area_populations": _schema("layer string, label string, population bigint"),
     "street_network": T.StructType(
         [
             T.StructField("seg_id", T.LongType()),
