@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from blockwatch.llm.scratch import written
 
 
+def _state(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of `edges (a long, b long)` with the smallest node it is connected to.
 
@@ -20,20 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     pairs = edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    pairs, seen = written(pairs.distinct(), "links"), None
-    while True:
+    pairs = written(pairs.distinct(), "links")
+    state, seen = _state(pairs), None
+    while state != seen:
         both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = written(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low")), "lowest")
         large = (both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-                 .union(pairs.join(low, "u").filter("low = u").select("u", "v"))
                  .filter("u <> v").distinct())
         large = written(large, "links")
         low = written(large.groupBy("u").agg(F.min("v").alias("low")), "lowest")
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).union(low.select("u", F.col("low").alias("v")))
         pairs = written(small.filter("u <> v").distinct(), "links")
-        state = pairs.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        state, seen = _state(pairs), state
     roots = pairs.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

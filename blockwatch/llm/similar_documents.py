@@ -200,8 +200,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
              .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component"))
     more = (cells.join(first, "node").groupBy("bucket", "i", "j")
             .applyInPandas(_across(threshold, tolerance), "a long, b long").distinct())
-    links = written(links.union(verified(more)).distinct(), "similar")
-    classes = written(connected_components(links), "components")
+    added = verified(more)
+    if not added.isEmpty():
+        links = written(links.union(added).distinct(), "similar")
+        classes = written(connected_components(links), "components")
 
     sizes = copies.groupBy("node").agg(F.sum("copies").alias("copies"))
     ends = links.union(links.select("b", "a")).toDF("node", "other")
