@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from blockwatch.llm.text_arrays import text_bytes, word_bounds
 
 # More text at a time repeats more words; more remembered words take more memory (about 150 bytes each).
-SLICE_BYTES = 3 << 20
-CACHED_PIECES = 200_000
+SLICE_BYTES = 2 << 20
+CACHED_PIECES = 120_000
 LONGEST_CACHED = 64
 # White space that the byte-wise word search does not know, and the first bytes it can begin with.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
@@ -35,25 +35,30 @@ class TokenEncoder:
     """
 
     def __init__(self, spec: str):
-        self.joined, self.plain = Tokenizer.from_str(spec), Tokenizer.from_str(spec)
-        self.plain.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_str(spec)
         self.special = {t["content"]: t["id"] for t in json.loads(spec).get("added_tokens") or [] if t["special"]}
-        self.size = self.plain.get_vocab_size()
+        self.size = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
 
+    def _each(self, pieces: list[str]) -> list[bytes]:
+        self.tokenizer.encode_special_tokens = True
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.tokenizer.encode_special_tokens = False
+        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece. Plain pieces are joined by a special token, which costs far less than
         one call for each; its id marks where they end."""
         if not self.special:
-            return [np.array(e.ids, np.uint32).tobytes() for e in self.plain.encode_batch_fast(pieces, add_special_tokens=False)]
+            return self._each(pieces)
         mark, mark_id = next(iter(self.special.items()))
         found: list[bytes] = []
         groups = [pieces[k:k + 50] for k in range(0, len(pieces), 50)]
         texts = [mark.join(group) for group in groups]
-        encoded = self.joined.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         for group, text, e in zip(groups, texts, encoded):
             if sum(map(text.count, self.special)) >= len(group):  # a piece names a special token itself
-                found += [np.array(x.ids, np.uint32).tobytes() for x in self.plain.encode_batch_fast(group, add_special_tokens=False)]
+                found += self._each(group)
                 continue
             ids = np.array(e.ids, dtype=np.uint32)
             raw, start = ids.tobytes(), 0
