@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwatch.llm.text_arrays import slices
@@ -91,15 +91,14 @@ def _trailer(content: memoryview) -> tuple[int, int, int, int]:
     return tuple(rest)
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder.cache_clear()  # a process that wrote files before needs its words no longer
-    for batch in batches:
-        sizes = [_trailer(memoryview(x.as_buffer()))[1] for x in batch["content"]]
-        yield pa.record_batch({"file": batch["path"], "tokens": pa.array(sizes, pa.int64())})
+def _total_ids(content: Column) -> Column:
+    """The trailer's count of ids, read in the JVM: files need not go through Python for it."""
+    digits = F.hex(F.substring(content, 16 - TRAILER, 8))
+    return F.conv(F.concat(*[F.substring(digits, k, 2) for k in range(15, 0, -2)]), 16, 10).cast("long")
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder.cache_clear()
+    encoder.cache_clear()  # a process that wrote files before needs its words no longer
     for batch in batches:
         for file, value in zip(batch["path"], batch["content"]):
             content = memoryview(value.as_buffer())
@@ -123,7 +122,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read token files back: one row per document with doc_id, start (the tokens of all documents
     before it, over all files), n_tokens and token_ids (unsigned 32-bit little-endian integers)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).filter("length > 0").select("path", "content")
-    totals = files.mapInArrow(_totals, "file string, tokens long")
+    totals = files.select(F.col("path").alias("file"), _total_ids(F.col("content")).alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     # One row per file, so the broadcast side stays small however many documents the files hold.
