@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import lru_cache
 
@@ -114,7 +115,12 @@ class TokenEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(spec: str) -> TokenEncoder:
-    """One encoder for each Python process; what it has learnt serves all of the process's tasks."""
+    """One encoder for each Python process; what it has learnt serves all of the process's tasks.
+
+    It keeps to one thread, the core that Spark gave the task: more would take other tasks' cores,
+    and each would hold memory of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenEncoder(spec)
 
 
