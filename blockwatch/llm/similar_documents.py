@@ -14,6 +14,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ from blockwatch.llm.text_arrays import mixed, shingle_hashes, slices
 BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 STEP = 20
+# A cell of a large bucket takes about this many texts, or this many bytes of text, from each of two blocks.
 CELL = 2_000
+CELL_BYTES = 16 << 20
 # Bucket heads that a text is first compared with, of the up to BANDS that it has.
 HEADS = 4
 _RNG = np.random.default_rng(7)
@@ -77,6 +80,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 copy[:, k] = np.add.reduceat(mixed(words ^ (place * _TIMES[k])), first[full])
         yield pa.record_batch({
             "doc_id": batch["doc_id"].take(pa.array(full)),
+            "size": pc.binary_length(batch["text"]).cast(pa.int64()).take(pa.array(full)),
             "copy": pa.array([x.tobytes() for x in copy], pa.binary()),
             "signature": pa.array([x.tobytes() for x in signature], pa.binary()),
         })
@@ -89,7 +93,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = np.full(len(signature), band, dtype=np.uint64)
             for k in range(band * ROWS, (band + 1) * ROWS):
                 key = mixed(key ^ signature[:, k]) + np.uint64(k)
-            yield pa.record_batch({"bucket": pa.array(key.view(np.int64)), "node": batch["node"]})
+            yield pa.record_batch({"bucket": pa.array(key.view(np.int64)), "node": batch["node"], "size": batch["size"]})
 
 
 def _matrix(values) -> np.ndarray:
@@ -104,45 +108,63 @@ def _pruned(threshold: float, tolerance: float):
     return prune
 
 
+def _shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct shingles of each text, sorted."""
+    found = []
+    for part in slices([pa.record_batch({"text": texts})], "text", 1 << 20):
+        shingles, begin, _, _ = shingle_hashes(part["text"])
+        found += [np.unique(shingles[a:b]) for a, b in zip(begin, begin[1:])]
+    return found
+
+
+def _similar(x: np.ndarray, y: np.ndarray, threshold: float) -> bool:
+    if min(len(x), len(y)) < threshold * max(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared >= threshold * (len(both) - shared)
+
+
 def _verified(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ta"):
             sets = []
             for side in ("ta", "tb"):
                 texts = batch[side].dictionary_encode()
-                shingles, begin, _, _ = shingle_hashes(texts.dictionary)
-                distinct = [np.unique(shingles[a:b]) for a, b in zip(begin, begin[1:])]
+                distinct = _shingle_sets(texts.dictionary)
                 sets.append([distinct[k] for k in texts.indices.to_pylist()])
-            good = []
-            for x, y in zip(*sets):
-                if min(len(x), len(y)) < threshold * max(len(x), len(y)):
-                    good.append(False)
-                    continue
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(shared >= threshold * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([_similar(x, y, threshold) for x, y in zip(*sets)], pa.bool_()))
     return verify
 
 
 def _across(threshold: float, tolerance: float):
-    """Candidates between different components of one cell of a bucket: each node with its best
-    match in every other component, if that match survives the pruning."""
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.drop_duplicates(["node", "signature"])
-        signature, component = _matrix(cell["signature"]), cell["component"].to_numpy()
+    """Verified links that connect the components of one cell of a bucket.
+
+    Each text is compared with those of other components, likeliest first. A link joins two
+    components for the rest of the cell, so there are fewer links than texts however many pairs are
+    similar, and none is left out between texts that stay apart.
+    """
+    def connect(cell: pd.DataFrame) -> pd.DataFrame:
+        node, block = cell["node"].to_numpy(), cell["own"].to_numpy()
+        signature, component = _matrix(cell["signature"]), cell["component"].to_numpy().copy()
+        sets = _shingle_sets(pa.array(cell["text"], pa.string()))
+        two_blocks = (block != block[0]).any()
         found = []
         for i in range(len(cell)):
-            others = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
-            if len(others):
-                rows, matches = surviving(np.broadcast_to(signature[i], (len(others), HASHES)), signature[others], threshold, tolerance)
-                best = pd.DataFrame({"b": others[rows], "of": component[others[rows]], "matches": matches})
-                found += [(i, b) for b in best.sort_values("matches").drop_duplicates("of", keep="last")["b"]]
-        node = cell["node"].to_numpy()
-        a, b = (np.array([pair[k] for pair in found], dtype=np.int64) for k in (0, 1))
-        return pd.DataFrame({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
-    return compare
+            apart = component[i + 1:] != component[i]
+            if two_blocks:  # pairs inside a block have a cell of their own
+                apart &= block[i + 1:] != block[i]
+            others = np.flatnonzero(apart) + i + 1
+            if not len(others):
+                continue
+            rows, matches = surviving(np.broadcast_to(signature[i], (len(others), HASHES)), signature[others], threshold, tolerance)
+            for k in others[rows[np.argsort(-matches, kind="stable")]].tolist():
+                if component[k] != component[i] and _similar(sets[i], sets[k], threshold):
+                    found.append((min(node[i], node[k]), max(node[i], node[k])))
+                    component[component == component[k]] = component[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return connect
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
@@ -156,8 +178,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     Texts with the same words in the same order are joined once, through one representative. In
     each MinHash bucket every text is then paired with the bucket's first, for a few buckets of each
     text. That connects most groups of near copies in linear time. Every bucket whose texts still lie
-    in different classes is then compared in full, in cells of bounded size. Pairs inside an already connected class are not all
-    enumerated, so in large groups `links` is a lower bound. At a similarity of exactly 0.8 a pair
+    in different classes is then compared in full, in cells of bounded size that return only the links
+    needed to connect them. Pairs inside an already connected class are not all enumerated, so in large
+    groups `links` is a lower bound. At a similarity of exactly 0.8 a pair
     misses all bands with probability 1.5e-5, above it with less.
 
     Null and empty texts have no shingles: such a row is its own class without links. A text of one
@@ -165,14 +188,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     A row with a null doc_id joins the class of its copies, if any, and is otherwise left unlabelled.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketches = written(docs.mapInArrow(_sketch, "doc_id long, copy binary, signature binary"), "sketches")
+    sketches = written(docs.mapInArrow(_sketch, "doc_id long, size long, copy binary, signature binary"), "sketches")
     copies = written(sketches.groupBy("copy").agg(F.min("doc_id").alias("node"), F.count("copy").alias("copies")), "copies")
     nodes = copies.filter("node is not null")
     first = written(sketches.join(nodes.select("copy", F.col("node").alias("doc_id")), ["copy", "doc_id"], "left_semi")
-                    .select(F.col("doc_id").alias("node"), "signature").distinct(), "signatures")
+                    .select(F.col("doc_id").alias("node"), "size", "signature").distinct(), "signatures")
 
-    buckets = first.mapInArrow(_buckets, "bucket long, node long").distinct()
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("node").alias("members"))
+    buckets = first.mapInArrow(_buckets, "bucket long, node long, size long").distinct()
+    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("node").alias("members"), F.sum("size").alias("bytes"))
     heads = written(heads.filter("members > 1"), "heads")
     members = written(buckets.join(heads, "bucket"), "members")
     texts = docs.join(first.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -191,16 +214,16 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
 
     classes = written(connected_components(links), "components")
     labelled = written(members.filter("members > 2").join(classes, "node", "left")
-                       .select("bucket", "node", "members", F.coalesce("component", "node").alias("component")), "labelled")
+                       .select("bucket", "node", "members", "bytes", F.coalesce("component", "node").alias("component")), "labelled")
     mixed_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    blocks = F.ceil(F.col("members") / CELL).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / CELL, F.col("bytes") / CELL_BYTES)).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     cells = (labelled.join(written(mixed_buckets.select("bucket"), "open_buckets"), "bucket")
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component"))
-    more = (cells.join(first, "node").groupBy("bucket", "i", "j")
-            .applyInPandas(_across(threshold, tolerance), "a long, b long").distinct())
-    added = verified(more)
+             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component"))
+    worded = texts.select(F.col("doc_id").alias("node"), "text")
+    added = written(cells.join(first.select("node", "signature"), "node").join(worded, "node").groupBy("bucket", "i", "j")
+                    .applyInPandas(_across(threshold, tolerance), "a long, b long").distinct(), "similar")
     if not added.isEmpty():
         links = written(links.union(added).distinct(), "similar")
         classes = written(connected_components(links), "components")
