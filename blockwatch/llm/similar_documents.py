@@ -25,7 +25,7 @@ from blockwatch.llm.text_arrays import mixed, shingle_hashes, slices
 BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 STEP = 20
-# A cell of a large bucket takes about this many texts, or this many bytes of text, from each of two blocks.
+# A cell of a large bucket or class takes about this many texts, or this many bytes of text, from each of two blocks.
 CELL = 2_000
 CELL_BYTES = 16 << 20
 # Bucket heads that a text is first compared with, of the up to BANDS that it has.
@@ -167,21 +167,63 @@ def _across(threshold: float, tolerance: float):
     return connect
 
 
+def _linked(threshold: float, tolerance: float):
+    """Count the links of each document in one cell of a class: the rows of all documents that a
+    verified pair joins to it. Only the counts leave the cell, however many pairs there are."""
+    def count(cell: pd.DataFrame) -> pd.DataFrame:
+        nodes, first, at = np.unique(cell["node"].to_numpy(), return_index=True, return_inverse=True)
+        block, copies = cell["own"].to_numpy(), cell["copies"].to_numpy()[first]
+        signature, sets = _matrix(cell["signature"]), _shingle_sets(pa.array(cell["text"], pa.string()))
+        sizes = np.array([len(x) for x in sets])
+        distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(places, np.cumsum(sizes)[:-1])
+        held = np.zeros(len(distinct), dtype=bool)
+        linked = np.zeros((len(nodes), len(nodes)), dtype=bool)
+        two_blocks = cell["i"].iloc[0] != cell["j"].iloc[0]
+        for i in range(len(cell)):
+            apart = at[i + 1:] != at[i]
+            if two_blocks:  # pairs inside a block have a cell of their own
+                apart &= block[i + 1:] != block[i]
+            others = np.flatnonzero(apart) + i + 1
+            rows, _ = surviving(np.broadcast_to(signature[i], (len(others), HASHES)), signature[others], threshold, tolerance)
+            others = others[rows]
+            if not len(others):
+                continue
+            held[sets[i]] = True
+            begin = np.cumsum(sizes[others]) - sizes[others]
+            shared = np.add.reduceat(held[np.concatenate([sets[k] for k in others])], begin, dtype=np.int64)
+            held[sets[i]] = False
+            near = at[others[shared >= threshold * (sizes[i] + sizes[others] - shared)]]
+            linked[at[i], near] = linked[near, at[i]] = True
+        return pd.DataFrame({"node": nodes, "linked": [int(copies[x].sum()) for x in linked]})
+    return count
+
+
+def _cells(rows: DataFrame, group: str) -> DataFrame:
+    """Split each group's rows (node, members, bytes) into blocks of bounded size, and repeat them so
+    that any two nodes of a group meet in exactly one cell (group, i, j)."""
+    blocks = F.ceil(F.greatest(F.col("members") / CELL, F.col("bytes") / CELL_BYTES)).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select(group, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
+                    *[c for c in rows.columns if c not in (group, "members", "bytes")]))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least `threshold` on five-word shingles.
 
     Returns one row (doc_id, class_id, links) per input row. Documents connected by links, over any
     number of steps, share a class, named by its smallest doc_id. `links` counts the documents
-    directly linked to this one by a verified pair or by having the same words.
+    directly linked to this one by a verified pair or by having the same words, all of them.
 
     Texts with the same words in the same order are joined once, through one representative. In
     each MinHash bucket every text is then paired with the bucket's first, for a few buckets of each
     text. That connects most groups of near copies in linear time. Every bucket whose texts still lie
     in different classes is then compared in full, in cells of bounded size that return only the links
-    needed to connect them. Pairs inside an already connected class are not all enumerated, so in large
-    groups `links` is a lower bound. At a similarity of exactly 0.8 a pair
-    misses all bands with probability 1.5e-5, above it with less.
+    needed to connect them. Linked texts share a class, so last the texts of each class are compared
+    with each other, in cells again, which return the number of links of each text and no pairs. At a
+    similarity of exactly 0.8 a pair misses all bands with probability 1.5e-5, above it with less.
 
     Null and empty texts have no shingles: such a row is its own class without links. A text of one
     to four words is a single shingle. Rows that repeat a doc_id count as versions of one document.
@@ -198,7 +240,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("node").alias("members"), F.sum("size").alias("bytes"))
     heads = written(heads.filter("members > 1"), "heads")
     members = written(buckets.join(heads, "bucket"), "members")
-    texts = docs.join(first.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    texts = docs.filter(worded).join(first.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     def verified(pairs: DataFrame) -> DataFrame:
         near = written(pairs, "candidates")
@@ -216,24 +259,23 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     labelled = written(members.filter("members > 2").join(classes, "node", "left")
                        .select("bucket", "node", "members", "bytes", F.coalesce("component", "node").alias("component")), "labelled")
     mixed_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    blocks = F.ceil(F.greatest(F.col("members") / CELL, F.col("bytes") / CELL_BYTES)).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    cells = (labelled.join(written(mixed_buckets.select("bucket"), "open_buckets"), "bucket")
-             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component"))
-    worded = texts.select(F.col("doc_id").alias("node"), "text")
-    added = written(cells.join(first.select("node", "signature"), "node").join(worded, "node").groupBy("bucket", "i", "j")
+    cells = _cells(labelled.join(written(mixed_buckets.select("bucket"), "open_buckets"), "bucket"), "bucket")
+    compared = first.select("node", "signature").join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+    added = written(cells.join(compared, "node").groupBy("bucket", "i", "j")
                     .applyInPandas(_across(threshold, tolerance), "a long, b long").distinct(), "similar")
     if not added.isEmpty():
         links = written(links.union(added).distinct(), "similar")
         classes = written(connected_components(links), "components")
 
     sizes = copies.groupBy("node").agg(F.sum("copies").alias("copies"))
-    ends = links.union(links.select("b", "a")).toDF("node", "other")
-    linked = (ends.join(sizes.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.sum("copies").alias("linked")))
+    grouped = classes.join(first.groupBy("node").agg(F.sum("size").alias("size")), "node").join(sizes, "node")
+    extent = grouped.groupBy("component").agg(F.count("node").alias("members"), F.sum("size").alias("bytes"))
+    cells = _cells(grouped.drop("size").join(extent, "component"), "component")
+    linked = written(cells.join(compared, "node").groupBy("component", "i", "j")
+                     .applyInPandas(_linked(threshold, tolerance), "node long, linked long"), "linked").groupBy("node").agg(F.sum("linked").alias("linked"))
     result = written(copies.join(classes, "node", "left").join(linked, "node", "left").select(
         "copy", F.coalesce("component", "node").alias("class_id"),
         (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links")), "classes")
     rows = sketches.select("doc_id", "copy").join(result, "copy").select("doc_id", "class_id", "links")
-    bare = docs.filter(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    bare = docs.filter(~worded)
     return rows.union(bare.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long")))
