@@ -256,7 +256,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
                      .mapInArrow(_pruned(threshold, tolerance), "a long, b long").distinct())
 
     classes = written(connected_components(links), "components")
-    labelled = written(members.filter("members > 2").join(classes, "node", "left")
+    labelled = written(members.join(classes, "node", "left")
                        .select("bucket", "node", "members", "bytes", F.coalesce("component", "node").alias("component")), "labelled")
     mixed_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     cells = _cells(labelled.join(written(mixed_buckets.select("bucket"), "open_buckets"), "bucket"), "bucket")
