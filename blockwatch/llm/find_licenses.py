@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -35,6 +36,7 @@ SCHEMA = "doc_id long, license string, start long, end long, saved double, missi
 _WORD = re.compile(r"[^\W_]+")
 _SIGNS = re.compile(SIGNS)
 _LEVEL = 3
+_PLAIN = ZstdCompressor(level=_LEVEL)
 
 
 class Template:
@@ -42,23 +44,15 @@ class Template:
         self.name, self.words = name, [w.casefold() for w in _WORD.findall(wording)]
         text = " ".join(self.words).encode()
         self.given = ZstdCompressor(level=_LEVEL, dict_data=ZstdCompressionDict(text, dict_type=DICT_TYPE_RAWCONTENT))
-        self.size = len(ZstdCompressor(level=_LEVEL).compress(text))
+        self.size = len(_PLAIN.compress(text))
+        self.distinct = set(self.words)
 
 
-def candidate_blocks(text: str, reach: int) -> Iterator[tuple[int, int]]:
-    """Stretches of text around license vocabulary: `reach` characters to each side of every sign,
-    widened to whole words. Overlapping stretches are one."""
-    start = end = None
-    for sign in _SIGNS.finditer(text):
-        a, b = max(0, sign.start() - reach), min(len(text), sign.end() + reach)
-        if start is not None and a <= end:
-            end = b
-            continue
-        if start is not None:
-            yield start, end
-        start, end = a, b
-    if start is not None:
-        yield start, end
+def windows(words: list[str], signs: set[int], step: int) -> list[tuple[int, int, set[str]]]:
+    """Windows of 2 * `step` words, one every `step` words, that hold license vocabulary. Any notice of
+    at most `step` words lies whole in one of them, whatever stands around it."""
+    places = sorted({k for sign in signs for k in (sign // step - 1, sign // step) if k >= 0})
+    return [(k * step, min((k + 2) * step, len(words)), set(words[k * step:(k + 2) * step])) for k in places]
 
 
 def confirm(template: list[str], block: list[str], start: int, stop: int, tolerance: float) -> tuple[int, int, list[str], list[str]] | None:
@@ -88,31 +82,34 @@ def confirm(template: list[str], block: list[str], start: int, stop: int, tolera
 
 def notices(text: str, templates: list[Template], least_saved: float, tolerance: float) -> list[tuple]:
     """All license notices in a text: (license, start, end, saved, missing, added)."""
-    found = []
-    reach = max(len(" ".join(t.words)) for t in templates) * 3 // 2
-    for a, b in candidate_blocks(text, reach):
-        at = [(m.start() + a, m.end() + a, m.group().casefold()) for m in _WORD.finditer(text[a:b])]
-        words = [w for *_, w in at]
-        raw = " ".join(words).encode()
-        alone = len(ZstdCompressor(level=_LEVEL).compress(raw))
-        ranked = sorted(((alone - len(t.given.compress(raw))) / t.size, len(t.words), k) for k, t in enumerate(templates))
-        taken: list[tuple[int, int]] = []
-        for saved, _, k in reversed(ranked):
-            if saved < least_saved:
-                break
-            free, start = [], 0
-            for x, y in sorted(taken):
-                free.append((start, x))
-                start = y
-            free.append((start, len(words)))
+    at = [(m.start(), m.end()) for m in _WORD.finditer(text)]
+    words = [text[a:b].casefold() for a, b in at]
+    starts = [a for a, _ in at]
+    signs = {bisect_right(starts, m.start()) - 1 for m in _SIGNS.finditer(text)}
+    by_step: dict[int, list] = {}
+    hits = []
+    for t in templates:
+        step = int(len(t.words) * (1 + tolerance))
+        if step not in by_step:
+            by_step[step] = windows(words, signs, step)
+        for low, high, held in by_step[step]:
+            if len(t.distinct - held) > tolerance * len(t.words):
+                continue
+            raw = " ".join(words[low:high]).encode()
+            saved = (len(_PLAIN.compress(raw)) - len(t.given.compress(raw))) / t.size
+            free = [(low, high)] if saved >= least_saved else []
             while free:
                 x, y = free.pop()
-                hit = confirm(templates[k].words, words, x, y, tolerance) if y - x >= len(templates[k].words) * (1 - tolerance) else None
+                hit = confirm(t.words, words, x, y, tolerance) if y - x >= len(t.words) * (1 - tolerance) else None
                 if hit:
                     first, last, missing, added = hit
-                    taken.append((first, last))
-                    found.append((templates[k].name, at[first][0], at[last - 1][1], saved, missing, added))
+                    hits.append((len(t.words) - len(missing) - len(added), saved, first, last, t.name, missing, added))
                     free += [(x, first), (last, y)]
+    found, taken = [], set()
+    for _, saved, first, last, name, missing, added in sorted(hits, key=lambda h: h[:2], reverse=True):
+        if taken.isdisjoint(range(first, last)):
+            taken.update(range(first, last))
+            found.append((name, at[first][0], at[last - 1][1], saved, missing, added))
     return sorted(found, key=lambda f: f[1])
 
 
@@ -120,10 +117,10 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                   tolerance: float = 0.1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find license notices in every whole text.
 
-    Stretches of text around license vocabulary are compressed alone and with each template as a
-    raw zstandard dictionary. Templates are ranked by the bytes they save, relative to their own
-    compressed size; those that save at least `least_saved` are confirmed on the exact words, in
-    that order, and each stretch of words counts for one license only.
+    For each template, windows of about twice its length around license vocabulary are compressed
+    alone and with the template as a raw zstandard dictionary. Where that saves at least `least_saved`
+    of the template's own compressed size, the exact words are confirmed. Each stretch of words counts
+    for one license only, the one with the most words in common.
 
     Returns one row per notice: doc_id, license, start and end (code points, end exclusive), saved,
     and the template's words that are missing and the words added to it. Documents without a notice,
