@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
 # Standard wordings of license notices, as their licenses publish them. A license may have several.
-TEMPLATES = (
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -28,10 +28,57 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.0-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:"),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
+# What short notices call the licenses, after words like "Licensed under".
+CALLED = (
+    ("MIT", ("the MIT License", "the terms of the MIT License", "MIT License", "MIT")),
+    ("Apache-2.0", ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0", "Apache-2.0")),
+    ("BSD", ("the BSD License", "a BSD-style license", "the BSD 3-Clause License", "the 3-Clause BSD License", "the BSD 2-Clause License", "the 2-Clause BSD License")),
+    ("MPL-2.0", ("the Mozilla Public License 2.0", "the Mozilla Public License, Version 2.0", "the Mozilla Public License, v. 2.0", "the MPL 2.0", "MPL 2.0")),
+    ("EPL-2.0", ("the Eclipse Public License 2.0", "the Eclipse Public License, Version 2.0", "the Eclipse Public License v2.0", "EPL 2.0")),
+    ("ISC", ("the ISC License", "ISC")),
+    ("Unlicense", ("the Unlicense",)),
+    ("Zlib", ("the zlib License",)),
+    ("BSL-1.0", ("the Boost Software License, Version 1.0", "the Boost Software License 1.0")),
+    ("CC0-1.0", ("CC0 1.0", "CC0")),
+    *((f"CC-{kind}-4.0", (f"CC {kind} 4.0", f"CC-{kind}-4.0", f"a CC {kind} 4.0 license", f"the CC {kind} 4.0 license"))
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *((f"{short}-{version}{later and '-or-later'}", tuple(
+        f"{name}{mark}{number}{later}" for name in (f"the GNU {full}", f"the {full}", f"the GNU {short}", f"the {short}", short)
+        for mark, number in ((" version ", version.removesuffix(".0")), (" v", version.removesuffix(".0")), (" v", version), (" ", version)))
+       + tuple(f"{the}{short}v{version.removesuffix('.0')}{later}" for the in ("the ", "the GNU ", "")))
+      for short, full, versions in (("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+                                    ("AGPL", "Affero General Public License", ("3.0",)))
+      for version in versions for later in ("", " or later")),
+)
+IDENTIFIERS = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "BSD-2-Clause": "BSD", "BSD-3-Clause": "BSD", "0BSD": "0BSD", "ISC": "ISC",
+               "MPL-2.0": "MPL-2.0", "EPL-2.0": "EPL-2.0", "Unlicense": "Unlicense", "Zlib": "Zlib", "BSL-1.0": "BSL-1.0", "CC0-1.0": "CC0-1.0",
+               **{f"{name}{end}": name + end.replace("-only", "") for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+                  for end in ("", "-only", "-or-later")}}
+TEMPLATES = tuple(dict.fromkeys((
+    *NOTICES,
+    *((name, f"{lead} under {called}.") for name, forms in CALLED for called in forms for lead in ("Licensed", "Released", "Distributed", "Available")),
+    *((name, f"SPDX-License-Identifier: {identifier}") for identifier, name in IDENTIFIERS.items()),
+)))
+# Words that make a notice one of another license, where they are added or missing.
+NAMING = frozenset("lesser affero mozilla eclipse apache boost zlib unlicense sharealike noncommercial noderivatives noderivs".split())
 # Every template holds one of these, and so does every notice close enough to one.
-SIGNS = r"(?i)licen[sc]e|redistribut|hereby granted|waived all copyright"
+SIGNS = r"(?i)licen[sc]e|redistribut|hereby granted|waived all copyright|unencumbered|(?:released|distributed|available)\s+under"
 SCHEMA = "doc_id long, license string, start long, end long, saved double, missing array<string>, added array<string>"
 _WORD = re.compile(r"[^\W_]+")
 _SIGNS = re.compile(SIGNS)
@@ -59,8 +106,8 @@ def confirm(template: list[str], block: list[str], start: int, stop: int, tolera
     """Where `block[start:stop]` words the template: first and last word, and the differences.
 
     At most `tolerance` of the template's words may be missing, and as many added. A missing word
-    that is short or a number (a version, "BY", "NC", "or") changes which license is meant, so
-    there must be none.
+    that is short or a number (a version, "BY", "NC", "or") or names a license changes which license
+    is meant, so there must be none.
     """
     matcher = SequenceMatcher(None, template, block[start:stop], autojunk=False)
     longest = matcher.find_longest_match()
@@ -75,7 +122,7 @@ def confirm(template: list[str], block: list[str], start: int, stop: int, tolera
     held = {k for m in same for k in range(m.b, m.b + m.size)}
     missing = [w for k, w in enumerate(template) if k not in kept]
     added = [window[k] for k in range(first, last) if k not in held]
-    if max(len(missing), len(added)) > tolerance * len(template) or any(len(w) <= 3 or w.isdigit() for w in missing + added):
+    if max(len(missing), len(added)) > tolerance * len(template) or any(len(w) <= 3 or w.isdigit() or w in NAMING for w in missing + added):
         return None
     return low + first, low + last, missing, added
 
