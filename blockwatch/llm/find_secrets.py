@@ -15,13 +15,14 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-# Character classes, narrowest first, with the entropy in bits per character at which some window
-# of a string counts as random. Random strings of 20 characters average about 3.4, 4.0 and 4.1.
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.8))
-# Strings that are never secrets: without a digit or without a letter, ids in the form of a UUID,
-# paths and hyphenated words, and documentation samples.
-ALLOWED = (r"^[^0-9]+$", r"^[^A-Za-z]+$", r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-           r"^[/_=-]*([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*$", r"(?i)example|sample|placeholder|x{6}")
+# The entropy in bits per character at which a window counts as random, if it holds hexadecimal
+# digits only, letters and digits only, or others too. Random windows average about 3.4, 4.0 and 4.1.
+HEX_BITS, ALNUM_BITS, OTHER_BITS = 3.0, 3.7, 3.8
+# Parts of strings that are never secrets: ids in the form of a UUID, and documentation samples.
+HARMLESS = (r"(?i)(?<![0-9a-z+])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z+])"
+            r"|[0-9a-z+]*(?:example|sample|placeholder|x{6})[0-9a-z+]*)")
+# What is left is no secret either without a digit or without a letter, or as a path or hyphenated words.
+ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^[/_=-]*([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*$")
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
@@ -41,8 +42,9 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.filter(listed, lambda s: s["value"].isNotNull())).otherwise(empty)
 
 
-def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any `window` characters in a row.
+def has_random_window(value: Column, window: int = WINDOW) -> Column:
+    """Whether the Shannon entropy of any `window` characters in a row reaches the limit of the
+    characters in that window. Windows of decimal digits only do not count.
 
     With counts c, entropy is log2(window) - sum(c log2 c) / window. The sum is carried from one
     window to the next: only the counts of the entering and the leaving character change.
@@ -59,22 +61,30 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
         total = (state["total"] - F.when(full, weight(out + 1) - weight(out)).otherwise(0.0)
                  + weight(into + 1) - weight(into))
         held = F.concat(rest, F.array(entering))
-        return F.struct(held.alias("held"), total.alias("total"),
-                        F.when(F.size(held) == window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.array().cast("array<string>").alias("held"), F.lit(0.0).alias("total"),
-                     F.lit(window * log2(window)).alias("least"))
-    return F.aggregate(chars, start, slide, lambda s: F.lit(log2(window)) - s["least"] / window)
+        digit = entering.between("0", "9")
+        # How many characters up to this one are of each class without a break.
+        run = lambda name, same: F.when(same, state[name] + 1).otherwise(0)
+        digits = run("digits", digit)
+        hexes = run("hexes", digit | entering.between("a", "f") | entering.between("A", "F"))
+        alnums = run("alnums", digit | entering.between("a", "z") | entering.between("A", "Z"))
+        limit = F.when(hexes >= window, HEX_BITS).when(alnums >= window, ALNUM_BITS).otherwise(OTHER_BITS)
+        random = (F.size(held) == window) & (digits < window) & (F.lit(log2(window)) - total / window >= limit)
+        return F.struct(held.alias("held"), total.alias("total"), digits.alias("digits"), hexes.alias("hexes"),
+                        alnums.alias("alnums"), (state["random"] | random).alias("random"))
+
+    start = F.struct(F.array().cast("array<string>").alias("held"), F.lit(0.0).alias("total"), F.lit(0).alias("digits"),
+                     F.lit(0).alias("hexes"), F.lit(0).alias("alnums"), F.lit(False).alias("random"))
+    return F.aggregate(chars, start, slide, lambda s: s["random"])
 
 
 def _random(value: Column) -> Column:
-    limit = F.lit(CLASSES[-1][1])
-    for pattern, bits in reversed(CLASSES[:-1]):
-        limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, False).otherwise(window_entropy(value) >= limit)
+    def judged(part: Column) -> Column:
+        allowed = F.char_length(part) < WINDOW
+        for pattern in ALLOWED:
+            allowed = allowed | part.rlike(pattern)
+        return F.when(allowed, False).otherwise(has_random_window(part))
+
+    return F.exists(F.split(value, HARMLESS), judged)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -86,8 +96,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Kinds: `assign`, a value of 8 or more characters assigned to a name like password or api_key;
     `access`, an access key id; `hex`, 32 or more hexadecimal digits; `entropy`, any other string of
-    20 or more characters in which some window reaches the entropy of its character class, unless
-    the allow-list names it or one of the other kinds covers part of it. A null text has no spans.
+    20 or more characters in which some window reaches the entropy of its own character class, outside
+    of parts that the allow-list names, unless one of the other kinds covers part of it. A null text has no spans.
     """
     step = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     step = step.withColumn("text", F.coalesce(F.col("document").getField(text), F.lit("")))
