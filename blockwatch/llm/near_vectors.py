@@ -21,6 +21,13 @@ TREES, PLANES = 4, 24
 BLOCK = 1_024
 SAMPLE = 1_000
 SEEDS = 64
+# Search keeps at least BEAM nodes for a query, and one more for every SHARE nodes of the graph:
+# in a beam of fixed width, recall falls as the table grows.
+BEAM, SHARE = 200, 125
+
+
+def beam_width(nodes: int) -> int:
+    return max(BEAM, -(-nodes // SHARE))
 
 
 def usable(vector: Column) -> Column:
@@ -149,14 +156,15 @@ def _nearest_seeds(seeds: pd.DataFrame, n: int = 4):
     return start
 
 
-def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int = 200,
+def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int | None = None,
                  vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each row chosen by the condition `queries` on `vec_id`, its k nearest other rows.
 
     Returns query_id, rank (from 1), vec_id and score (the Euclidean distance in double precision on
     the given vectors), nearest first, ties to the smaller vec_id; fewer rows if there are fewer
     candidates. Search keeps the `beam` nearest nodes found so far for each query and looks at the
-    neighbours of all of them, until none is left to look at. It starts from the query's own node
+    neighbours of all of them, until none is left to look at. By default `beam` grows with the number of
+    distinct vectors. It starts from the query's own node
     and the nearest of SEEDS fixed nodes.
 
     Vectors that are null or zero, or hold null or non-finite components, take no part, nor do rows
@@ -171,6 +179,7 @@ def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int = 2
     rank = lambda by, *order: F.row_number().over(Window.partitionBy(by).orderBy(*order))
     members = named.withColumn("place", rank("node", "vec_id")).filter(F.col("place") <= k + 1).drop("place")
 
+    beam = beam or beam_width(nodes.count())
     edges = neighbour_graph(nodes)
     graph = written(_both_ways(edges, DEGREE).select("node", "other"), "graph")
     asked = written(named.filter(queries).join(nodes, "node").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "node"), "queries")
