@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch.llm.clean_lines import clean_lines
+from blockwatch.llm.code_vectors import encode_vectors, train_codebooks, usable_vectors
 from blockwatch.llm.find_licenses import find_licenses
+from blockwatch.llm.find_passages import passage_overlap
 from blockwatch.llm.find_secrets import KINDS, find_secrets, span_list
+from blockwatch.llm.merkle_manifest import merkle_manifest
 from blockwatch.llm.mix_sources import mix_sources
 from blockwatch.llm.near_vectors import near_vectors
 from blockwatch.llm.pack_sequences import pack_sequences
+from blockwatch.llm.scratch import written
 from blockwatch.llm.similar_documents import similar_documents
 from blockwatch.llm.token_files import read_token_files, write_token_files
 from blockwatch.llm.token_rollup import commit_batch, token_changes, token_totals
@@ -95,3 +99,29 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     changes = token_changes(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers), "byte_bpe_50k")
     commit_batch(store, "documents", changes)
     return token_totals(spark, store)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether its proof holds after some were tampered
+    with: one more character is claimed for the documents whose id's CRC-32 is divisible by 7."""
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    tampered = F.when(chosen, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    manifest = merkle_manifest(_read(spark, data_dir, "documents"), {"n_chars": tampered})
+    return manifest.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that it shares with a benchmark item."""
+    found = passage_overlap(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with its error and that of all with its label."""
+    vectors = usable_vectors(_read(spark, data_dir, "embeddings"), "embedding")
+    codebooks = train_codebooks(vectors)
+    codes = written(encode_vectors(vectors, codebooks), "vector_codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "name")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(codebooks.text()).cast("binary"), 256).alias("codebooks_sha256"))
