@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 
 from blockwatch.llm.scratch import written
 
-DEGREE = 16
+DEGREE = 32
 TREES, PLANES = 4, 24
 BLOCK = 1_024
 SAMPLE = 1_000
 SEEDS = 64
-# Search keeps at least BEAM nodes for a query, and one more for every SHARE nodes of the graph:
-# in a beam of fixed width, recall falls as the table grows.
-BEAM, SHARE = 200, 125
-
-
-def beam_width(nodes: int) -> int:
-    return max(BEAM, -(-nodes // SHARE))
+# Nodes that the search keeps for a query. The width is the same at any table size: what a query costs
+# then grows only with the number of steps to its neighbourhood.
+BEAM = 120
+# A round compares the neighbours of one part of all nodes at a time, to bound the space it takes.
+TURNS = 2
 
 
 def usable(vector: Column) -> Column:
@@ -100,6 +98,15 @@ def _first_edges(nodes: DataFrame, sample: np.ndarray) -> DataFrame:
     return coded.repartitionByRange("place", "node").sortWithinPartitions("place", "node").mapInArrow(compare, "node long, other long, d double")
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors as one byte for each component, after the size of a step in four bytes."""
+    for batch in batches:
+        x = _matrix(batch["vector"])
+        step = np.maximum(np.abs(x).max(axis=1, initial=0), 1e-300) / 127
+        codes, steps = np.rint(x / step[:, None]).astype(np.int8), step.astype("<f4")
+        yield pa.record_batch({"node": batch["node"], "short": pa.array([a.tobytes() + b.tobytes() for a, b in zip(steps, codes)], pa.binary())})
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Introduce the neighbours of each node to each other. A pair is reported to an end that it
     brings nearer than the farthest neighbour that end has so far."""
@@ -110,7 +117,8 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             if len(members) < 2:
                 continue
             node, worst = np.asarray(members.field("other")), np.asarray(members.field("worst"))
-            d = _distances(_matrix(members.field("vector")))
+            raw = np.frombuffer(b"".join(members.field("short").to_pylist()), dtype=np.uint8).reshape(len(members), -1)
+            d = _distances(raw[:, 4:].view(np.int8) * np.ascontiguousarray(raw[:, :4]).view("<f4").astype(np.float64))
             d[node[:, None] == node[None, :]] = np.inf
             a, b = np.nonzero(d < worst[:, None])
             out.append((node[a], node[b], d[a, b]))
@@ -124,24 +132,28 @@ def _both_ways(edges: DataFrame, n: int) -> DataFrame:
     return edges.unionByName(back).distinct()
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = 2) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, rounds: int = 3) -> DataFrame:
     """Edges (node, other, d) from each node to DEGREE near ones, for `nodes` (node, vector).
 
     Each round of NN-descent compares the neighbours of every node with each other, by joining its
-    edges with the neighbours' vectors, and keeps the nearest. Thresholds of the starting order come
-    from SAMPLE vectors; every node enters the graph.
+    edges both ways with the neighbours' vectors, and keeps the nearest. These comparisons use vectors
+    shortened to a byte for each component. Thresholds of the starting order come from SAMPLE vectors;
+    every node enters the graph.
     """
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toPandas()["vector"]
     if sample.empty:
         return nodes.sparkSession.createDataFrame([], "node long, other long, d double")
     edges = written(_nearest(_first_edges(nodes, np.stack(sample).astype(np.float64)), DEGREE), "edges")
+    short = written(nodes.mapInArrow(_shortened, "node long, short binary"), "short_vectors")
     for _ in range(rounds):
         worst = edges.groupBy("node").agg(F.when(F.count("d") == DEGREE, F.max("d")).otherwise(float("inf")).alias("worst"))
-        known = written(nodes.join(worst, "node"), "neighbours").withColumnRenamed("node", "other")
-        near = _both_ways(_nearest(edges, DEGREE // 2), DEGREE // 2).join(known, "other")
-        met = near.groupBy("node").agg(F.collect_list(F.struct("other", "worst", "vector")).alias("near")).select("near")
-        found = met.mapInArrow(_compare_neighbours, "node long, other long, d double")
-        edges = written(_nearest(edges.unionByName(found), DEGREE), "edges")
+        known = written(short.join(worst, "node"), "neighbours").withColumnRenamed("node", "other")
+        near = written(_both_ways(edges, DEGREE).select("node", "other"), "both_ways")
+        for turn in range(TURNS):
+            these = near.filter(F.pmod(F.xxhash64("node"), F.lit(TURNS)) == turn).join(known, "other")
+            met = these.groupBy("node").agg(F.collect_list(F.struct("other", "worst", "short")).alias("near")).select("near")
+            found = met.mapInArrow(_compare_neighbours, "node long, other long, d double")
+            edges = written(_nearest(edges.unionByName(found), DEGREE), "edges")
     return edges
 
 
@@ -156,16 +168,15 @@ def _nearest_seeds(seeds: pd.DataFrame, n: int = 4):
     return start
 
 
-def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int | None = None,
+def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int = BEAM,
                  vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each row chosen by the condition `queries` on `vec_id`, its k nearest other rows.
 
     Returns query_id, rank (from 1), vec_id and score (the Euclidean distance in double precision on
     the given vectors), nearest first, ties to the smaller vec_id; fewer rows if there are fewer
     candidates. Search keeps the `beam` nearest nodes found so far for each query and looks at the
-    neighbours of all of them, until none is left to look at. By default `beam` grows with the number of
-    distinct vectors. It starts from the query's own node
-    and the nearest of SEEDS fixed nodes.
+    neighbours of all of them, each node once, until none is left to look at. It starts from the query's
+    own node and the nearest of SEEDS fixed nodes.
 
     Vectors that are null or zero, or hold null or non-finite components, take no part, nor do rows
     with a null id or a vector of another length than most. Of rows that repeat both id and vector
@@ -179,22 +190,22 @@ def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int | N
     rank = lambda by, *order: F.row_number().over(Window.partitionBy(by).orderBy(*order))
     members = named.withColumn("place", rank("node", "vec_id")).filter(F.col("place") <= k + 1).drop("place")
 
-    beam = beam or beam_width(nodes.count())
     edges = neighbour_graph(nodes)
     graph = written(_both_ways(edges, DEGREE).select("node", "other"), "graph")
     asked = written(named.filter(queries).join(nodes, "node").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "node"), "queries")
 
     seeds = nodes.orderBy(F.xxhash64("node")).limit(SEEDS).toPandas()
     starts = asked.select("query_id", "query").mapInArrow(_nearest_seeds(seeds), "query_id long, node long, d double")
-    found = starts.union(asked.select("query_id", "node", F.lit(0.0))).withColumn("done", F.lit(0))
+    fresh = written(starts.union(asked.select("query_id", "node", F.lit(0.0))).groupBy("query_id", "node").agg(F.min("d").alias("d")), "met")
+    met, found = fresh, fresh.withColumn("done", F.lit(False))
     while True:
-        found = found.groupBy("query_id", "node").agg(F.min("d").alias("d"), F.max("done").alias("done"))
         found = written(found.withColumn("place", rank("query_id", "d", "node")).filter(F.col("place") <= beam).drop("place"), "beam")
-        if found.filter("done = 0").isEmpty():
+        if found.filter("not done").isEmpty():
             break
-        next_ones = found.filter("done = 0").join(graph, "node").select("query_id", F.col("other").alias("node")).distinct()
-        met = next_ones.join(nodes, "node").join(asked.select("query_id", "query"), "query_id")
-        found = found.withColumn("done", F.lit(1)).union(met.select("query_id", "node", distance(F.col("query"), F.col("vector")), F.lit(0)))
+        next_ones = found.filter("not done").join(graph, "node").select("query_id", F.col("other").alias("node")).distinct()
+        next_ones = next_ones.join(met, ["query_id", "node"], "left_anti").join(nodes, "node").join(asked.select("query_id", "query"), "query_id")
+        fresh = written(next_ones.select("query_id", "node", distance(F.col("query"), F.col("vector")).alias("d")), "met")
+        met, found = met.union(fresh), found.withColumn("done", F.lit(True)).union(fresh.withColumn("done", F.lit(False)))
 
     near = found.join(members, "node").filter("vec_id <> query_id").withColumn("rank", rank("query_id", "d", "vec_id"))
     return near.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("d").alias("score"))
