@@ -299,6 +299,14 @@ def block_trend(spark, data_dir):
     return R.block_trend(_attached(_t(spark, data_dir)))
 
 
+def shooting_outbreaks(spark, data_dir, feet: float = 400.0, hours: int = 336):
+    """Chains of shootings in which each follows another closely in both place and time."""
+    from blockwatch.operators.outbreaks import outbreaks
+    p = G.project_point("geometry")
+    located = _enriched(_t(spark, data_dir)).select("cartodb_id", "key", "is_fatal", "event_time", p["x"].alias("x"), p["y"].alias("y"))
+    return outbreaks(located, feet, hours)
+
+
 def repeat_locations(spark, data_dir, min_years: int = 2):
     """Victim locations (after the geofence and repair) that recur across years: long-running hot
     spots at a single point."""
@@ -455,9 +463,12 @@ def scan_boundaries(spark, data_dir):
 
 
 def scan_street_segments(spark, data_dir):
+    """Prepare both street tables for later steps, as files of their own; returns the centerlines."""
+    from blockwatch.session import written
     from blockwatch.sources.feed import street_segments
-    centerlines, _network = street_segments(_t(spark, data_dir))
-    return centerlines
+    centerlines, network = street_segments(_t(spark, data_dir))
+    written(network, "street_network")
+    return written(centerlines, "street_centerlines")
 
 
 # ---------------------------------------------------------------- sinks (written, then read back)
@@ -480,13 +491,14 @@ def sink_layers(spark, data_dir, out_dir: str | None = None):
 
     from blockwatch.plans.layers import boundary_layers, write_boundary_layers
     from blockwatch.session import fresh_path
-    from blockwatch.sinks.geojson import parse_polygon, read_feature_lines
+    from blockwatch.sinks.geojson import parse_polygon
+    from blockwatch.sources.features import read_features
     out = out_dir or fresh_path(spark, "layers")
     write_boundary_layers(boundary_layers(_t(spark, data_dir).area_boundaries), out)
     props = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
-    back = read_feature_lines(spark, out, props, T.StringType())
+    back = read_features(spark, out, props)
     return back.select("layer", F.col("id").alias("feature_id"), "name",
-                       parse_polygon(F.col("__geometry.type"), F.col("__geometry.coordinates")).alias("geometry"))
+                       parse_polygon("geometry_type", "coordinates").alias("geometry"))
 
 
 def sink_year_totals(spark, data_dir, out_dir: str | None = None):
@@ -548,6 +560,17 @@ def daily_homicide_update(spark, data_dir, out_dir: str | None = None, force: bo
     return run(t.stat_pages, t.homicide_ledger, out_dir or fresh_path(spark, "homicides"), force).ledger
 
 
+def homicide_monthly_counts(spark, data_dir, out_dir: str | None = None):
+    """Homicides per series and month, from the ledger that the homicide refresh publishes. The next
+    refresh into the same folder builds on that ledger."""
+    from blockwatch.operators.versions import current_version
+    from blockwatch.session import fresh_path
+    from blockwatch.sources.files import read_ledger_csv
+    out = out_dir or fresh_path(spark, "homicides")
+    daily_homicide_update(spark, data_dir, out)
+    return L.monthly_counts(read_ledger_csv(spark, current_version(spark, f"{out}/ledger")))
+
+
 def rejected_pages(spark, data_dir, force: bool = False):
     """The statistics pages the homicide refresh turns down, with the gate that stopped each,
     decided exactly as the refresh decides them (in fetch order per series); nothing is written."""

@@ -102,7 +102,7 @@ APPLY_SCHEMA = T.StructType([
 
 
 def _apply_series(stored: pd.DataFrame, pages: pd.DataFrame, force: bool) -> pd.DataFrame:
-    """Apply one series' pages in fetch order to its ledger; emit final rows and rejections."""
+    """Apply the pages of one series and year in fetch order to its ledger; emit final rows and rejections."""
     series = stored["series"].iloc[0] if len(stored) else pages["series"].iloc[0]
     book: dict = {}
     for d, t in zip(stored["date"], stored["total"]):
@@ -148,16 +148,39 @@ def apply_pages(stored: DataFrame, pages: DataFrame, force: bool = False) -> Dat
     same-year decrease against the ledger as it stands (predecessor: latest row before as_of).
 
     Returns kind = 'ledger' rows (the final ledger), 'accepted' and 'rejected' rows (with gate).
-    Pages of a series depend on each other, so each series is one co-grouped task; series run
-    in parallel.
+    A page is only ever compared with rows of its own year, so each year of a series is a co-grouped
+    task of its own, however long the series is. Each page is parsed once.
     """
-    rolled = year_rollover(pages).select("page_id", F.col("passed").alias("rollover_ok"))
-    lengths = P.aligned_lengths(pages).select("page_id", F.col("passed").alias("lengths_ok"))
-    cands = page_rows(pages).join(rolled, "page_id").join(lengths, "page_id")
-    return stored.groupBy("series").cogroup(cands.groupBy("series")).applyInPandas(
+    year = lambda date: F.coalesce(F.year(date), F.lit(0)).alias("year")
+    judged = judged_pages(pages).select("*", year("as_of"))
+    return stored.select("*", year("date")).groupBy("series", "year").cogroup(judged.groupBy("series", "year")).applyInPandas(
         lambda s, p: _apply_series(s, p, force), APPLY_SCHEMA)
 
 
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """`page_rows` with the results of the two gates that need nothing but the page: rollover_ok and lengths_ok."""
+    f = P.as_of(P.with_totals(pages))
+    return f.select(
+        "page_id", "series", "fetched_at", "as_of", F.col("api_total").alias("total"),
+        F.coalesce(F.year("fetched_at") == F.array_max("closed_years") + 1, F.lit(False)).alias("rollover_ok"),
+        ((F.size("annual_years") == F.size("annual_values")) & (F.size("ytd_years") == F.size("ytd_values"))).alias("lengths_ok"))
+
+
+def monthly_counts(ledger: DataFrame) -> DataFrame:
+    """Homicides per series and month (its first day), from the year-to-date totals of a ledger.
+
+    A month's count is its latest total less that of the month before; totals restart in January. It is
+    null where the month before has no row, and negative where a correction took back more than the
+    month added. Rows without a date or total are left out.
+    """
+    rows = ledger.where(F.col("date").isNotNull() & F.col("total").isNotNull())
+    months = rows.groupBy("series", F.trunc("date", "month").alias("month")).agg(F.max_by("total", "date").alias("total"))
+    before = Window.partitionBy("series").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    count = F.when(F.month("month") == 1, F.col("total")).when(follows, F.col("total") - F.lag("total").over(before))
+    return months.select("series", "month", count.alias("homicides"))
+
+
 # ---------------------------------------------------------------- per-series summaries
 
 def latest_pages(pages: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def fingerprint(*inputs: DataFrame) -> str:
     return "_".join(p.replace("-", "m") for p in parts)
 
 
-def _whole_tables(spark: SparkSession, folder: str) -> list[str]:
+def committed_tables(spark: SparkSession, folder: str) -> list[str]:
     """Tables under `folder` whose write was committed, by name."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
@@ -47,6 +47,6 @@ def stored_table(name: str, inputs: list[DataFrame], build: Callable[[], DataFra
     """
     spark = inputs[0].sparkSession
     folder = f"{shared_dir(spark)}/blockwatch-tables/{name}/v{version}-{fingerprint(*inputs)}"
-    if not _whole_tables(spark, folder):
+    if not committed_tables(spark, folder):
         build().write.parquet(f"{folder}/{uuid.uuid4().hex}")
-    return spark.read.parquet(_whole_tables(spark, folder)[0])
+    return spark.read.parquet(committed_tables(spark, folder)[0])

@@ -13,6 +13,7 @@ from blockwatch.functions import clean as C
 from blockwatch.functions import geometry as G
 from blockwatch.operators import spatial as SP
 from blockwatch.operators.sizing import broadcast_if_small
+from blockwatch.operators.spread import left_join_spread
 from blockwatch.session import reuse
 
 ROW_ID = "cartodb_id"
@@ -212,9 +213,10 @@ def within_radius_pairs(df: DataFrame, blocks: DataFrame, pt: str = "geometry",
 def attach_blocks(df: DataFrame, blocks: DataFrame, pt: str = "geometry",
                   max_length: float = LONG_BLOCK_FEET) -> DataFrame:
     """Add segment_id (text), street_name and block_number (double) of the nearest block when it
-    is shorter than `max_length`; null otherwise, and for rows without a point."""
-    located = point_locations(df, pt)
-    nearest = SP.nearest_line(located.select("x", "y").distinct(), block_edges(blocks), NEAREST_START_RADIUS)
+    is shorter than `max_length`; null otherwise, and for rows without a point. Rows at a point that
+    very many share, or without a point, are spread over tasks."""
+    locations = reuse(point_locations(df, pt).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rows")))
+    nearest = SP.nearest_line(locations.select("x", "y"), block_edges(blocks), NEAREST_START_RADIUS)
     info = blocks.select(F.col("segment_id").alias("line_id"), "street_name", "block_number", "length")
     kept = nearest.join(info, "line_id").where(F.col("length") < max_length).select(
         "x", "y",
@@ -225,7 +227,7 @@ def attach_blocks(df: DataFrame, blocks: DataFrame, pt: str = "geometry",
     p = G.project_point(pt)
     keyed = df.withColumn("x", p["x"]).withColumn("y", p["y"])
     return (
-        keyed.join(kept, ["x", "y"], "left")
+        left_join_spread(keyed, kept, ["x", "y"], locations)
         .withColumn("segment_id", F.col("__segment_id"))
         .withColumn("street_name", F.col("__street_name"))
         .withColumn("block_number", F.col("__block_number"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwatch.operators import courts as CO
+from blockwatch.operators.versions import publish_version
 from blockwatch.sinks import files as FS
 from blockwatch.sources.tables import CASE_FIELDS
 
@@ -22,10 +23,10 @@ def court_worklist(published: DataFrame, nprocs: int = 10, n: int | None = None,
     keys = CO.sample_keys(published, n, seed) if n is not None else CO.distinct_keys(published)
     work = CO.key_worklist(keys, nprocs)
     bad = work.where((F.col("chunk") < 0) | (F.col("chunk") >= nprocs))
-    if out_dir:
-        work.repartition("chunk").write.mode("overwrite").partitionBy("chunk").option("header", True).csv(out_dir)
     if bad.limit(1).count():
         raise ValueError("chunk number outside [0, nprocs)")
+    if out_dir:
+        work.repartition("chunk").write.mode("overwrite").partitionBy("chunk").option("header", True).csv(out_dir)
     return work
 
 
@@ -35,13 +36,13 @@ def combined_cases(lookups: DataFrame) -> DataFrame:
 
 
 def court_shards_finalize(lookups: DataFrame, out_dir: str | None, dry_run: bool = False) -> DataFrame:
-    """Replace the combined case table whole with a new version; fail, writing nothing, when no
-    shard results exist. A dry run writes nothing."""
+    """Replace the combined case table at `out_dir` whole: readers find it as its current version. Fail,
+    with the version before left current, when no shard results exist. A dry run writes nothing."""
     if lookups.limit(1).count() == 0:
         raise NoShardResults("no court lookup results have landed")
     cases = combined_cases(lookups)
     if out_dir and not dry_run:
-        cases.write.mode("errorifexists").parquet(out_dir)
+        return cases.sparkSession.read.parquet(publish_version(cases, out_dir))
     return cases
 
 

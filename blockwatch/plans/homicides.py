@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from blockwatch.operators import ledger as L
 from blockwatch.operators import pages as P
+from blockwatch.operators.versions import current_version, publish_version
 from blockwatch.session import cut_lineage
 from blockwatch.sinks import files as FS
+from blockwatch.sources.files import read_ledger_csv
 
 
 @dataclass
@@ -25,9 +27,14 @@ class HomicideResult:
 def daily_homicide_update(pages: DataFrame, ledger_rows: DataFrame, out_dir: str | None,
                           force: bool = False) -> HomicideResult:
     """Apply pages per series in fetch order; publish year totals from each series' last accepted
-    page and the final ledger as a new CSV version (never over the folder being read).
-    Re-running with the same pages gives the same ledger."""
-    stored = L.parse_ledger(ledger_rows)
+    page, and the final ledger as the current version.
+
+    With an `out_dir` that holds a ledger already, the refresh builds on its current version, and
+    `ledger_rows` only serve the first run. Re-running with the same pages gives the same ledger, and a
+    run that stops leaves the version before it current."""
+    spark = pages.sparkSession
+    last = current_version(spark, f"{out_dir}/ledger") if out_dir else None
+    stored = read_ledger_csv(spark, last) if last else L.parse_ledger(ledger_rows)
     applied = cut_lineage(L.apply_pages(stored, pages, force))
     final = applied.where(F.col("kind") == "ledger").select("series", "date", "total")
     rejected = applied.where(F.col("kind") == "rejected").select("series", "page_id", "date", "total", "gate")
@@ -38,7 +45,6 @@ def daily_homicide_update(pages: DataFrame, ledger_rows: DataFrame, out_dir: str
         .select("series", "year", "annual", "ytd")
     result = HomicideResult(ledger=final, rejected=rejected, year_totals=totals)
     if out_dir:
-        result.written = {"year_totals": f"{out_dir}/year_totals", "ledger": f"{out_dir}/ledger"}
-        FS.write_year_totals(totals, result.written["year_totals"])
-        FS.write_ledger_csv(final, result.written["ledger"])
+        FS.write_year_totals(totals, f"{out_dir}/year_totals")
+        result.written = {"year_totals": f"{out_dir}/year_totals", "ledger": publish_version(final, f"{out_dir}/ledger", FS.write_ledger_csv)}
     return result

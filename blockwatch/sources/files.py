@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from blockwatch.operators.ledger import parse_ledger
 from blockwatch.sinks import geojson as GJ
+from blockwatch.sources.features import parse_point, read_features
 from blockwatch.sources.tables import CASE, CASE_FIELDS, POINT
 
 
@@ -30,7 +31,7 @@ def read_boundary_collections(spark: SparkSession, path: str) -> DataFrame:
     """Boundary FeatureCollections, one per layer, in folders layer=<name> or as files named
     <layer>.geojson: layer, feature_id, label and the polygon as parts, rings and vertices."""
     props = T.StructType([T.StructField("feature_id", T.LongType()), T.StructField("label", T.StringType())])
-    rows = GJ.read_collection_files(spark, path, props)
+    rows = read_features(spark, path, props)
     layer = F.col("layer") if "layer" in rows.columns else F.regexp_extract("file", r"([^/]+?)(\.geojson|\.json)?$", 1)
     return rows.select(layer.alias("layer"), "feature_id", "label",
                        GJ.parse_polygon("geometry_type", "coordinates").alias("geometry"))
@@ -54,15 +55,16 @@ CONTRACT_ORDER = ["dc_key", "race", "sex", "fatal", "date", "age_group", "has_co
 
 
 def read_yearly_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Stack every published year file (folders year=<yyyy>, gzip or plain): the 19 contract
-    fields, then year. An absent or empty archive gives no rows."""
+    """Stack every published year file, gzip or plain: the 19 contract fields, then year. A file's year
+    is that of its folder year=<yyyy>, else the last four digits in its name, as in victims_2025.json.
+    An absent or empty archive gives no rows."""
     try:
-        rows = GJ.read_feature_lines(spark, path, CONTRACT_SCHEMA, T.ArrayType(T.DoubleType()))
-        rows.schema["year"]
-    except (AnalysisException, KeyError):
+        rows = read_features(spark, path, CONTRACT_SCHEMA)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = T.StructType(
             list(CONTRACT_SCHEMA.fields) + [T.StructField("geometry", POINT), T.StructField("year", T.IntegerType())])
         return spark.createDataFrame([], empty).select(*CONTRACT_ORDER, "year")
-    geometry = F.when(F.col("__geometry").isNotNull(), F.struct(
-        F.get("__geometry.coordinates", 0).alias("x"), F.get("__geometry.coordinates", 1).alias("y")))
-    return rows.withColumn("geometry", geometry).select(*CONTRACT_ORDER, F.col("year").cast("int"))
+    year = F.col("year") if "year" in rows.columns else F.regexp_extract("file", r"(\d{4})[^/\d]*$", 1)
+    return rows.withColumn("geometry", parse_point()).select(*CONTRACT_ORDER, year.try_cast("int").alias("year"))

@@ -3,8 +3,6 @@ results and ledger upserts."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +13,7 @@ from blockwatch.operators import ledger as L
 from blockwatch.operators import pages as P
 from blockwatch.operators import reports as R
 from blockwatch.operators import victims as V
+from blockwatch.operators.versions import current_version, publish_version
 from blockwatch.sources.tables import SCHEMAS
 
 
@@ -35,23 +34,6 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _new_version(base: str) -> str:
-    return f"{base}/v-{uuid.uuid4().hex}"
-
-
-def _latest_version(spark: SparkSession, base: str) -> str | None:
-    """The newest committed version folder listed in `base/_current` (a one-line text table)."""
-    try:
-        rows = spark.read.text(f"{base}/_current").collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
-
-
-def _commit_version(spark: SparkSession, base: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/_current")
-
-
 # ---------------------------------------------------------------- court results
 
 def court_lookups_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
@@ -87,19 +69,17 @@ def victims_stream_daily_counts(spark: SparkSession, source: str, out: str, chec
     days = R.daily_counts(V.cleaned(landed(spark, "shooting_victims", source)))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        current = _latest_version(spark, out)
+        current = current_version(spark, out)
         changed = changed.select("day", "victims")
         if current:
             old = spark.read.parquet(current).select("day", "victims")
             merged = old.join(changed, "day", "left_anti").unionByName(changed)
         else:
             merged = changed
-        version = _new_version(out)
-        R.cumulative(merged).write.parquet(version)
-        _commit_version(spark, out, version)
+        publish_version(R.cumulative(merged), out)
 
     run_until_caught_up(days.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    current = _latest_version(spark, out)
+    current = current_version(spark, out)
     return spark.read.parquet(current)
 
 
@@ -115,18 +95,16 @@ def incidents_stream_first_point(spark: SparkSession, source: str, out: str, che
         .select("dc_key", "m.cartodb_id", "m.geometry")
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        current = _latest_version(spark, out)
+        current = current_version(spark, out)
         if current:
             old = spark.read.parquet(current)
             merged = old.join(changed, "dc_key", "left_anti").unionByName(changed)
         else:
             merged = changed
-        version = _new_version(out)
-        merged.write.parquet(version)
-        _commit_version(spark, out, version)
+        publish_version(merged, out)
 
     run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return spark.read.parquet(_latest_version(spark, out))
+    return spark.read.parquet(current_version(spark, out))
 
 
 # ---------------------------------------------------------------- ledger upserts
@@ -140,23 +118,19 @@ def ledger_stream_upsert(spark: SparkSession, source: str, stored_ledger: DataFr
     stored = L.parse_ledger(stored_ledger)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        rolled = L.year_rollover(batch).select("page_id", F.col("passed").alias("rollover_ok"))
-        lengths = P.aligned_lengths(batch).select("page_id", F.col("passed").alias("lengths_ok"))
-        rows = L.page_rows(batch)
+        rows = L.judged_pages(batch)
         mono = L.monotonic_gate(stored, rows).select("page_id", F.col("passed").alias("monotonic_ok"))
-        judged = rows.join(rolled, "page_id").join(lengths, "page_id").join(mono, "page_id") \
+        judged = rows.join(mono, "page_id") \
             .withColumn("accepted", F.col("rollover_ok") & F.col("lengths_ok") & F.col("monotonic_ok")
                         & F.col("as_of").isNotNull()) \
             .withColumn("batch", F.lit(batch_id))
         judged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
             .parquet(f"{out}/judged")
         accepted = spark.read.parquet(f"{out}/judged").where("accepted")
-        version = _new_version(f"{out}/ledger")
-        L.ledger_upsert(stored, accepted).write.parquet(version)
-        _commit_version(spark, f"{out}/ledger", version)
+        publish_version(L.ledger_upsert(stored, accepted), f"{out}/ledger")
 
     run_until_caught_up(landed(spark, "stat_pages", source).writeStream.foreachBatch(judge), checkpoint)
-    current = _latest_version(spark, f"{out}/ledger")
+    current = current_version(spark, f"{out}/ledger")
     if current is None:
         return L.ledger_upsert(stored, spark.createDataFrame(
             [], "page_id bigint, series string, fetched_at timestamp_ntz, as_of timestamp_ntz, total bigint"))
