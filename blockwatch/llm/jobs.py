@@ -20,12 +20,11 @@ from blockwatch.llm.merkle_manifest import merkle_manifest
 from blockwatch.llm.mix_sources import mix_sources
 from blockwatch.llm.near_vectors import near_vectors
 from blockwatch.llm.pack_sequences import pack_sequences
-from blockwatch.llm.scratch import written
 from blockwatch.llm.similar_documents import similar_documents
 from blockwatch.llm.token_files import read_token_files, write_token_files
 from blockwatch.llm.token_rollup import commit_batch, token_changes, token_totals
 from blockwatch.llm.url_rules import judge_urls, rule_table
-from blockwatch.session import fresh_path
+from blockwatch.session import fresh_path, written
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
