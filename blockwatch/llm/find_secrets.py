@@ -18,9 +18,11 @@ WINDOW = 20
 # The entropy in bits per character at which a window counts as random, if it holds hexadecimal
 # digits only, letters and digits only, or others too. Random windows average about 3.4, 4.0 and 4.1.
 HEX_BITS, ALNUM_BITS, OTHER_BITS = 3.0, 3.7, 3.8
-# Parts of strings that are never secrets: ids in the form of a UUID, and documentation samples.
-HARMLESS = (r"(?i)(?<![0-9a-z+])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z+])"
-            r"|[0-9a-z+]*(?:example|sample|placeholder|x{6})[0-9a-z+]*)")
+# Parts of strings that are never secrets: ids in the form of a UUID, documentation samples, and, between
+# separators, words with up to four digits at a time, joined or not, and anything of up to six characters.
+HARMLESS = (r"(?<![0-9A-Za-z+])(?:(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+            r"|(?i:[0-9a-z+]*(?:example|sample|placeholder|x{6})[0-9a-z+]*)"
+            r"|[0-9A-Za-z]{1,6}|(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|V?[0-9]{1,4}+(?![0-9]))++)(?![0-9A-Za-z+])")
 # What is left is no secret either without a digit or without a letter, or as a path or hyphenated words.
 ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^[/_=-]*([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*$")
 
@@ -46,35 +48,43 @@ def has_random_window(value: Column, window: int = WINDOW) -> Column:
     """Whether the Shannon entropy of any `window` characters in a row reaches the limit of the
     characters in that window. Windows of decimal digits only do not count.
 
-    With counts c, entropy is log2(window) - sum(c log2 c) / window. The sum is carried from one
-    window to the next: only the counts of the entering and the leaving character change.
+    With counts c, entropy is log2(window) - sum(c log2 c) / window. Counts and sum are carried from
+    one window to the next: only those of the entering and the leaving character change. The counts
+    are five bits each, twelve to a number, in order of the characters' codes from `+` to `z`.
     """
-    chars = F.split(value, "")
-    weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-    def slide(state: Column, entering: Column) -> Column:
-        full = F.size(state["held"]) == window
-        leaving = F.element_at(state["held"], 1)
-        rest = F.when(full, F.slice(state["held"], 2, window)).otherwise(state["held"])
-        count = lambda c: F.size(rest) - F.size(F.array_remove(rest, c))
-        out, into = count(leaving), count(entering)
-        total = (state["total"] - F.when(full, weight(out + 1) - weight(out)).otherwise(0.0)
-                 + weight(into + 1) - weight(into))
-        held = F.concat(rest, F.array(entering))
-        digit = entering.between("0", "9")
+    weights = F.lit([n * log2(n) if n else 0.0 for n in range(window + 2)])
+    units = F.lit([1 << 5 * k for k in range(12)])
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - ord("+"))
+    placed = F.transform(codes, lambda c: F.struct(F.floor(c / 12).cast("int").alias("at"), F.get(units, c % 12).alias("unit"), c.alias("code")))
+    waiting = F.transform(F.sequence(F.lit(1), F.lit(window)), lambda _: F.lit(None).cast("struct<at:int,unit:bigint,code:int>"))
+    moves = F.zip_with(placed, F.slice(F.concat(waiting, placed), F.lit(1), F.size(placed)), lambda i, o: F.struct(i.alias("enters"), o.alias("leaves")))
+
+    def slide(state: Column, move: Column) -> Column:
+        enters, leaves = move["enters"], move["leaves"]
+        count = lambda c: F.call_function("div", F.get(state["counts"], c["at"]), c["unit"]).bitwiseAND(31).cast("int")
+        same = F.coalesce(enters["code"] == leaves["code"], F.lit(False))
+        full, out = leaves["code"].isNotNull(), count(leaves)
+        into = count(enters) - F.when(same, 1).otherwise(0)
+        weight = lambda n: F.get(weights, n)
+        total = (state["total"] - F.when(full, weight(out) - weight(out - 1)).otherwise(0.0) + weight(into + 1) - weight(into))
+        counts = F.transform(state["counts"], lambda n, k: n + F.when(k == enters["at"], enters["unit"]).otherwise(0)
+                             - F.when(full & (k == leaves["at"]), leaves["unit"]).otherwise(0))
+        code = lambda low, high: enters["code"].between(ord(low) - ord("+"), ord(high) - ord("+"))
         # How many characters up to this one are of each class without a break.
-        run = lambda name, same: F.when(same, state[name] + 1).otherwise(0)
-        digits = run("digits", digit)
-        hexes = run("hexes", digit | entering.between("a", "f") | entering.between("A", "F"))
-        alnums = run("alnums", digit | entering.between("a", "z") | entering.between("A", "Z"))
+        run = lambda name, fits: F.when(fits, state[name] + 1).otherwise(0)
+        digits = run("digits", code("0", "9"))
+        hexes = run("hexes", code("0", "9") | code("a", "f") | code("A", "F"))
+        alnums = run("alnums", code("0", "9") | code("a", "z") | code("A", "Z"))
         limit = F.when(hexes >= window, HEX_BITS).when(alnums >= window, ALNUM_BITS).otherwise(OTHER_BITS)
-        random = (F.size(held) == window) & (digits < window) & (F.lit(log2(window)) - total / window >= limit)
-        return F.struct(held.alias("held"), total.alias("total"), digits.alias("digits"), hexes.alias("hexes"),
-                        alnums.alias("alnums"), (state["random"] | random).alias("random"))
-
-    start = F.struct(F.array().cast("array<string>").alias("held"), F.lit(0.0).alias("total"), F.lit(0).alias("digits"),
-                     F.lit(0).alias("hexes"), F.lit(0).alias("alnums"), F.lit(False).alias("random"))
-    return F.aggregate(chars, start, slide, lambda s: s["random"])
+        seen = state["seen"] + 1
+        random = (seen >= window) & (digits < window) & (F.lit(log2(window)) - total / window >= limit)
+        return F.struct(counts.alias("counts"), total.alias("total"), seen.alias("seen"), digits.alias("digits"),
+                        hexes.alias("hexes"), alnums.alias("alnums"), (state["random"] | random).alias("random"))
+
+    zero = lambda name: F.lit(0).alias(name)
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), 7).alias("counts"), F.lit(0.0).alias("total"), zero("seen"), zero("digits"),
+                     zero("hexes"), zero("alnums"), F.lit(False).alias("random"))
+    return F.aggregate(moves, start, slide, lambda s: s["random"])
 
 
 def _random(value: Column) -> Column:
