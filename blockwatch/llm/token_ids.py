@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -31,8 +32,8 @@ class TokenEncoder:
     Texts are cut into pieces, each a run of white space and the word after it. The tokenizers meant
     here, byte-level BPE and word BPE that drops white space, never form a token across such a cut,
     so a text's ids are those of its pieces. Each distinct piece is encoded once and remembered.
-    A text with other white space than ASCII is a single piece. The names of special tokens in a
-    text are ordinary text.
+    A text with other white space than ASCII is a single piece, and so is one that names a special
+    token: the library reads such a name as that token.
     """
 
     def __init__(self, spec: str):
@@ -42,10 +43,7 @@ class TokenEncoder:
         self.known: dict[str, bytes] = {}
 
     def _each(self, pieces: list[str]) -> list[bytes]:
-        self.tokenizer.encode_special_tokens = True
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.tokenizer.encode_special_tokens = False
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece. Plain pieces are joined by a special token, which costs far less than
@@ -72,7 +70,9 @@ class TokenEncoder:
         raw, at = text_bytes(column)
         _, ends, first = word_bounds(raw, at)
         flagged = np.searchsorted(at, np.flatnonzero(_SUSPICIOUS[raw]), side="right") - 1
-        whole = [k for k in np.unique(flagged).tolist() if _OTHER_SPACE.search(column[k].as_py())]
+        whole = {k for k in np.unique(flagged).tolist() if _OTHER_SPACE.search(column[k].as_py())}
+        for name in self.special:
+            whole.update(np.flatnonzero(pc.match_substring(column, name).fill_null(False)).tolist())
         # A piece ends where its word does; the last piece of a text takes what follows it.
         inner = np.ones(len(ends), dtype=bool)
         inner[first[1:][np.diff(first) > 0] - 1] = False
