@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockwatch.llm.scratch import written
+from blockwatch.llm.row_keys import keyed_rows
+from blockwatch.session import written
 
 CELL_ROWS = 20_000
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -58,7 +59,7 @@ def source_targets(totals: DataFrame, budget_share: float = 1.5, max_repeats: in
 @dataclass(frozen=True)
 class Mixture:
     """`documents`: one row per input document with doc_id, source, size, source_size, target,
-    `finishes` (the virtual finish time of each copy) and `taken` (the words the mix takes).
+    `finishes` (the virtual finish time of each copy), `taken` (the words the mix takes) and the kept columns.
     `end`: the finish time at which the budget is spent."""
 
     documents: DataFrame
@@ -70,20 +71,20 @@ def word_count(text: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, budget_share: float = 1.5, max_repeats: int = 2, weights: tuple[float, ...] = (5, 2, 1),
-                seed: int = 17, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> Mixture:
+                seed: int = 17, doc_id: str = "doc_id", source: str = "source", text: str = "text", keep: tuple[str, ...] = ()) -> Mixture:
     """Schedule documents so that every prefix of the mix holds sources near their target shares.
 
-    Documents are shuffled by a hash of their id. A document's virtual finish time is the words of
+    Documents are shuffled by a hash of their id and text. A document's virtual finish time is the words of
     its source up to and including it, divided by the source's target; each source may be gone
     through `max_repeats` times. In global order of finish time, copies are taken until the budget,
     `budget_share` of all words, is spent. Whole documents are taken, so a source misses its target
     by about one document at most.
 
     A null text has 0 words and is never taken; a null source is a source of its own. Equal rows are
-    scheduled one after the other. Only ids, sources and sizes are shuffled.
+    scheduled one after the other. Only ids, sources, sizes and the columns named by `keep` are shuffled.
     """
-    sizes = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    sizes = written(sizes.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "size")), "sizes")
+    sizes = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                                F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).alias("turn"), *keep), "sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), budget_share, max_repeats, weights)
     targets = written(targets, "targets")
     rows, budget = sizes.count(), targets.agg(F.sum("target")).first()[0] or 0.0
@@ -99,21 +100,17 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.5, max_repeats: int = 2
     mixed = _running(copies, "size", [], F.floor(F.col("finish") * cells), ["finish", "turn"])
     end = mixed.filter(F.col("total") <= budget).agg(F.max("finish")).first()[0] or 0.0
     taken = F.col("size") * F.size(F.filter("finishes", lambda f: f <= end))
-    return Mixture(queued.select("doc_id", "source", "size", "source_size", "target", "finishes", taken.alias("taken")), end)
+    return Mixture(queued.select("doc_id", "source", "size", "source_size", "target", "finishes", taken.alias("taken"), *keep), end)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the input rows, each as often as it is taken, in global order of finish time.
 
-    Columns are those of the input. Takes the options of `mix_sources`.
+    Columns are those of the input. Takes the options of `mix_sources`. Each row is scheduled by itself,
+    also where rows repeat an id or everything; a row without words is never taken.
     """
-    mixture = mix_sources(docs, **options)
-    name, text = options.get("doc_id", "doc_id"), options.get("text", "text")
-    source = options.get("source", "source")
-    taken = (mixture.documents.withColumn("finish", F.explode("finishes")).filter(F.col("finish") <= mixture.end)
-             .groupBy("doc_id", "source", "size").agg(F.array_sort(F.collect_set("finish")).alias("finishes")))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    rows = rows.withColumn("words", word_count(F.col("document").getField(text)))
-    joined = rows.join(taken, F.col("document").getField(name).eqNullSafe(F.col("doc_id"))
-                       & F.col("document").getField(source).eqNullSafe(F.col("source")) & (F.col("words") == F.col("size")))
-    return joined.select("document", F.explode("finishes").alias("finish")).orderBy("finish").select("document.*")
+    rows = keyed_rows(docs)
+    columns = {name: f"document.{options.pop(name, name)}" for name in ("doc_id", "source", "text")}
+    mixture = mix_sources(rows.select("row", *[F.col(c).alias(name) for name, c in columns.items()]), keep=("row",), **options)
+    taken = mixture.documents.select("row", F.explode("finishes").alias("finish")).filter(F.col("finish") <= mixture.end)
+    return rows.join(taken, "row").orderBy("finish", "row").select("document.*")
