@@ -8,6 +8,7 @@ reaches the threshold falls below a tolerance. The rest are verified on their fu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from math import comb
 
@@ -15,12 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwatch.llm.components import connected_components
-from blockwatch.llm.scratch import written
+from blockwatch.operators.components import connected_components
+from blockwatch.session import written
 from blockwatch.llm.text_arrays import mixed, shingle_hashes, slices
+from blockwatch.llm.token_ids import encoder
 
 BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
@@ -66,6 +68,7 @@ def surviving(left: np.ndarray, right: np.ndarray, threshold: float, tolerance:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder.cache_clear()  # a process that counted tokens before needs its words no longer
     for batch in slices(batches, "text", 1 << 20):
         shingles, begin, words, first = shingle_hashes(batch["text"])
         full = np.flatnonzero(np.diff(begin))
@@ -209,26 +212,31 @@ def _cells(rows: DataFrame, group: str) -> DataFrame:
                     *[c for c in rows.columns if c not in (group, "members", "bytes")]))
 
 
-def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
-                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents linked by a Jaccard similarity of at least `threshold` on five-word shingles.
+def _worded() -> Column:
+    return F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
 
-    Returns one row (doc_id, class_id, links) per input row. Documents connected by links, over any
-    number of steps, share a class, named by its smallest doc_id. `links` counts the documents
-    directly linked to this one by a verified pair or by having the same words, all of them.
 
-    Texts with the same words in the same order are joined once, through one representative. In
-    each MinHash bucket every text is then paired with the bucket's first, for a few buckets of each
-    text. That connects most groups of near copies in linear time. Every bucket whose texts still lie
-    in different classes is then compared in full, in cells of bounded size that return only the links
-    needed to connect them. Linked texts share a class, so last the texts of each class are compared
-    with each other, in cells again, which return the number of links of each text and no pairs. At a
-    similarity of exactly 0.8 a pair misses all bands with probability 1.5e-5, above it with less.
+@dataclass(frozen=True)
+class _Grouping:
+    """Tables behind the classes: `docs` (doc_id, text) and their `sketches`; `copies`, the node of each
+    distinct text; `signatures`, the nodes' sizes and signatures; `compared`, the nodes' signatures and
+    texts; and `classes`, the component of each node that has a link."""
 
-    Null and empty texts have no shingles: such a row is its own class without links. A text of one
-    to four words is a single shingle. Rows that repeat a doc_id count as versions of one document.
-    A row with a null doc_id joins the class of its copies, if any, and is otherwise left unlabelled.
-    """
+    docs: DataFrame
+    sketches: DataFrame
+    copies: DataFrame
+    signatures: DataFrame
+    compared: DataFrame
+    classes: DataFrame
+
+    def labelled(self, results: DataFrame, *more: str) -> DataFrame:
+        """One row per document from `results` (copy, class_id, more columns of type long)."""
+        rows = self.sketches.select("doc_id", "copy").join(results, "copy").select("doc_id", "class_id", *more)
+        bare = self.docs.filter(~_worded()).select("doc_id", F.col("doc_id").alias("class_id"), *[F.lit(0).cast("long").alias(c) for c in more])
+        return rows.union(bare)
+
+
+def _group(docs: DataFrame, threshold: float, tolerance: float, doc_id: str, text: str) -> _Grouping:
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = written(docs.mapInArrow(_sketch, "doc_id long, size long, copy binary, signature binary"), "sketches")
     copies = written(sketches.groupBy("copy").agg(F.min("doc_id").alias("node"), F.count("copy").alias("copies")), "copies")
@@ -240,8 +248,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("node").alias("members"), F.sum("size").alias("bytes"))
     heads = written(heads.filter("members > 1"), "heads")
     members = written(buckets.join(heads, "bucket"), "members")
-    worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    texts = docs.filter(worded).join(first.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = docs.filter(_worded()).join(first.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     def verified(pairs: DataFrame) -> DataFrame:
         near = written(pairs, "candidates")
@@ -267,15 +274,45 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
         links = written(links.union(added).distinct(), "similar")
         classes = written(connected_components(links), "components")
 
+    return _Grouping(docs, sketches, copies, first, compared, classes)
+
+
+def document_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The classes of `similar_documents` alone, (doc_id, class_id), without comparing all texts of a class."""
+    found = _group(docs, threshold, tolerance, doc_id, text)
+    classes = found.copies.join(found.classes, "node", "left").select("copy", F.coalesce("component", "node").alias("class_id"))
+    return found.labelled(classes)
+
+
+def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
+                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents linked by a Jaccard similarity of at least `threshold` on five-word shingles.
+
+    Returns one row (doc_id, class_id, links) per input row. Documents connected by links, over any
+    number of steps, share a class, named by its smallest doc_id. `links` counts the documents
+    directly linked to this one by a verified pair or by having the same words, all of them.
+
+    Texts with the same words in the same order are joined once, through one representative. In
+    each MinHash bucket every text is then paired with the bucket's first, for a few buckets of each
+    text. That connects most groups of near copies in linear time. Every bucket whose texts still lie
+    in different classes is then compared in full, in cells of bounded size that return only the links
+    needed to connect them. Linked texts share a class, so last the texts of each class are compared
+    with each other, in cells again, which return the number of links of each text and no pairs. At a
+    similarity of exactly 0.8 a pair misses all bands with probability 1.5e-5, above it with less.
+
+    Null and empty texts have no shingles: such a row is its own class without links. A text of one
+    to four words is a single shingle. Rows that repeat a doc_id count as versions of one document.
+    A row with a null doc_id joins the class of its copies, if any, and is otherwise left unlabelled.
+    """
+    found = _group(docs, threshold, tolerance, doc_id, text)
+    copies, classes = found.copies, found.classes
     sizes = copies.groupBy("node").agg(F.sum("copies").alias("copies"))
-    grouped = classes.join(first.groupBy("node").agg(F.sum("size").alias("size")), "node").join(sizes, "node")
+    grouped = classes.join(found.signatures.groupBy("node").agg(F.sum("size").alias("size")), "node").join(sizes, "node")
     extent = grouped.groupBy("component").agg(F.count("node").alias("members"), F.sum("size").alias("bytes"))
     cells = _cells(grouped.drop("size").join(extent, "component"), "component")
-    linked = written(cells.join(compared, "node").groupBy("component", "i", "j")
+    linked = written(cells.join(found.compared, "node").groupBy("component", "i", "j")
                      .applyInPandas(_linked(threshold, tolerance), "node long, linked long"), "linked").groupBy("node").agg(F.sum("linked").alias("linked"))
     result = written(copies.join(classes, "node", "left").join(linked, "node", "left").select(
         "copy", F.coalesce("component", "node").alias("class_id"),
         (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links")), "classes")
-    rows = sketches.select("doc_id", "copy").join(result, "copy").select("doc_id", "class_id", "links")
-    bare = docs.filter(~worded)
-    return rows.union(bare.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long")))
+    return found.labelled(result, "links")

@@ -77,7 +77,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial in its bytes, read off one running sum."""
-    up, down = _powers(1 << max(22, int(len(raw)).bit_length()))
+    up, down = _powers(1 << max(16, len(raw).bit_length()))
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE[raw] * up[:len(raw)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts])
