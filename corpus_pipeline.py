@@ -15,8 +15,9 @@ from blockwatch.llm.clean_lines import clean_lines
 from blockwatch.llm.find_secrets import find_secrets, masked
 from blockwatch.llm.mix_sources import mixed_documents
 from blockwatch.llm.pack_sequences import pack_sequences
-from blockwatch.llm.scratch import written
-from blockwatch.llm.similar_documents import similar_documents
+from blockwatch.llm.row_keys import keyed_rows
+from blockwatch.llm.similar_documents import document_classes
+from blockwatch.session import written
 
 
 def _with_text(judged: DataFrame, text: Column) -> DataFrame:
@@ -33,14 +34,14 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Documents without an id get one from their text for this, above all real ones.
+    Every row is compared by itself, also where rows share an id or have none. Among rows with the same
+    id the first in the table stays. Documents without words have no copies, and all stay.
     """
-    drawn = F.shiftrightunsigned(F.xxhash64("document.text"), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    keyed = keyed.withColumn("key", F.coalesce("document.doc_id", drawn))
-    classes = similar_documents(keyed.select("key", "document.text"), doc_id="key")
-    first = classes.filter("doc_id = class_id").select(F.col("doc_id").alias("key"))
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    rows = keyed_rows(docs)
+    classes = document_classes(rows.select("row", "document.text"), doc_id="row").withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = classes.join(rows.select("row", "document.doc_id"), "row").groupBy("class_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
