@@ -37,8 +37,15 @@ def _feature(record: Column) -> Column:
     before = F.when(start.rlike(r'"type"\s*:\s*$'), _members(F.concat(start, F.lit(f"{SEPARATOR}}}"))))
     found = F.when(first, after).otherwise(before)
     held = sum((F.coalesce(F.map_contains_key(found, F.lit(m)), F.lit(False)).cast("int") for m in MEMBERS), F.lit(0))
-    broken = F.raise_error(F.concat(F.lit("a feature can't be told apart; read these files with split=False: "), F.substring(record, 1, 200)))
-    return F.when(held == len(MEMBERS), found).when(first | (held > 0), broken.cast("map<string,string>"))
+    # A record without a feature is the start or end of its collection. All but the last end before a type.
+    wrapper = record.rlike(r'^\s*(\}|$)|"features"\s*:\s*\[') & record.rlike(r'("type"\s*:|\}|^)\s*$')
+
+    def stop(reason: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{reason}: "), F.substring(record, 1, 200))).cast("map<string,string>")
+
+    return (F.when(held == len(MEMBERS), found)
+            .when(first | (held > 0), stop("a feature is cut off or can't be told apart; whole files can be read with split=False"))
+            .when(~wrapper, stop("neither a feature nor a collection")))
 
 
 def read_features(spark: SparkSession, path: str, properties: T.StructType, split: bool = True) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rows and tables that must not get lost in silence. All inputs are made up for these tests."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,16 +57,16 @@ def test_ledger_keeps_rows_without_a_date(spark):
 
 
 def test_interrupted_table_is_built_again_and_versions_are_apart(spark):
-    source = spark.range(3)
+    name, source = f"trial-{uuid.uuid4().hex}", spark.range(3)
     build = lambda n: lambda: source.withColumn("n", F.lit(n))
-    first = stored_table("trial", [source], build(1), version=901)
+    first = stored_table(name, [source], build(1), version=901)
     # An interrupted write leaves a folder without Spark's mark of success.
     folder = first.inputFiles()[0].rsplit("/", 2)[0].replace("file://", "").replace("v901", "v902")
     import os
     os.makedirs(f"{folder}/cut-short/_temporary")
     assert shared_dir(spark).replace("file:", "").strip("/") in folder
-    assert {r.n for r in stored_table("trial", [source], build(2), version=902).collect()} == {2}
-    assert {r.n for r in stored_table("trial", [source], build(3), version=901).collect()} == {1}
+    assert {r.n for r in stored_table(name, [source], build(2), version=902).collect()} == {2}
+    assert {r.n for r in stored_table(name, [source], build(3), version=901).collect()} == {1}
 
 
 def test_archive_changes_and_area_rates(spark):
