@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwatch.llm.scratch import written
+from blockwatch.session import written
+from blockwatch.operators.sizing import broadcast_if_small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # What stands between words: all ASCII characters but letters and digits.
@@ -99,6 +100,10 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slack: in
     met = met.join(windows, ["item_id", "version"]).filter(F.exists("anchors", lambda pair: F.size(F.array_except(pair, F.col("met"))) == 0))
     met = written(met.select(*DOC, "item_id", "version", "start", "n"), "alignments")
 
+    # Few documents repeat anything, so the other words' lists are first cut down to those that do.
+    aligned = broadcast_if_small(met.select(*DOC).distinct()).alias("m")
+    index = index.alias("w").join(aligned, F.col("w.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("w.copy") == F.col("m.copy")), "left_semi")
+
     moved = F.explode(F.sequence(F.lit(-slack), F.lit(slack))) if slack else F.lit(0)
     wanted = met.join(placed, ["item_id", "version"]).withColumn("moved", moved).withColumn("position", F.col("start") + F.col("place") + F.col("moved"))
     same = (F.col("w.doc_id").eqNullSafe(F.col("i.doc_id")) & (F.col("w.copy") == F.col("i.copy"))
