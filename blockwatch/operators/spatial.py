@@ -10,29 +10,32 @@ afterwards:
   is needed when the (fixed-size) index is broadcast.
 * nearest line: line edges are filed under every cell touched by their bounding box grown by a
   radius r. A point joins its own cell, and any edge under r away is guaranteed to be there.
-  Points with nothing under r are retried with a larger radius, so the result is the exact
-  nearest line at any distance. Wide retries file square tiles of edges (bounding box plus one
-  vertex) instead of edges: a vertex gives each point an upper bound on its nearest distance,
-  and only tiles whose box lies within that bound are opened, so a point far from the lines
-  meets the few tiles on its side instead of every edge.
+  Points with nothing under r search a pyramid of tiles from coarse to fine. Each tile has the box
+  of its edges and their outermost vertices: the nearest vertex bounds a point's distance, and
+  only tiles whose box lies within that bound are opened at the next level. A point far from all
+  lines so opens a few tiles a level, however many there are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blockwatch.functions import geometry as G
-from blockwatch.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_light, broadcast_if_small
+from blockwatch.operators.sizing import broadcast_if_light, broadcast_if_small
 from blockwatch.session import reuse
 
 # Grid cell size for the polygon index, in projected units (feet).
 POLYGON_CELL = 2000.0
 # Distances closer than this count as ties, broken by the lower line id.
 TIE_TOLERANCE = 1e-6
-# Side of the square tiles that summarise line edges for wide searches, in projected units.
+# Side of the finest tiles of the edge pyramid, in projected units, and how many of them, each way,
+# make a tile of the next level.
 EDGE_TILE = 2000.0
+TILE_FANOUT = 4
 
 
 def polygon_edges(polygons: DataFrame, keys: list[str], geometry: str = "geometry") -> DataFrame:
@@ -125,90 +128,78 @@ def pairs_within(locations: DataFrame, edges: DataFrame, radius: float) -> DataF
 
     `locations` holds distinct (x, y). Each line keeps its closest edge.
     """
-    return _pairs_by_level(locations.withColumn("level", F.lit(0)), edges, radius, 1.0, [0])
-
+    cell = 2.0 * radius
+    filed = broadcast_if_small(_edges_by_cell(edges, radius, cell))
+    points = locations.withColumn("cx", F.floor(F.col("x") / cell)).withColumn("cy", F.floor(F.col("y") / cell))
+    return _line_distances(points.join(filed, ["cx", "cy"]), radius)
 
-def _pairs_by_level(points: DataFrame, edges: DataFrame, radius: float, growth: float,
-                    levels: list[int], edge_count: int | None = None) -> DataFrame:
-    """Pairs under each point's own radius, radius * growth**level, on a grid sized to it.
 
-    Edges are filed once per level in use (a handful); a point joins only its own level's cell.
-    """
-    filed = None
-    for level in levels:
-        r = radius * growth**level
-        part = _edges_by_cell(edges, r, 2.0 * r).withColumn("level", F.lit(level)).withColumn("r", F.lit(r))
-        filed = part if filed is None else filed.unionByName(part)
-    cell = F.lit(2.0 * radius) * F.pow(F.lit(growth), F.col("level"))
-    pts = points.withColumn("cx", F.floor(F.col("x") / cell)).withColumn("cy", F.floor(F.col("y") / cell))
-    e = F.struct("ax", "ay", "bx", "by")
-    # A short edge lands in at most 3 x 3 cells of a level's grid (cells are twice the radius).
-    if edge_count is not None and edge_count * 9 * len(levels) <= BROADCAST_ROW_LIMIT:
-        filed = F.broadcast(filed)
-    elif edge_count is None:
-        filed = broadcast_if_small(filed)
-    d = pts.join(filed, ["level", "cx", "cy"]).select(
-        "x", "y", "line_id", "r", G.segment_distance(F.col("x"), F.col("y"), e).alias("distance"))
-    return d.where(F.col("distance") < F.col("r")).groupBy("x", "y", "line_id") \
-        .agg(F.min("distance").alias("distance"))
+def _line_distances(met: DataFrame, under: float = math.inf) -> DataFrame:
+    """(x, y, line_id, distance) from rows of a location and an edge: each line's closest edge."""
+    edge = F.struct("ax", "ay", "bx", "by")
+    return met.select("x", "y", "line_id", G.segment_distance(F.col("x"), F.col("y"), edge).alias("distance")) \
+        .where(F.col("distance") < under).groupBy("x", "y", "line_id").agg(F.min("distance").alias("distance"))
 
 
 def tile_edges(edges: DataFrame, tile: float = EDGE_TILE) -> DataFrame:
     """Edges keyed by the tile (tx, ty) that holds their midpoint."""
-    g = F.lit(tile)
-    return edges.withColumn("tx", F.floor((F.col("ax") + F.col("bx")) / 2 / g)) \
-        .withColumn("ty", F.floor((F.col("ay") + F.col("by")) / 2 / g))
-
-
-def edge_tiles(keyed_edges: DataFrame) -> DataFrame:
-    """Per tile: the box (x0, x1, y0, y1) covering all its edges whole, and one edge vertex
-    (wx, wy). One row per occupied tile, so its size follows the lines' extent, not the data."""
-    return keyed_edges.groupBy("tx", "ty").agg(
-        F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
-        F.min(F.least("ay", "by")).alias("y0"), F.max(F.greatest("ay", "by")).alias("y1"),
-        F.min(F.struct("ax", "ay")).alias("w"),
-    ).select("tx", "ty", "x0", "x1", "y0", "y1", F.col("w.ax").alias("wx"), F.col("w.ay").alias("wy"))
-
-
-def _pairs_by_tiles(points: DataFrame, keyed_edges: DataFrame, tiles: DataFrame, radius: float,
-                    growth: float, levels: list[int], edge_count: int, tile_count: int) -> DataFrame:
-    """Same result as `_pairs_by_level`, opening only the tiles that can hold the nearest line.
-
-    Tiles are filed on each level's grid by their box grown by the level radius, so every edge
-    under the radius belongs to a tile met in the point's cell. The nearest vertex among those
-    tiles bounds the nearest distance from above (ub); a tile whose box is farther than ub holds
-    nothing closer, so only tiles with box distance <= ub are joined to their edges. A point
-    meets at most the tiles near it (a bounded, small set per point), never the edge table.
+    return edges.withColumn("tx", F.floor((F.col("ax") + F.col("bx")) / 2 / tile)) \
+        .withColumn("ty", F.floor((F.col("ay") + F.col("by")) / 2 / tile))
+
+
+def _merge_tiles(tiles: DataFrame) -> DataFrame:
+    """One row per (tx, ty): the box (x0, x1, y0, y1) around all its rows, and for each side of the
+    box where a vertex touches it (at_x0 is the y of a vertex on x0, at_y0 the x of one on y0)."""
+    return tiles.groupBy("tx", "ty").agg(
+        *[pick(side).alias(side) for side, pick in (("x0", F.min), ("x1", F.max), ("y0", F.min), ("y1", F.max))],
+        *[pick(f"at_{side}", side).alias(f"at_{side}")
+          for side, pick in (("x0", F.min_by), ("x1", F.max_by), ("y0", F.min_by), ("y1", F.max_by))])
+
+
+def tile_pyramid(keyed_edges: DataFrame, height: int) -> list[DataFrame]:
+    """Tiles of `height` levels, the finest first; a tile covers TILE_FANOUT x TILE_FANOUT of the level below."""
+    first_x, first_y = F.col("ax") <= F.col("bx"), F.col("ay") <= F.col("by")
+    level = keyed_edges.select(
+        "tx", "ty", F.least("ax", "bx").alias("x0"), F.greatest("ax", "bx").alias("x1"),
+        F.least("ay", "by").alias("y0"), F.greatest("ay", "by").alias("y1"),
+        F.when(first_x, F.col("ay")).otherwise(F.col("by")).alias("at_x0"),
+        F.when(first_x, F.col("by")).otherwise(F.col("ay")).alias("at_x1"),
+        F.when(first_y, F.col("ax")).otherwise(F.col("bx")).alias("at_y0"),
+        F.when(first_y, F.col("bx")).otherwise(F.col("ax")).alias("at_y1"))
+    levels = []
+    for _ in range(height):
+        levels.append(_merge_tiles(level))
+        level = levels[-1].withColumn("tx", F.floor(F.col("tx") / TILE_FANOUT)).withColumn("ty", F.floor(F.col("ty") / TILE_FANOUT))
+    return levels
+
+
+def _tops(low: float, high: float, height: int) -> range:
+    """Indexes, `height` levels above the finest tiles, that cover low to high on one axis."""
+    size = TILE_FANOUT**height
+    return range(math.floor(low / EDGE_TILE) // size, math.floor(high / EDGE_TILE) // size + 1)
+
+
+def open_tiles(locations: DataFrame, pyramid: list[DataFrame], tops: list[tuple[int, int]]) -> DataFrame:
+    """(x, y, tx, ty): the finest tiles that can hold the line nearest to each location.
+
+    The search starts at the tiles `tops` above the coarsest level. At each level a location meets the
+    tiles inside those it has open, and keeps the ones whose box is no farther than the nearest vertex.
     """
-    filed = None
-    for level in levels:
-        r = radius * growth**level
-        part = _file_by_cell(tiles, F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), r, 2.0 * r) \
-            .withColumn("level", F.lit(level)).withColumn("r", F.lit(r))
-        filed = part if filed is None else filed.unionByName(part)
-    if tile_count * 9 * len(levels) <= BROADCAST_ROW_LIMIT:
-        filed = F.broadcast(filed)
-    cell = F.lit(2.0 * radius) * F.pow(F.lit(growth), F.col("level"))
-    pts = points.withColumn("cx", F.floor(F.col("x") / cell)).withColumn("cy", F.floor(F.col("y") / cell))
-    box_distance = F.hypot(
-        F.greatest(F.col("x0") - F.col("x"), F.col("x") - F.col("x1"), F.lit(0.0)),
-        F.greatest(F.col("y0") - F.col("y"), F.col("y") - F.col("y1"), F.lit(0.0)),
-    )
-    met = pts.join(filed, ["level", "cx", "cy"]).select(
-        "x", "y", "r", "tx", "ty", box_distance.alias("lb"),
-        F.hypot(F.col("wx") - F.col("x"), F.col("wy") - F.col("y")).alias("ub"))
-    bounded = met.groupBy("x", "y", "r").agg(
-        F.min("ub").alias("ub"), F.collect_list(F.struct("tx", "ty", "lb")).alias("__t"))
-    opened = bounded.select(
-        "x", "y", "r",
-        F.explode(F.filter("__t", lambda t: t["lb"] <= F.col("ub") + F.lit(TIE_TOLERANCE))).alias("t"),
-    ).select("x", "y", "r", "t.tx", "t.ty")
-    side = F.broadcast(keyed_edges) if edge_count <= BROADCAST_ROW_LIMIT else keyed_edges
-    e = F.struct("ax", "ay", "bx", "by")
-    d = opened.join(side, ["tx", "ty"]).select(
-        "x", "y", "line_id", "r", G.segment_distance(F.col("x"), F.col("y"), e).alias("distance"))
-    return d.where(F.col("distance") < F.col("r")).groupBy("x", "y", "line_id") \
-        .agg(F.min("distance").alias("distance"))
+    x, y = F.col("x"), F.col("y")
+    opened = locations.select("x", "y", F.explode(F.array(*[
+        F.struct(F.lit(a).cast("long").alias("px"), F.lit(b).cast("long").alias("py")) for a, b in tops])).alias("t")).select("x", "y", "t.*")
+    gap = F.hypot(F.greatest(F.col("x0") - x, x - F.col("x1"), F.lit(0.0)), F.greatest(F.col("y0") - y, y - F.col("y1"), F.lit(0.0)))
+    vertex = F.least(*[F.hypot(F.col(side) - x, F.col(f"at_{side}") - y) for side in ("x0", "x1")],
+                     *[F.hypot(F.col(f"at_{side}") - x, F.col(side) - y) for side in ("y0", "y1")])
+    for level in reversed(pyramid):
+        inside = level.withColumn("px", F.floor(F.col("tx") / TILE_FANOUT)).withColumn("py", F.floor(F.col("ty") / TILE_FANOUT))
+        met = opened.join(broadcast_if_small(inside), ["px", "py"]).select("x", "y", "tx", "ty", gap.alias("gap"), vertex.alias("vertex"))
+        # Far away, rounding moves distances by more than the tolerance.
+        bound = F.col("vertex") * (1 + 1e-12) + TIE_TOLERANCE
+        opened = met.groupBy("x", "y").agg(F.min("vertex").alias("vertex"), F.collect_list(F.struct("tx", "ty", "gap")).alias("tiles")) \
+            .select("x", "y", F.explode(F.filter("tiles", lambda t: t["gap"] <= bound)).alias("t")) \
+            .select("x", "y", F.col("t.tx").alias("px"), F.col("t.ty").alias("py"))
+    return opened.withColumnsRenamed({"px": "tx", "py": "ty"})
 
 
 def closest(pairs: DataFrame) -> DataFrame:
@@ -225,67 +216,32 @@ def closest(pairs: DataFrame) -> DataFrame:
                           "distance")
 
 
-def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0,
-                 growth: float = 4.0, local_rounds: int = 1) -> DataFrame:
+def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0) -> DataFrame:
     """Exact nearest line at any distance for each distinct (x, y): (x, y, line_id, distance).
 
-    Round k searches radius * growth**k around the locations still unmatched; a match under the
-    searched radius is the global nearest, because every closer edge is filed in the location's
-    cell. The starting radius only sets the work per round, never the answer. After
-    `local_rounds`, each remaining location jumps straight to the first level whose radius
-    exceeds 1.5 times its distance to the lines' bounding box, so locations far outside the
-    street grid are settled in one or two rounds instead of one per radius step. These wide
-    rounds search edge tiles, opening only those that can hold the nearest line.
-    Remainders are kept between rounds, so lineage stays a few rounds deep; once the result is
-    stored, the per-round tables are released. With no edges at all, nothing is returned.
+    Locations with a line under `radius` are settled by one grid join; every closer edge is filed in
+    their cell, so the match is the nearest of all. The others search the tile pyramid. The radius only
+    sets how many go which way, never the answer. Locations with a null or non-finite coordinate are
+    left out; with no edges at all, nothing is returned.
     """
-    spark = locations.sparkSession
     box = edges.agg(
         F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
         F.min(F.least("ay", "by")).alias("y0"), F.max(F.greatest("ay", "by")).alias("y1"),
-        F.count(F.lit(1)).alias("n"),
     ).first()
-    if box is None or box["x0"] is None:
-        return spark.createDataFrame([], "x double, y double, line_id bigint, distance double")
-    finite = F.col("x").isNotNull() & F.col("y").isNotNull() & (F.abs("x") < 1e300) & (F.abs("y") < 1e300)
-    remaining = locations.select("x", "y").where(finite).persist()
-    outside = F.hypot(
-        F.greatest(F.lit(box["x0"]) - F.col("x"), F.col("x") - F.lit(box["x1"]), F.lit(0.0)),
-        F.greatest(F.lit(box["y0"]) - F.col("y"), F.col("y") - F.lit(box["y1"]), F.lit(0.0)),
-    )
-    found = []
-    held = [remaining]
-    keyed, tiles, tile_count = None, None, 0
-    level = 0
-    while radius * growth**level < 1e300 and remaining.count() > 0:
-        if level < local_rounds:
-            staged = remaining.withColumn("level", F.lit(level))
-            levels = [level]
-        else:
-            jump = F.ceil(F.log(growth, F.greatest(F.lit(1.0), 1.5 * outside / F.lit(radius))))
-            staged = remaining.withColumn("level", F.greatest(F.lit(level), jump).cast("int")).persist()
-            held.append(staged)
-            levels = sorted(r["level"] for r in staged.select("level").distinct().collect())
-        if level < local_rounds:
-            pairs = _pairs_by_level(staged, edges, radius, growth, levels, box["n"])
-        else:
-            if tiles is None:
-                keyed = tile_edges(edges).persist()
-                tiles = edge_tiles(keyed).persist()
-                tile_count = tiles.count()
-                held.extend([keyed, tiles])
-            pairs = _pairs_by_tiles(staged, keyed, tiles, radius, growth, levels, box["n"], tile_count)
-        best = closest(pairs).persist()
-        held.append(best)
-        found.append(best)
-        remaining = remaining.join(best.select("x", "y"), ["x", "y"], "left_anti").persist()
-        held.append(remaining)
-        level += 1
-    out = found[0] if found else spark.createDataFrame([], "x double, y double, line_id bigint, distance double")
-    for more in found[1:]:
-        out = out.unionByName(more)
-    out = reuse(out)
+    if box["x0"] is None:
+        return locations.sparkSession.createDataFrame([], "x double, y double, line_id bigint, distance double")
+    height = 0
+    while max(len(_tops(box["x0"], box["x1"], height)), len(_tops(box["y0"], box["y1"], height))) > 2:
+        height += 1
+    tops = [(a, b) for a in _tops(box["x0"], box["x1"], height) for b in _tops(box["y0"], box["y1"], height)]
+
+    finite = (F.abs("x") < 1e300) & (F.abs("y") < 1e300)
+    usable = locations.select("x", "y").where(finite)
+    near = closest(pairs_within(usable, edges, radius)).persist()
+    keyed = tile_edges(edges)
+    tiles = open_tiles(usable.join(near, ["x", "y"], "left_anti"), tile_pyramid(keyed, height), tops)
+    far = closest(_line_distances(tiles.join(broadcast_if_small(keyed), ["tx", "ty"])))
+    out = reuse(near.unionByName(far))
     out.count()
-    for df in held:
-        df.unpersist()
+    near.unpersist()
     return out

@@ -151,6 +151,21 @@ def test_wide_search_matches_brute_force(spark):
         assert r.line_id == wid and math.isclose(r.distance, wd, rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_far_points_open_few_tiles(spark):
+    """A slanted made-up street grid of 400 and of 6,400 tiles: the tiles a far point opens don't grow with it."""
+    far = [(-1e6, 3e5), (2e6, 2e6), (5e5, -9e5), (-4e6, -1e6), (9e5, 4e5)]
+    most = []
+    for side in (20, 80):
+        edges = spark.range(side * side).select(
+            F.col("id").alias("line_id"), (F.col("id") % side * 2000.0).alias("u"), (F.floor(F.col("id") / side) * 2000.0).alias("v")).select(
+            "line_id", (F.col("u") + 0.17 * F.col("v") + 300).alias("ax"), (F.col("v") - 0.17 * F.col("u") + 300).alias("ay")).select(
+            "*", (F.col("ax") + 900).alias("bx"), (F.col("ay") - 150).alias("by"))
+        tops = [(a, b) for a in SP._tops(0, 200_000, 4) for b in SP._tops(-50_000, 200_000, 4)]
+        opened = SP.open_tiles(spark.createDataFrame(far, "x double, y double"), SP.tile_pyramid(SP.tile_edges(edges), 4), tops)
+        most.append(max(r["count"] for r in opened.groupBy("x", "y").count().collect()))
+    assert max(most) <= 8
+
+
 def test_within_distance_matches_brute_force(spark, sf001):
     blocks = jobs.street_blocks(spark, sf001).select("segment_id", "geometry").collect()
     victims = V.point_locations(jobs._t(spark, sf001).shooting_victims.select("cartodb_id", "geometry")) \
