@@ -10,7 +10,7 @@ from difflib import SequenceMatcher
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
+from zstandard import DICT_TYPE_RAWCONTENT, STRATEGY_FAST, ZstdCompressionDict, ZstdCompressionParameters, ZstdCompressor
 
 # Standard wordings of license notices, as their licenses publish them. A license may have several.
 NOTICES = (
@@ -80,26 +80,48 @@ NAMING = frozenset("lesser affero mozilla eclipse apache boost zlib unlicense sh
 # Every template holds one of these, and so does every notice close enough to one.
 SIGNS = r"(?i)licen[sc]e|redistribut|hereby granted|waived all copyright|unencumbered|(?:released|distributed|available)\s+under"
 SCHEMA = "doc_id long, license string, start long, end long, saved double, missing array<string>, added array<string>"
+# Bytes by which a block's compressed size varies with how the encoder happens to cut its matches.
+CLOSE = 8
 _WORD = re.compile(r"[^\W_]+")
 _SIGNS = re.compile(SIGNS)
-_LEVEL = 3
-_PLAIN = ZstdCompressor(level=_LEVEL)
+# The same search for matches with and without a template. A target length with the fast strategy
+# leaves unmatched text as it is, so that a block's size tells how much of it the template holds.
+_SEARCH = ZstdCompressionParameters.from_level(1, source_size=1024, dict_size=1024, strategy=STRATEGY_FAST, target_length=1, min_match=4)
+_PLAIN = ZstdCompressor(compression_params=_SEARCH)
 
 
 class Template:
     def __init__(self, name: str, wording: str):
         self.name, self.words = name, [w.casefold() for w in _WORD.findall(wording)]
         text = " ".join(self.words).encode()
-        self.given = ZstdCompressor(level=_LEVEL, dict_data=ZstdCompressionDict(text, dict_type=DICT_TYPE_RAWCONTENT))
+        known = ZstdCompressionDict(text, dict_type=DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(compression_params=_SEARCH)
+        self.given = ZstdCompressor(compression_params=_SEARCH, dict_data=known)
         self.size = len(_PLAIN.compress(text))
         self.distinct = set(self.words)
 
 
-def windows(words: list[str], signs: set[int], step: int) -> list[tuple[int, int, set[str]]]:
+def by_length(templates: list[Template], tolerance: float) -> dict[int, list[Template]]:
+    """Templates by the words that their notices may have, rounded up to a power of two: a template only
+    competes for blocks of about its own length, where other text does not drown what it saves."""
+    groups: dict[int, list[Template]] = {}
+    for t in templates:
+        groups.setdefault(1 << int(len(t.words) * (1 + tolerance) - 1e-9).bit_length(), []).append(t)
+    return groups
+
+
+def windows(count: int, signs: set[int], step: int) -> list[tuple[int, int]]:
     """Windows of 2 * `step` words, one every `step` words, that hold license vocabulary. Any notice of
     at most `step` words lies whole in one of them, whatever stands around it."""
-    places = sorted({k for sign in signs for k in (sign // step - 1, sign // step) if k >= 0})
-    return [(k * step, min((k + 2) * step, len(words)), set(words[k * step:(k + 2) * step])) for k in places]
+    return [(k * step, min((k + 2) * step, count)) for k in sorted({k for sign in signs for k in (sign // step - 1, sign // step) if k >= 0})]
+
+
+def ranked(block: list[str], templates: list[Template], least_saved: float) -> list[tuple[int, Template]]:
+    """Templates by the bytes that knowing them saves in compressing the block, the most first."""
+    raw = " ".join(block).encode()
+    plain = len(_PLAIN.compress(raw))
+    saved = [(plain - len(t.given.compress(raw)), t) for t in templates]
+    return sorted((s for s in saved if s[0] >= least_saved * s[1].size), key=lambda s: (s[0], len(s[1].words)), reverse=True)
 
 
 def confirm(template: list[str], block: list[str], start: int, stop: int, tolerance: float) -> tuple[int, int, list[str], list[str]] | None:
@@ -127,31 +149,38 @@ def confirm(template: list[str], block: list[str], start: int, stop: int, tolera
     return low + first, low + last, missing, added
 
 
-def notices(text: str, templates: list[Template], least_saved: float, tolerance: float) -> list[tuple]:
+def winner(words: list[str], low: int, high: int, templates: list[Template], least_saved: float, tolerance: float) -> tuple | None:
+    """The notice in words[low:high] whose template saves the most: the first in rank with its exact
+    wording there. Savings within CLOSE bytes of it are a tie, which goes to the most words in common."""
+    held, best, enough = set(words[low:high]), None, 0
+    for saved, t in ranked(words[low:high], templates, least_saved):
+        if saved < enough:
+            break
+        # With too many of its words nowhere in the block, the wording cannot be confirmed.
+        hit = confirm(t.words, words, low, high, tolerance) if len(t.distinct - held) <= tolerance * len(t.words) else None
+        if hit:
+            first, last, missing, added = hit
+            found = (len(t.words) - len(missing) - len(added), saved / t.size, first, last, t.name, missing, added)
+            enough = enough or saved - CLOSE
+            best = max(best or found, found, key=lambda f: f[0])
+    return best
+
+
+def notices(text: str, groups: dict[int, list[Template]], least_saved: float, tolerance: float) -> list[tuple]:
     """All license notices in a text: (license, start, end, saved, missing, added)."""
     at = [(m.start(), m.end()) for m in _WORD.finditer(text)]
     words = [text[a:b].casefold() for a, b in at]
     starts = [a for a, _ in at]
     signs = {bisect_right(starts, m.start()) - 1 for m in _SIGNS.finditer(text)}
-    by_step: dict[int, list] = {}
     hits = []
-    for t in templates:
-        step = int(len(t.words) * (1 + tolerance))
-        if step not in by_step:
-            by_step[step] = windows(words, signs, step)
-        for low, high, held in by_step[step]:
-            if len(t.distinct - held) > tolerance * len(t.words):
-                continue
-            raw = " ".join(words[low:high]).encode()
-            saved = (len(_PLAIN.compress(raw)) - len(t.given.compress(raw))) / t.size
-            free = [(low, high)] if saved >= least_saved else []
-            while free:
-                x, y = free.pop()
-                hit = confirm(t.words, words, x, y, tolerance) if y - x >= len(t.words) * (1 - tolerance) else None
-                if hit:
-                    first, last, missing, added = hit
-                    hits.append((len(t.words) - len(missing) - len(added), saved, first, last, t.name, missing, added))
-                    free += [(x, first), (last, y)]
+    for step, templates in groups.items():
+        free = windows(len(words), signs, step)
+        while free:
+            low, high = free.pop()
+            hit = winner(words, low, high, templates, least_saved, tolerance)
+            if hit:
+                hits.append(hit)
+                free += [part for part in ((low, hit[2]), (hit[3], high)) if part[0] < part[1]]
     found, taken = [], set()
     for _, saved, first, last, name, missing, added in sorted(hits, key=lambda h: h[:2], reverse=True):
         if taken.isdisjoint(range(first, last)):
@@ -164,17 +193,18 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                   tolerance: float = 0.1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find license notices in every whole text.
 
-    For each template, windows of about twice its length around license vocabulary are compressed
-    alone and with the template as a raw zstandard dictionary. Where that saves at least `least_saved`
-    of the template's own compressed size, the exact words are confirmed. Each stretch of words counts
-    for one license only, the one with the most words in common.
+    Blocks around license vocabulary are compressed alone and with each template of about their length
+    as a raw zstandard dictionary. The templates are ranked by the bytes saved, and the first whose exact
+    words are confirmed wins the block; one that saves less than `least_saved` of its own compressed size
+    is no candidate. What is left of the block on both sides is ranked anew. Where winners of overlapping
+    blocks meet, the one with the most words in common stays. Whole texts are scanned, however long.
 
     Returns one row per notice: doc_id, license, start and end (code points, end exclusive), saved,
     and the template's words that are missing and the words added to it. Documents without a notice,
     null and empty texts give no row; a null or repeated doc_id is passed through.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = [Template(name, wording) for name, wording in templates]
+        ready = by_length([Template(name, wording) for name, wording in templates], tolerance)
         for batch in batches:
             rows = [(doc, *n) for doc, t in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
                     for n in notices(t, ready, least_saved, tolerance)]

@@ -22,7 +22,7 @@ from blockwatch.llm.near_vectors import near_vectors
 from blockwatch.llm.pack_sequences import pack_sequences
 from blockwatch.llm.similar_documents import similar_documents
 from blockwatch.llm.token_files import read_token_files, write_token_files
-from blockwatch.llm.token_rollup import commit_batch, token_changes, token_totals
+from blockwatch.llm.token_rollup import commit_batch, estimated_changes, token_changes, token_totals, undone
 from blockwatch.llm.url_rules import judge_urls, rule_table
 from blockwatch.session import fresh_path, written
 
@@ -92,11 +92,18 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizers: str | Non
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after committing all documents."""
-    store = fresh_path(spark, "token_rollup")
-    changes = token_changes(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers), "byte_bpe_50k")
-    commit_batch(store, "documents", changes)
+def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None, store: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer.
+
+    The documents enter the totals at once with estimated tokens; a second batch revises these to the
+    exact counts. On a kept `store`, a repeated run changes nothing.
+    """
+    store, version = store or fresh_path(spark, "token_rollup"), "byte_bpe_50k"
+    docs = _read(spark, data_dir, "documents")
+    estimated = estimated_changes(docs, version)
+    commit_batch(store, "arrived", estimated)
+    exact = token_changes(docs, _tokenizer("byte_bpe_50k.json", tokenizers), version)
+    commit_batch(store, "counted", exact.unionByName(undone(estimated)))
     return token_totals(spark, store)
 
 

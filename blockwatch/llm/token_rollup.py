@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch.llm.text_arrays import slices
 from blockwatch.llm.token_ids import SLICE_BYTES, encoder, shipped_tokenizer
+from blockwatch.operators.versions import current_version, publish_version
 
 KEYS = ("source", "lang", "tokenizer")
-SCHEMA = "batch string, attempt string, batch_rows long, source string, lang string, tokenizer string, documents long, tokens long"
+SCHEMA = "batch string, source string, lang string, tokenizer string, documents long, tokens long"
+
+
+def summed(changes: DataFrame) -> DataFrame:
+    """Changes of the same group in one row."""
+    return changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+
+
+def undone(changes: DataFrame) -> DataFrame:
+    """The changes that take others back."""
+    return changes.select(*KEYS, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens"))
+
+
+def estimated_changes(docs: DataFrame, version: str, token_bytes: float = 4.0,
+                      source: str = "source", lang: str = "lang", text: str = "text") -> DataFrame:
+    """What added documents bring, by the usual length of a token, before they are tokenized."""
+    size = F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / token_bytes)
+    return summed(docs.select(F.col(source).alias("source"), F.col(lang).alias("lang"), F.lit(version).alias("tokenizer"),
+                              F.lit(1).cast("long").alias("documents"), size.cast("long").alias("tokens")))
 
 
 def token_changes(changes: DataFrame, tokenizer_file: str, version: str, sign: str | None = None,
@@ -40,21 +58,29 @@ def token_changes(changes: DataFrame, tokenizer_file: str, version: str, sign: s
         F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")).withColumn("tokenizer", F.lit(version))
 
 
-def commit_batch(store: str, batch: str, changes: DataFrame) -> None:
-    """Append a batch of changes to the store. Committing a batch again has no further effect.
+def _store(spark: SparkSession, store: str) -> DataFrame:
+    """The store's current version: a row for each group, and one for each batch that it includes."""
+    path = current_version(spark, store)
+    return spark.read.schema(SCHEMA).parquet(path) if path else spark.createDataFrame([], SCHEMA)
+
+
+def commit_batch(store: str, batch: str, changes: DataFrame) -> bool:
+    """Add a batch of changes to the totals, unless a batch of this name is in them already.
 
-    Each attempt carries its own name and number of rows, so readers tell a whole attempt from one
-    that was cut short, and count one whole attempt of each batch.
+    The new totals and the names of their batches are written as one new version of the store, so a
+    run that stops earlier changes nothing and can be repeated. A batch's first figures stay: to correct
+    them, commit the difference under another name. Returns whether the batch was new. Only one run at
+    a time may commit to a store.
     """
-    whole = Window.partitionBy(F.lit(0))
-    (changes.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), F.count(F.lit(1)).over(whole).alias("batch_rows"),
-                    *KEYS, "documents", "tokens").write.mode("append").parquet(store))
+    now = _store(changes.sparkSession, store)
+    if not now.filter(F.col("batch") == batch).isEmpty():
+        return False
+    names = now.filter("batch is not null").unionByName(now.sparkSession.createDataFrame([(batch,)], "batch string"), allowMissingColumns=True)
+    totals = summed(now.filter("batch is null").drop("batch").unionByName(changes)).withColumn("batch", F.lit(None).cast("string"))
+    publish_version(totals.unionByName(names), store)
+    return True
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current totals: source, lang, tokenizer, documents and tokens, without groups that are empty."""
-    rows = spark.read.schema(SCHEMA).parquet(store)
-    attempts = rows.groupBy("batch", "attempt").agg(F.count(F.lit(1)).alias("found"), F.max("batch_rows").alias("whole"))
-    chosen = attempts.filter("found = whole").groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    totals = rows.join(chosen, ["batch", "attempt"]).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    return totals.filter("documents <> 0 or tokens <> 0")
+    return _store(spark, store).filter("batch is null and (documents <> 0 or tokens <> 0)").drop("batch")
