@@ -608,11 +608,13 @@ def court_shards_finalize(spark, data_dir, out_dir: str | None = None, dry_run:
 
 
 def cumulative_daily(spark, data_dir, out_dir: str | None = None):
-    """The daily cumulative series, written for the dashboard and read back."""
+    """The daily cumulative series, stored by year for the dashboard and read back. On a kept
+    `out_dir`, a run writes only the years that changed."""
+    from blockwatch.operators.versions import publish_changed_parts, read_parts
     from blockwatch.session import fresh_path
     out = out_dir or fresh_path(spark, "cumulative_daily")
-    cumulative_daily_table(spark, data_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    publish_changed_parts(cumulative_daily_table(spark, data_dir), out, "year", R.CUMULATIVE_SCHEMA)
+    return read_parts(spark, out, R.CUMULATIVE_SCHEMA)
 
 
 # ---------------------------------------------------------------- streams

@@ -1,8 +1,8 @@
-"""Data-quality gates. Each returns a small result DataFrame; `enforce` raises before any sink."""
+"""Data-quality gates. Each returns a small result DataFrame; `observed` measures the same while rows are stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blockwatch.functions import clean as C
@@ -13,10 +13,6 @@ MAX_GROWTH = 100
 MAX_SHRINK = 10
 
 
-class GateFailure(RuntimeError):
-    """A quality gate failed; nothing has been written."""
-
-
 def _two_counts(first: DataFrame, second: DataFrame, a: str, b: str) -> DataFrame:
     """Row counts of two DataFrames in one single-row result, from one union pass."""
     tagged = first.select(F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
@@ -35,8 +31,12 @@ def row_drift(new: DataFrame, old: DataFrame, max_growth: int = MAX_GROWTH,
               max_shrink: int = MAX_SHRINK) -> DataFrame:
     """One row: new_rows, old_rows, passed. An empty archive skips the check (passes)."""
     both = _two_counts(new, old, "new_rows", "old_rows")
-    diff = F.col("new_rows") - F.col("old_rows")
-    return both.withColumn("passed", (F.col("old_rows") == 0) | ((diff <= max_growth) & (-diff <= max_shrink)))
+    return both.withColumn("passed", drift_accepted(F.col("new_rows"), F.col("old_rows"), max_growth, max_shrink))
+
+
+def drift_accepted(new: Column | int, old: Column | int, max_growth: int = MAX_GROWTH, max_shrink: int = MAX_SHRINK) -> Column | bool:
+    """Whether `new` rows may replace `old` ones, for numbers as for columns."""
+    return (old == 0) | ((new - old <= max_growth) & (old - new <= max_shrink))
 
 
 def rows_preserved(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -71,10 +71,9 @@ def contract(rows: DataFrame, geometry: str = "geometry") -> DataFrame:
     return stacked.withColumn("passed", F.col("violations") == 0)
 
 
-def enforce(name: str, result: DataFrame) -> None:
-    """Run a gate as its own action and raise GateFailure if any row did not pass. The message has
-    the number of such rows and the first of them."""
-    failures = result.where(~F.col("passed"))
-    first = failures.limit(20).collect()
-    if first:
-        raise GateFailure(f"{name} failed in {failures.count()} rows: {[r.asDict() for r in first]}")
+def observed(rows: DataFrame, geometry: str = "geometry") -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds their number and the violations of each contract
+    rule once they have been stored. The counts come from the pass that stores the rows."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[
+        F.count(F.when(broken, 1)).alias(rule) for rule, broken in contract_rules(geometry).items()]), seen

@@ -53,6 +53,9 @@ def daily_counts(cleaned: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("victims"))
 
 
+CUMULATIVE_SCHEMA = "day date, year int, victims long, cumulative long"
+
+
 def cumulative(daily: DataFrame) -> DataFrame:
     """Running total from 1 January through each day; one small window per year."""
     w = Window.partitionBy("year").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -15,7 +15,7 @@ from blockwatch.operators import reports as R
 from blockwatch.operators import streets as S
 from blockwatch.operators import victims as V
 from blockwatch.operators.stored import stored_table
-from blockwatch.session import cut_lineage
+from blockwatch.session import written
 from blockwatch.sinks import geojson as GJ
 from blockwatch.sources.files import CONTRACT_ORDER
 
@@ -35,7 +35,6 @@ class VictimInputs:
 @dataclass
 class RefreshResult:
     rows: DataFrame
-    gates: dict[str, DataFrame] = field(default_factory=dict)
     failures: list[str] = field(default_factory=list)
     written: dict[str, str] = field(default_factory=dict)
 
@@ -98,24 +97,34 @@ def publish(rows: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def daily_victims_update(inputs: VictimInputs, out_dir: str | None, checks: bool = True) -> RefreshResult:
-    """Run the refresh. Gates run as their own actions before any write; a failing gate stops
-    publication (nothing is written) but the returned rows are the same."""
-    rows = cut_lineage(enrich(inputs))
-    result = RefreshResult(rows=rows.drop("cartodb_id"))
-    gates: dict[str, DataFrame] = {"gate_null_keys": Q.null_keys(inputs.victims)}
+def failed_gates(inputs: VictimInputs, seen: dict[str, int], checks: bool) -> list[str]:
+    """What speaks against publishing, from the counts observed while the enriched rows were stored.
+
+    The feed is read once more for its key column alone: the enrichment scans it several times, so
+    counts observed there would add up.
+    """
+    feed = inputs.victims.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("dc_key").isNull()).alias("null_keys")).first()
+    failures = []
     if checks:
-        gates["gate_row_drift"] = Q.row_drift(inputs.victims, inputs.published)
-    gates["gate_rows_preserved"] = Q.rows_preserved(inputs.victims, rows)
-    gates["gate_contract"] = Q.contract(rows)
-    result.gates = gates
-    for name, gate in gates.items():
-        if name == "gate_null_keys" and not checks:
-            continue
-        try:
-            Q.enforce(name, gate)
-        except Q.GateFailure as failure:
-            result.failures.append(str(failure))
+        published = inputs.published.count()
+        if feed["null_keys"]:
+            failures.append(f"gate_null_keys: {feed['null_keys']} feed rows have no key")
+        if not Q.drift_accepted(feed["rows"], published):
+            failures.append(f"gate_row_drift: {feed['rows']} feed rows against {published} published")
+    if feed["rows"] != seen["rows"]:
+        failures.append(f"gate_rows_preserved: {feed['rows']} feed rows became {seen['rows']}")
+    broken = {rule: seen[rule] for rule in Q.contract_rules() if seen[rule]}
+    if broken:
+        failures.append(f"gate_contract: {broken}")
+    return failures
+
+
+def daily_victims_update(inputs: VictimInputs, out_dir: str | None, checks: bool = True) -> RefreshResult:
+    """Run the refresh. The pass that stores the enriched rows also measures them; a failing gate then
+    stops publication (no file is written to `out_dir`), but the returned rows are the same."""
+    measured, seen = Q.observed(enrich(inputs))
+    rows = written(measured, "enriched_victims")
+    result = RefreshResult(rows=rows.drop("cartodb_id"), failures=failed_gates(inputs, seen.get, checks))
     if not result.failures and out_dir:
         result.written = publish(rows, out_dir)
     return result

@@ -1,13 +1,15 @@
 """Published versions: a stop at any step leaves the one before current, and the next run builds on it."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from blockwatch.operators import ledger as L
-from blockwatch.operators.versions import current_version, publish_version
+from blockwatch.operators import reports as R
+from blockwatch.operators.versions import current_version, publish_changed_parts, publish_version, read_parts
 from blockwatch.plans.courts import NoShardResults, court_shards_finalize
 from blockwatch.plans.homicides import daily_homicide_update
 from blockwatch.sources.files import read_ledger_csv
@@ -67,3 +69,22 @@ def test_monthly_counts(spark):
     got = L.monthly_counts(spark.createDataFrame(rows, "series string, date timestamp_ntz, total bigint")).collect()
     assert {(r.series, r.month.year, r.month.month): r.homicides for r in got} == {
         ("S", 2024, 1): 10, ("S", 2024, 2): -1, ("S", 2024, 4): None, ("S", 2024, 12): None, ("S", 2025, 1): 1, ("T", 2024, 2): None}
+
+
+def test_late_rows_rewrite_their_year_only(spark, tmp_path):
+    base = str(tmp_path / "by_year")
+    days = lambda *rows: R.cumulative(spark.createDataFrame([(dt.date(*day), n) for day, n in rows], "day date, victims long"))
+    publish = lambda df: publish_changed_parts(df, base, "year", R.CUMULATIVE_SCHEMA)
+    stored = lambda: [tuple(r) for r in read_parts(spark, base, R.CUMULATIVE_SCHEMA).orderBy("day").collect()]
+    first = [((2022, 5, 1), 2), ((2023, 1, 1), 1), ((2023, 2, 1), 4)]
+    assert stored() == []
+    publish(days(*first))
+    assert publish(days(*first)) is None
+    late = publish(days(*first, ((2023, 1, 9), 3)))
+    assert [p.name for p in sorted(pathlib.Path(late.removeprefix("file:")).glob("part=*"))] == ["part=2023"]
+    assert stored() == [(dt.date(2022, 5, 1), 2022, 2, 2), (dt.date(2023, 1, 1), 2023, 1, 1),
+                        (dt.date(2023, 1, 9), 2023, 3, 4), (dt.date(2023, 2, 1), 2023, 4, 8)]
+    publish(days(((2022, 5, 1), 2)))
+    assert stored() == [(dt.date(2022, 5, 1), 2022, 2, 2)]
+    publish(days())
+    assert stored() == []
