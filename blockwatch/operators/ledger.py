@@ -4,7 +4,6 @@ one at a time under the gates, and forecast year-end totals."""
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
