@@ -307,6 +307,33 @@ def shooting_outbreaks(spark, data_dir, feet: float = 400.0, hours: int = 336):
     return outbreaks(located, feet, hours)
 
 
+def hot_spot_clusters(spark, data_dir, feet: float = 1320.0):
+    """Street blocks whose surroundings see more shootings than chance explains."""
+    from blockwatch.operators.clusters import block_centres, hot_spot_clusters as clusters
+    t = _t(spark, data_dir)
+    incidents = _attached(t, _enriched(t)).where("segment_id is not null").groupBy("segment_id").agg(F.countDistinct("key").alias("incidents"))
+    blocks = _blocks(t).where(F.col("length") < V.LONG_BLOCK_FEET).select(F.col("segment_id").cast("string").alias("segment_id"), *S.BLOCK_KEYS)
+    centres = block_centres(S.street_directory(t.street_network, t.street_centerlines))
+    counted = blocks.join(centres, S.BLOCK_KEYS, "left").join(incidents, "segment_id", "left").fillna(0, ["incidents"])
+    return clusters(counted, feet).select("segment_id", *S.BLOCK_KEYS, "incidents", "near_incidents", "expected", "hot")
+
+
+def locate_by_address(spark, data_dir):
+    """Victims that location repair leaves without a point, placed on the street block of their address."""
+    from blockwatch.operators.locations import locate_by_address as locate
+    t = _t(spark, data_dir)
+    v = t.shooting_victims.select("cartodb_id", C.canonical_key("dc_key").alias("key"), "location", "geometry")
+    return locate(_enriched(t, v).where("geometry is null"), _blocks(t))
+
+
+def repair_accuracy(spark, data_dir):
+    """How far location repair would misplace victims, tried on those whose point is known."""
+    from blockwatch.operators.locations import repair_accuracy as accuracy
+    t = _t(spark, data_dir)
+    v = _victims(t).select("cartodb_id", "key", F.col("event_year").alias("year"), "geometry")
+    return accuracy(V.geofence(v, _city_index(t)), t.crime_incidents)
+
+
 def repeat_locations(spark, data_dir, min_years: int = 2):
     """Victim locations (after the geofence and repair) that recur across years: long-running hot
     spots at a single point."""
@@ -334,6 +361,12 @@ def court_case_share(spark, data_dir):
     return R.court_case_share(V.flag_court_cases(_victims(t), t.court_lookups))
 
 
+def court_case_delay(spark, data_dir):
+    """How soon shootings lead to a court case, by year of the incident."""
+    t = _t(spark, data_dir)
+    return CO.case_delays(_victims(t), t.court_lookups)
+
+
 def combine_shards(spark, data_dir):
     return CO.combine_shards(_t(spark, data_dir).court_lookups)
 
@@ -553,6 +586,15 @@ def daily_victims_update(spark, data_dir, out_dir: str | None = None, checks: bo
     return result.rows
 
 
+def victims_refresh_status(spark, data_dir, out_dir: str | None = None, log_dir: str | None = None):
+    """Run the victim refresh and return what each gate found, and whether it published. The outcome is
+    also kept in `log_dir`, which by default holds those of all runs on this cluster."""
+    from blockwatch.plans.victims import daily_victims_update as run, record_outcome
+    from blockwatch.session import fresh_path, shared_dir
+    result = run(_victim_inputs(_t(spark, data_dir)), out_dir or fresh_path(spark, "victims"))
+    return record_outcome(result, log_dir or f"{shared_dir(spark)}/blockwatch-tables/victim_gates")
+
+
 def daily_homicide_update(spark, data_dir, out_dir: str | None = None, force: bool = False):
     from blockwatch.plans.homicides import daily_homicide_update as run
     from blockwatch.session import fresh_path
@@ -571,6 +613,14 @@ def homicide_monthly_counts(spark, data_dir, out_dir: str | None = None):
     return L.monthly_counts(read_ledger_csv(spark, current_version(spark, f"{out}/ledger")))
 
 
+def homicide_revisions(spark, data_dir):
+    """Recorded homicide totals against what later accepted pages say about the same day; nothing is written."""
+    from blockwatch.plans.homicides import daily_homicide_update as run
+    t = _t(spark, data_dir)
+    result = run(t.stat_pages, t.homicide_ledger, None)
+    return L.revisions(result.ledger, t.stat_pages.join(result.accepted, ["series", "page_id"], "left_semi"))
+
+
 def rejected_pages(spark, data_dir, force: bool = False):
     """The statistics pages the homicide refresh turns down, with the gate that stopped each,
     decided exactly as the refresh decides them (in fetch order per series); nothing is written."""
@@ -601,6 +651,14 @@ def court_worklist(spark, data_dir, nprocs: int = 10, n: int | None = None, out_
     return run(_t(spark, data_dir).published_victims, nprocs, n, 0, out_dir or fresh_path(spark, "court_worklist"))
 
 
+def weekly_court_update(spark, data_dir, nprocs: int = 10, out_dir: str | None = None):
+    """Write work lists, publish the current case table, and show what is answered for each incident."""
+    from blockwatch.plans.courts import weekly_court_update as run
+    from blockwatch.session import fresh_path
+    t = _t(spark, data_dir)
+    return run(t.published_victims, t.court_lookups, out_dir or fresh_path(spark, "courts"), nprocs)
+
+
 def court_shards_finalize(spark, data_dir, out_dir: str | None = None, dry_run: bool = False):
     from blockwatch.plans.courts import court_shards_finalize as run
     from blockwatch.session import fresh_path
@@ -1197,3 +1255,45 @@ SELECT lon, lat, CAST(count(*) AS INTEGER) AS years, sum(victims) AS victims, su
   min(year) AS first_year, max(year) AS last_year, list_sort(list(year)) AS year_list
 FROM py GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+COURT_CASE_DELAY_SQL = _CLEAN_VICTIMS + """, incidents AS (
+  SELECT key, CAST(min(event_time) AS DATE) AS day FROM c WHERE key IS NOT NULL AND event_time IS NOT NULL GROUP BY 1
+), filings AS (
+  SELECT '20' || u.c.dc_number AS key, TRY_CAST(u.c.filing_date AS DATE) AS filed_on
+  FROM (SELECT unnest(cases) AS c FROM court_lookups) u WHERE regexp_full_match(u.c.filing_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+), spans AS (
+  SELECT year(day) AS year,
+    (SELECT min(filed_on) FROM filings f WHERE f.key = i.key AND filed_on >= day) - day AS delay,
+    (SELECT CAST(max(looked_up_at) AS DATE) FROM court_lookups l WHERE l.dc_key = i.key) - day AS followed
+  FROM incidents i
+), counted AS (
+  SELECT d.year, d.delay AS days, count(*) AS filed,
+    (SELECT count(*) FROM spans s WHERE s.year = d.year AND coalesce(s.delay, s.followed) >= d.delay) AS at_risk
+  FROM spans d WHERE d.delay IS NOT NULL GROUP BY d.year, d.delay
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(days AS INTEGER) AS days, at_risk, filed,
+  1 - product(1 - filed / at_risk) OVER (PARTITION BY year ORDER BY days) AS share
+FROM counted
+"""
+
+WEEKLY_COURT_UPDATE_SQL = """
+SELECT dc_key, (SELECT count(*) FROM court_lookups l WHERE l.dc_key = p.dc_key) AS lookups,
+  (SELECT count(DISTINCT u.c.docket_number) FROM (SELECT dc_key, unnest(cases) AS c FROM court_lookups) u WHERE u.dc_key = p.dc_key) AS cases,
+  (SELECT max(looked_up_at) FROM court_lookups l WHERE l.dc_key = p.dc_key) AS last_looked_up
+FROM (SELECT DISTINCT dc_key FROM published_victims WHERE dc_key IS NOT NULL) p
+"""
+
+REPAIR_ACCURACY_SQL = _FENCED + f""",
+timed AS (
+  SELECT cartodb_id AS pid, CAST(year(TRY_STRPTIME(substr(date_, 1, 10) || ' ' || coalesce(nullif("time", '<Null>'), '00:00:00'),
+                                                   '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS year FROM shooting_victims
+), firsts AS (
+  SELECT dc_key, (array_agg(geometry ORDER BY cartodb_id))[1] AS g FROM inc
+  WHERE geometry IS NOT NULL AND dc_key IS NOT NULL GROUP BY 1
+), errors AS (
+  SELECT year, sqrt(pow(px - {_RX}, 2) + pow(py - {_RY}, 2)) AS feet
+  FROM raw r JOIN timed USING (pid) JOIN firsts f ON r.key = f.dc_key WHERE r.pid NOT IN (SELECT pid FROM needing)
+)
+SELECT year, count(*) AS compared, quantile_cont(feet, 0.5) AS median_ft, quantile_cont(feet, 0.9) AS p90_ft
+FROM errors GROUP BY year
+"""

@@ -180,6 +180,23 @@ def monthly_counts(ledger: DataFrame) -> DataFrame:
     return months.select("series", "month", count.alias("homicides"))
 
 
+def revisions(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+    """How recorded totals compare with what later pages say about the same day of the same year.
+
+    A page also gives the totals that earlier years had reached by its month and day. The latest page that
+    speaks of a ledger row gives its `revised` total. Rows of which no page speaks are left out, and so are
+    totals for a 29 February that the earlier year did not have.
+    """
+    f = P.as_of(P.with_totals(pages)).where(F.size("ytd_years") == F.size("ytd_values"))
+    told = f.select("series", "fetched_at", "page_id", "as_of", F.get("years", 0).alias("newest"), F.inline(
+        F.arrays_zip(F.col("ytd_years").alias("year"), F.col("ytd_values").alias("ytd"))))
+    day = F.try_make_timestamp_ntz("year", F.month("as_of"), F.dayofmonth("as_of"), F.hour("as_of"), F.minute("as_of"), F.second("as_of"))
+    earlier = told.where((F.col("year") < F.col("newest")) & F.col("ytd").isNotNull()).withColumn("date", day).where("date is not null")
+    latest = earlier.groupBy("series", "date").agg(F.max_by("ytd", F.struct("fetched_at", "page_id", "ytd")).alias("revised"))
+    return ledger.where("total is not null").join(latest, ["series", "date"]).select(
+        "series", "date", F.col("total").alias("recorded"), "revised", (F.col("revised") - F.col("total")).alias("change"))
+
+
 # ---------------------------------------------------------------- per-series summaries
 
 def latest_pages(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -72,8 +75,10 @@ def contract(rows: DataFrame, geometry: str = "geometry") -> DataFrame:
 
 
 def observed(rows: DataFrame, geometry: str = "geometry") -> tuple[DataFrame, Observation]:
-    """The same rows, and an observation that holds their number and the violations of each contract
-    rule once they have been stored. The counts come from the pass that stores the rows."""
+    """The same rows, and an observation that holds their number, the violations of each contract rule and
+    the rows that break any rule (`broken_rows`), once they have been stored. The counts come from the pass
+    that stores the rows."""
     seen = Observation()
-    return rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[
-        F.count(F.when(broken, 1)).alias(rule) for rule, broken in contract_rules(geometry).items()]), seen
+    rules = contract_rules(geometry)
+    return rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count(F.when(reduce(or_, rules.values()), 1)).alias("broken_rows"), *[
+        F.count(F.when(broken, 1)).alias(rule) for rule, broken in rules.items()]), seen

@@ -238,9 +238,11 @@ def attach_blocks(df: DataFrame, blocks: DataFrame, pt: str = "geometry",
 # ---------------------------------------------------------------- court cases
 
 def case_keys(lookups: DataFrame) -> DataFrame:
-    """Distinct incident keys with a court case: '20' followed by a non-null dc_number."""
-    return lookups.select(F.explode("cases").alias("c")).where(F.col("c.dc_number").isNotNull()) \
-        .select(F.concat(F.lit("20"), F.col("c.dc_number")).alias("__case_key")).distinct()
+    """Distinct incident keys with a court case: '20' followed by a non-null dc_number. Takes landed
+    lookups, or the combined case table made from them."""
+    cases = lookups.select(F.explode("cases.dc_number").alias("dc_number")) if "cases" in lookups.columns else lookups
+    return cases.where(F.col("dc_number").isNotNull()) \
+        .select(F.concat(F.lit("20"), F.col("dc_number")).alias("__case_key")).distinct()
 
 
 def flag_court_cases(df: DataFrame, lookups: DataFrame, key: str = "key") -> DataFrame:

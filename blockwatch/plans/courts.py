@@ -3,11 +3,11 @@ results the fetchers land into one case table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch.operators import courts as CO
-from blockwatch.operators.versions import publish_version
+from blockwatch.operators.versions import current_version, publish_version
 from blockwatch.sinks import files as FS
 from blockwatch.sources.tables import CASE_FIELDS
 
@@ -46,6 +46,24 @@ def court_shards_finalize(lookups: DataFrame, out_dir: str | None, dry_run: bool
     return cases
 
 
+def current_cases(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The case table that the last weekly update under `out_dir` published, or None before the first."""
+    path = current_version(spark, f"{out_dir}/cases")
+    return spark.read.parquet(path) if path else None
+
+
+def weekly_court_update(published: DataFrame, lookups: DataFrame, out_dir: str, nprocs: int = 10) -> DataFrame:
+    """Write the next work lists for the fetchers, publish the cases landed so far as the current case
+    table, and return what is answered for each published incident.
+
+    Work lists come first, as the first week has no results yet. Without any result, or when stopped, the
+    case table before stays current.
+    """
+    court_worklist(published, nprocs, out_dir=f"{out_dir}/worklist")
+    court_shards_finalize(lookups, f"{out_dir}/cases")
+    return CO.answers(published, lookups)
+
+
 def write_court_json(lookups: DataFrame, out_dir: str, sharded: bool = True, dry_run: bool = False) -> bool:
     """Case objects of the lookups as JSON arrays, per shard or in one file; False on a dry run."""
     if dry_run:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockwatch.plans import homicides as HP
 from blockwatch.plans import victims as VP
+from blockwatch.plans.courts import current_cases
 from blockwatch.session import fresh_path
 from blockwatch.sources.tables import Tables
 
 
 def daily_update(spark: SparkSession, data_dir: str, homicides: bool = True, victims: bool = True,
-                 checks: bool = True, out_dir: str | None = None) -> DataFrame:
+                 checks: bool = True, out_dir: str | None = None, courts_dir: str | None = None) -> DataFrame:
     """Run the selected branches; a homicide failure stops the victim branch.
 
+    Court flags come from the current case table of the weekly court update under `courts_dir`, or from
+    the landed lookups where there is none. What the victim gates found is added to `out_dir`/victim_gates.
     Returns one status row per branch: (branch, status, rows, detail).
     """
     t = Tables(spark, data_dir)
@@ -31,9 +34,11 @@ def daily_update(spark: SparkSession, data_dir: str, homicides: bool = True, vic
         if not ok:
             status.append(("victims", "skipped", 0, "homicide refresh failed"))
         else:
+            cases = current_cases(spark, courts_dir) if courts_dir else None
             inputs = VP.VictimInputs(t.shooting_victims, t.crime_incidents, t.city_limits, t.area_boundaries,
-                                     t.street_centerlines, t.street_network, t.court_lookups, t.published_victims)
+                                     t.street_centerlines, t.street_network, cases or t.court_lookups, t.published_victims)
             r = VP.daily_victims_update(inputs, f"{out_dir}/victims", checks)
+            VP.record_outcome(r, f"{out_dir}/victim_gates")
             state = "published" if not r.failures else "gated"
             status.append(("victims", state, r.rows.count(), "; ".join(r.failures)))
     return spark.createDataFrame(status, "branch string, status string, rows bigint, detail string")

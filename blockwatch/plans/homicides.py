@@ -20,6 +20,7 @@ from blockwatch.sources.files import read_ledger_csv
 class HomicideResult:
     ledger: DataFrame
     rejected: DataFrame
+    accepted: DataFrame
     year_totals: DataFrame
     written: dict[str, str] = field(default_factory=dict)
 
@@ -43,7 +44,7 @@ def daily_homicide_update(pages: DataFrame, ledger_rows: DataFrame, out_dir: str
         .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     totals = P.year_totals(pages.join(last.select("page_id"), "page_id", "left_semi")) \
         .select("series", "year", "annual", "ytd")
-    result = HomicideResult(ledger=final, rejected=rejected, year_totals=totals)
+    result = HomicideResult(ledger=final, rejected=rejected, accepted=accepted, year_totals=totals)
     if out_dir:
         FS.write_year_totals(totals, f"{out_dir}/year_totals")
         result.written = {"year_totals": f"{out_dir}/year_totals", "ledger": publish_version(final, f"{out_dir}/ledger", FS.write_ledger_csv)}

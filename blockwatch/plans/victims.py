@@ -4,12 +4,13 @@ the year manifest."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwatch.functions import geometry as G
 from blockwatch.operators import quality as Q
 from blockwatch.operators import reports as R
 from blockwatch.operators import streets as S
@@ -32,12 +33,24 @@ class VictimInputs:
     published: DataFrame
 
 
+@dataclass
+class Gate:
+    name: str
+    observed: int
+    passed: bool
+    detail: str
+
+
 @dataclass
 class RefreshResult:
     rows: DataFrame
-    failures: list[str] = field(default_factory=list)
+    gates: list[Gate]
     written: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def failures(self) -> list[str]:
+        return [f"gate_{gate.name}: {gate.detail}" for gate in self.gates if not gate.passed]
+
 
 def enrich(inputs: VictimInputs, blocks: DataFrame | None = None) -> DataFrame:
     """Every feed row, enriched and trimmed to the published contract (plus cartodb_id)."""
@@ -69,12 +82,6 @@ def enrich(inputs: VictimInputs, blocks: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _city_table(city_limits: DataFrame) -> DataFrame:
-    return city_limits.select(
-        F.lit("city_limits").alias("layer"), F.col("objectid").alias("feature_id"),
-        F.col("name").alias("label"), G.project_polygon("geometry").alias("geometry"))
-
-
 def publish_years(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """One lon/lat FeatureCollection per year (year = first four characters of date), features
     newest first by date; null properties are written as null. Rerunning replaces each year
@@ -97,26 +104,27 @@ def publish(rows: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def failed_gates(inputs: VictimInputs, seen: dict[str, int], checks: bool) -> list[str]:
-    """What speaks against publishing, from the counts observed while the enriched rows were stored.
+def judged_gates(inputs: VictimInputs, seen: dict[str, int], checks: bool) -> list[Gate]:
+    """Every gate's verdict, from the counts observed while the enriched rows were stored. Without `checks`,
+    missing keys and a changed number of rows are not judged.
 
     The feed is read once more for its key column alone: the enrichment scans it several times, so
     counts observed there would add up.
     """
     feed = inputs.victims.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("dc_key").isNull()).alias("null_keys")).first()
-    failures = []
+    gates = []
     if checks:
         published = inputs.published.count()
-        if feed["null_keys"]:
-            failures.append(f"gate_null_keys: {feed['null_keys']} feed rows have no key")
-        if not Q.drift_accepted(feed["rows"], published):
-            failures.append(f"gate_row_drift: {feed['rows']} feed rows against {published} published")
-    if feed["rows"] != seen["rows"]:
-        failures.append(f"gate_rows_preserved: {feed['rows']} feed rows became {seen['rows']}")
+        gates = [
+            Gate("null_keys", feed["null_keys"], not feed["null_keys"], f"{feed['null_keys']} feed rows have no key"),
+            Gate("row_drift", feed["rows"] - published, Q.drift_accepted(feed["rows"], published),
+                 f"{feed['rows']} feed rows against {published} published"),
+        ]
     broken = {rule: seen[rule] for rule in Q.contract_rules() if seen[rule]}
-    if broken:
-        failures.append(f"gate_contract: {broken}")
-    return failures
+    return gates + [
+        Gate("rows_preserved", seen["rows"] - feed["rows"], seen["rows"] == feed["rows"], f"{feed['rows']} feed rows became {seen['rows']}"),
+        Gate("contract", seen["broken_rows"], not broken, str(broken)),
+    ]
 
 
 def daily_victims_update(inputs: VictimInputs, out_dir: str | None, checks: bool = True) -> RefreshResult:
@@ -124,7 +132,19 @@ def daily_victims_update(inputs: VictimInputs, out_dir: str | None, checks: bool
     stops publication (no file is written to `out_dir`), but the returned rows are the same."""
     measured, seen = Q.observed(enrich(inputs))
     rows = written(measured, "enriched_victims")
-    result = RefreshResult(rows=rows.drop("cartodb_id"), failures=failed_gates(inputs, seen.get, checks))
+    result = RefreshResult(rows=rows.drop("cartodb_id"), gates=judged_gates(inputs, seen.get, checks))
     if not result.failures and out_dir:
         result.written = publish(rows, out_dir)
     return result
+
+
+def record_outcome(result: RefreshResult, log_dir: str) -> DataFrame:
+    """Store what each gate of a refresh found, and return it: gate, observed, passed and whether the
+    refresh was published. Every run has a folder of its own under `log_dir`, named by its time; reading
+    `log_dir` gives all runs."""
+    spark = result.rows.sparkSession
+    rows = [(gate.name, gate.observed, gate.passed, not result.failures) for gate in result.gates]
+    path = f"{log_dir}/run={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    schema = "gate string, observed bigint, passed boolean, published boolean"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -57,6 +57,9 @@ CASES = {
     "latest_per_series": (jobs.latest_per_series, jobs.LATEST_PER_SERIES_SQL),
     "sink_year_totals": (jobs.sink_year_totals, jobs.SINK_YEAR_TOTALS_SQL),
     "homicide_year_end_forecast": (jobs.homicide_year_end_forecast, jobs.HOMICIDE_YEAR_END_FORECAST_SQL),
+    "court_case_delay": (jobs.court_case_delay, jobs.COURT_CASE_DELAY_SQL),
+    "weekly_court_update": (jobs.weekly_court_update, jobs.WEEKLY_COURT_UPDATE_SQL),
+    "repair_accuracy": (jobs.repair_accuracy, jobs.REPAIR_ACCURACY_SQL),
     "repeat_locations": (jobs.repeat_locations, jobs.REPEAT_LOCATIONS_SQL),
 }
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from blockwatch.operators import ledger as L
 from blockwatch.operators import reports as R
+from blockwatch.operators import victims as V
 from blockwatch.operators.versions import current_version, publish_changed_parts, publish_version, read_parts
-from blockwatch.plans.courts import NoShardResults, court_shards_finalize
+from blockwatch.plans.courts import NoShardResults, court_shards_finalize, current_cases, weekly_court_update
 from blockwatch.plans.homicides import daily_homicide_update
 from blockwatch.sources.files import read_ledger_csv
 from blockwatch.sources.tables import SCHEMAS
@@ -88,3 +89,20 @@ def test_late_rows_rewrite_their_year_only(spark, tmp_path):
     assert stored() == [(dt.date(2022, 5, 1), 2022, 2, 2)]
     publish(days())
     assert stored() == []
+
+
+def test_the_next_refresh_finds_the_weekly_cases(spark, tmp_path):
+    base = str(tmp_path / "courts")
+    published = spark.createDataFrame([("202401",), ("202401",), ("202402",), (None,)], "dc_key string")
+    case = ("CP-1", "2401", None, None, None, None)
+    lookups = spark.createDataFrame([(1, 0, "202401", dt.datetime(2024, 1, 1), [case, case]), (2, 0, "202401", dt.datetime(2024, 1, 8), [case]),
+                                     (3, 1, "202409", dt.datetime(2024, 1, 8), [("CP-2", "2409", None, None, None, None)])], SCHEMAS["court_lookups"])
+    with pytest.raises(NoShardResults):
+        weekly_court_update(published, lookups.limit(0), base)
+    assert current_cases(spark, base) is None and spark.read.option("header", True).csv(f"{base}/worklist").count() == 2
+    got = sorted(tuple(r) for r in weekly_court_update(published, lookups, base).collect())
+    assert got == [("202401", 2, 1, dt.datetime(2024, 1, 8)), ("202402", 0, 0, None)]
+    with pytest.raises(NoShardResults):
+        weekly_court_update(published, lookups.limit(0), base)
+    cases = current_cases(spark, base)
+    assert cases.count() == 4 and sorted(r[0] for r in V.case_keys(cases).collect()) == ["202401", "202409"]

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from blockwatch import jobs
+from blockwatch.__main__ import main
 from blockwatch.operators import quality as Q
-from blockwatch.plans.victims import daily_victims_update
+from blockwatch.plans.victims import daily_victims_update, record_outcome
 from blockwatch.session import written
 from blockwatch.sources.files import read_yearly_archive
 
@@ -18,7 +20,7 @@ def test_observed_counts_equal_the_gates(spark):
         "dc_key string, sex string, date string, race string, age_group string, geometry struct<x: double, y: double>")
     measured, seen = Q.observed(rows.repartition(3))
     assert written(measured, "observed").count() == 3
-    assert seen.get == {"rows": 3, **{r.rule: r.violations for r in Q.contract(rows).collect()}}
+    assert seen.get == {"rows": 3, "broken_rows": 2, **{r.rule: r.violations for r in Q.contract(rows).collect()}}
 
 
 def test_gates_decide_before_anything_is_published(spark, sf0001, tmp_path):
@@ -34,3 +36,18 @@ def test_gates_decide_before_anything_is_published(spark, sf0001, tmp_path):
     assert [f.split(":")[0] for f in gated.failures] == ["gate_null_keys", "gate_contract"] and "'bad_sex': 1" in gated.failures[1]
     assert gated.rows.count() == done.rows.count() and not gated.written
     assert not os.path.exists(tmp_path / "gated")
+
+    log = str(tmp_path / "log")
+    assert record_outcome(done, log).where("passed and published").count() == 4
+    rows = inputs.victims.count() - inputs.published.count()
+    outcome = {r.gate: (r.observed, r.passed, r.published) for r in record_outcome(gated, log).collect()}
+    assert outcome == {"null_keys": (1, False, False), "row_drift": (rows, True, False), "rows_preserved": (0, True, False), "contract": (1, False, False)}
+    assert spark.read.parquet(log).groupBy("run").count().count() == 2
+
+
+def test_a_refused_refresh_fails_the_command(spark, sf0001, sf001, tmp_path):
+    main([sf0001, str(tmp_path / "good")])
+    with pytest.raises(SystemExit):
+        main([sf001, str(tmp_path / "bad")])  # this feed has victims without a key
+    assert not os.path.exists(tmp_path / "bad" / "victims")
+    assert spark.read.parquet(str(tmp_path / "bad" / "victim_gates")).where("not published").count() == 4
