@@ -7,10 +7,12 @@ can neither crowd its neighbourhood nor cut it off from the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +109,11 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": batch["node"], "short": pa.array([a.tobytes() + b.tobytes() for a, b in zip(steps, codes)], pa.binary())})
 
 
+def _restored(short: pa.Array) -> np.ndarray:
+    raw = np.frombuffer(b"".join(short.to_pylist()), dtype=np.uint8).reshape(len(short), -1)
+    return raw[:, 4:].view(np.int8) * np.ascontiguousarray(raw[:, :4]).view("<f4").astype(np.float64)
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Introduce the neighbours of each node to each other. A pair is reported to an end that it
     brings nearer than the farthest neighbour that end has so far."""
@@ -117,8 +124,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             if len(members) < 2:
                 continue
             node, worst = np.asarray(members.field("other")), np.asarray(members.field("worst"))
-            raw = np.frombuffer(b"".join(members.field("short").to_pylist()), dtype=np.uint8).reshape(len(members), -1)
-            d = _distances(raw[:, 4:].view(np.int8) * np.ascontiguousarray(raw[:, :4]).view("<f4").astype(np.float64))
+            d = _distances(_restored(members.field("short")))
             d[node[:, None] == node[None, :]] = np.inf
             a, b = np.nonzero(d < worst[:, None])
             out.append((node[a], node[b], d[a, b]))
@@ -157,6 +163,29 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 3) -> DataFrame:
     return edges
 
 
+def _linked(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with its neighbours both ways and their shortened vectors, in one row."""
+    links = written(_both_ways(edges, DEGREE).select("node", "other"), "links")
+    short = written(nodes.mapInArrow(_shortened, "node long, short binary"), "short_vectors").withColumnRenamed("node", "other")
+    turns = [links.filter(F.pmod(F.xxhash64("node"), F.lit(TURNS)) == turn) for turn in range(TURNS)]
+    parts = [written(part.join(short, "other").groupBy("node").agg(F.collect_list(F.struct("other", "short")).alias("near")), "graph") for part in turns]
+    return reduce(DataFrame.union, parts)
+
+
+def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The neighbours of each node that a query looks at, where nearer than the farthest node it keeps."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 256):  # a few megabytes of vectors at a time
+            batch = whole.slice(start, 256)
+            at = np.repeat(np.arange(batch.num_rows), np.asarray(pc.list_value_length(batch["near"])))
+            members = batch["near"].flatten()
+            d = np.sqrt(((_restored(members.field("short")) - _restored(batch["query"])[at]) ** 2).sum(axis=1))
+            good = d < np.asarray(batch["worst"])[at]
+            from_query = pa.array(at[good])
+            yield pa.record_batch({"query_id": batch["query_id"].take(from_query), "query": batch["query"].take(from_query),
+                                   "node": members.field("other").filter(pa.array(good)), "d": pa.array(d[good])})
+
+
 def _nearest_seeds(seeds: pd.DataFrame, n: int = 4):
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, at = seeds["node"].to_numpy(), np.array(seeds["vector"].tolist(), dtype=np.float64)
@@ -176,7 +205,8 @@ def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int = B
     the given vectors), nearest first, ties to the smaller vec_id; fewer rows if there are fewer
     candidates. Search keeps the `beam` nearest nodes found so far for each query and looks at the
     neighbours of all of them, each node once, until none is left to look at. It starts from the query's
-    own node and the nearest of SEEDS fixed nodes.
+    own node and the nearest of SEEDS fixed nodes. A node's neighbours come with it in one row, with shortened
+    vectors, so a query joins about as many rows as it keeps nodes; those it keeps are then measured exactly.
 
     Vectors that are null or zero, or hold null or non-finite components, take no part, nor do rows
     with a null id or a vector of another length than most. Of rows that repeat both id and vector
@@ -190,22 +220,27 @@ def near_vectors(vectors: DataFrame, queries: Column, k: int = 10, beam: int = B
     rank = lambda by, *order: F.row_number().over(Window.partitionBy(by).orderBy(*order))
     members = named.withColumn("place", rank("node", "vec_id")).filter(F.col("place") <= k + 1).drop("place")
 
-    edges = neighbour_graph(nodes)
-    graph = written(_both_ways(edges, DEGREE).select("node", "other"), "graph")
+    graph = _linked(nodes, neighbour_graph(nodes))
     asked = written(named.filter(queries).join(nodes, "node").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "node"), "queries")
 
     seeds = nodes.orderBy(F.xxhash64("node")).limit(SEEDS).toPandas()
     starts = asked.select("query_id", "query").mapInArrow(_nearest_seeds(seeds), "query_id long, node long, d double")
-    fresh = written(starts.union(asked.select("query_id", "node", F.lit(0.0))).groupBy("query_id", "node").agg(F.min("d").alias("d")), "met")
-    met, found = fresh, fresh.withColumn("done", F.lit(False))
+    short = asked.select(F.col("query_id").alias("node"), F.col("query").alias("vector")).mapInArrow(_shortened, "node long, short binary")
+    short = short.select(F.col("node").alias("query_id"), F.col("short").alias("query"))
+    met = starts.union(asked.select("query_id", "node", F.lit(0.0))).join(short, "query_id").withColumn("done", F.lit(False))
+    kept = Window.partitionBy("query_id")
     while True:
-        found = written(found.withColumn("place", rank("query_id", "d", "node")).filter(F.col("place") <= beam).drop("place"), "beam")
+        met = met.repartition("query_id").groupBy("query_id", "query", "node").agg(F.min("d").alias("d"), F.bool_or("done").alias("done"))
+        best = met.withColumn("place", rank("query_id", "d", "node")).filter(F.col("place") <= beam)
+        full = F.when(F.count("d").over(kept) == beam, F.max("d").over(kept)).otherwise(float("inf"))
+        found = written(best.withColumn("worst", full).drop("place"), "beam")
         if found.filter("not done").isEmpty():
             break
-        next_ones = found.filter("not done").join(graph, "node").select("query_id", F.col("other").alias("node")).distinct()
-        next_ones = next_ones.join(met, ["query_id", "node"], "left_anti").join(nodes, "node").join(asked.select("query_id", "query"), "query_id")
-        fresh = written(next_ones.select("query_id", "node", distance(F.col("query"), F.col("vector")).alias("d")), "met")
-        met, found = met.union(fresh), found.withColumn("done", F.lit(True)).union(fresh.withColumn("done", F.lit(False)))
+        fresh = found.filter("not done").join(graph, "node").select("query_id", "query", "worst", "near").mapInArrow(
+            _look_around, "query_id long, query binary, node long, d double")
+        met = found.drop("worst").withColumn("done", F.lit(True)).unionByName(fresh.withColumn("done", F.lit(False)))
 
-    near = found.join(members, "node").filter("vec_id <> query_id").withColumn("rank", rank("query_id", "d", "vec_id"))
+    measured = found.select("query_id", "node").join(nodes, "node").join(asked.select("query_id", "query"), "query_id").select(
+        "query_id", "node", distance(F.col("query"), F.col("vector")).alias("d"))
+    near = measured.join(members, "node").filter("vec_id <> query_id").withColumn("rank", rank("query_id", "d", "vec_id"))
     return near.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("d").alias("score"))
