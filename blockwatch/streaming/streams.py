@@ -18,12 +18,12 @@ from blockwatch.sources.tables import SCHEMAS
 
 
 def landed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the table's Parquet files (named `<table>*.parquet`) landing in `folder`,
-    read with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the table's Parquet data landing in `folder`, read with the table's declared
+    schema. Each `<table>*.parquet` there may be a single file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from blockwatch import jobs
 from blockwatch.operators import courts as CO
 from blockwatch.operators import victims as V
+from blockwatch.sources.tables import SCHEMAS
 from blockwatch.streaming import streams as ST
 
 
@@ -76,3 +77,21 @@ def test_ledger_stream_is_order_free(spark, sf001):
     final = ST.ledger_stream_upsert(spark, landing, stored, out, ck)
     whole = jobs.ledger_stream_upsert(spark, sf001)
     assert rows(final) == rows(whole)
+
+
+def append_part(spark, table: str, landing: str, rows_: list[dict]):
+    """Add made-up rows as one more part file to the table's folder in `landing`."""
+    schema = SCHEMAS[table]
+    data = [tuple(r.get(name) for name in schema.names) for r in rows_]
+    spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(f"{landing}/{table}.parquet")
+
+
+def test_court_results_from_a_folder_of_part_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-courts-")
+    landing, out, ck = (os.path.join(base, p) for p in ("landing", "out", "ck"))
+    case = ("CP-1", "201", "T1", "2020-01-02", "Active", "CP")
+    append_part(spark, "court_lookups", landing, [{"lookup_id": 1, "shard": 0, "dc_key": "201", "cases": [case, case]}])
+    assert ST.court_lookups_stream(spark, landing, out, ck).count() == 2
+    append_part(spark, "court_lookups", landing, [{"lookup_id": 2, "shard": 1, "dc_key": "202", "cases": [case]}])
+    final = ST.court_lookups_stream(spark, landing, out, ck)
+    assert rows(final.select("lookup_id", "case_no", "docket_number")) == [(1, 0, "CP-1"), (1, 1, "CP-1"), (2, 0, "CP-1")]
