@@ -95,3 +95,15 @@ def test_court_results_from_a_folder_of_part_files(spark):
     append_part(spark, "court_lookups", landing, [{"lookup_id": 2, "shard": 1, "dc_key": "202", "cases": [case]}])
     final = ST.court_lookups_stream(spark, landing, out, ck)
     assert rows(final.select("lookup_id", "case_no", "docket_number")) == [(1, 0, "CP-1"), (1, 1, "CP-1"), (2, 0, "CP-1")]
+
+
+def test_first_points_from_a_folder_of_part_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-incidents-")
+    landing, out, ck = (os.path.join(base, p) for p in ("landing", "out", "ck"))
+    append_part(spark, "crime_incidents", landing, [{"cartodb_id": 5, "dc_key": "201", "geometry": (1.0, 2.0)},
+                                                    {"cartodb_id": 6, "dc_key": "202", "geometry": (3.0, 4.0)}])
+    ST.incidents_stream_first_point(spark, landing, out, ck)
+    append_part(spark, "crime_incidents", landing, [{"cartodb_id": 1, "dc_key": "201"},
+                                                    {"cartodb_id": 2, "dc_key": "201.0", "geometry": (5.0, 6.0)}])
+    final = ST.incidents_stream_first_point(spark, landing, out, ck)
+    assert rows(final.select("dc_key", "cartodb_id", "geometry.x")) == [("201", 2, 5.0), ("202", 6, 3.0)]
