@@ -107,3 +107,14 @@ def test_first_points_from_a_folder_of_part_files(spark):
                                                     {"cartodb_id": 2, "dc_key": "201.0", "geometry": (5.0, 6.0)}])
     final = ST.incidents_stream_first_point(spark, landing, out, ck)
     assert rows(final.select("dc_key", "cartodb_id", "geometry.x")) == [("201", 2, 5.0), ("202", 6, 3.0)]
+
+
+def test_daily_counts_from_a_folder_of_part_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-daily-")
+    landing, out, ck = (os.path.join(base, p) for p in ("landing", "out", "ck"))
+    append_part(spark, "shooting_victims", landing, [{"cartodb_id": 1, "date_": "2020-01-05", "time": "10:00:00"},
+                                                     {"cartodb_id": 2, "date_": "2020-01-07", "time": "10:00:00"}])
+    ST.victims_stream_daily_counts(spark, landing, out, ck)
+    append_part(spark, "shooting_victims", landing, [{"cartodb_id": 3, "date_": "2020-01-05", "time": "11:00:00"}])
+    final = ST.victims_stream_daily_counts(spark, landing, out, ck)
+    assert rows(final.selectExpr("string(day)", "victims", "cumulative")) == [("2020-01-05", 2, 2), ("2020-01-07", 1, 3)]
