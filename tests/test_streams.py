@@ -118,3 +118,20 @@ def test_daily_counts_from_a_folder_of_part_files(spark):
     append_part(spark, "shooting_victims", landing, [{"cartodb_id": 3, "date_": "2020-01-05", "time": "11:00:00"}])
     final = ST.victims_stream_daily_counts(spark, landing, out, ck)
     assert rows(final.selectExpr("string(day)", "victims", "cumulative")) == [("2020-01-05", 2, 2), ("2020-01-07", 1, 3)]
+
+
+def test_enrichment_from_a_folder_of_part_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-enrich-")
+    landing, out, ck = (os.path.join(base, p) for p in ("landing", "out", "ck"))
+
+    def enrich(batch):
+        return V.cleaned(batch).select("cartodb_id", "dc_key", "date")
+
+    append_part(spark, "shooting_victims", landing, [
+        {"cartodb_id": 1, "dc_key": "201", "date_": "2020-01-05", "time": "10:00:00"}])
+    assert ST.victims_stream_enrich(spark, landing, out, ck, enrich).count() == 1
+    append_part(spark, "shooting_victims", landing, [
+        {"cartodb_id": 2, "dc_key": "202", "date_": "2019-03-04", "time": "11:00:00"}])
+    final = ST.victims_stream_enrich(spark, landing, out, ck, enrich)
+    assert rows(final.select("cartodb_id", "dc_key", "date")) == [
+        (1, "201", "2020/01/05 10:00:00"), (2, "202", "2019/03/04 11:00:00")]
