@@ -16,6 +16,8 @@ from blockwatch.llm.token_ids import SLICE_BYTES, encoder, shipped_tokenizer
 
 BUFFER_TOKENS = 2 << 20
 TRIES = 16
+# Packing holds little else in memory, so it can remember the tokens of more words (about 60 MB).
+REMEMBERED_PIECES = 400_000
 SCHEMA = "doc_id long, doc_tokens long, start long, sequence_id long, offset long, token_ids binary"
 
 Piece = tuple[int, int, int]
@@ -93,7 +95,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     spec = shipped_tokenizer(docs.sparkSession, tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task = encoder(spec.value), TaskContext.get()
+        tokens, task = encoder(spec.value, REMEMBERED_PIECES), TaskContext.get()
         base = (task.partitionId() if task else 0) << 33
         ids: list[np.ndarray] = []
         names: list[int | None] = []

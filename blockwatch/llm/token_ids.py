@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,8 @@ LONGEST_CACHED = 64
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
 _SUSPICIOUS = np.zeros(256, dtype=bool)
 _SUSPICIOUS[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[list(string.ascii_letters.encode())] = True
 
 
 class TokenEncoder:
@@ -32,39 +35,60 @@ class TokenEncoder:
     Texts are cut into pieces, each a run of white space and the word after it. The tokenizers meant
     here, byte-level BPE and word BPE that drops white space, never form a token across such a cut,
     so a text's ids are those of its pieces. Each distinct piece is encoded once and remembered.
+    Where the tokenizer parts punctuation from the letter before it, so do the pieces: a word is
+    then the same piece at the end of a sentence as within one.
     A text with other white space than ASCII is a single piece, and so is one that names a special
     token: the library reads such a name as that token.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, remembered: int = CACHED_PIECES):
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = {t["content"]: t["id"] for t in json.loads(spec).get("added_tokens") or [] if t["special"]}
         self.size = self.tokenizer.get_vocab_size()
+        self.rare = self._rare_word()
+        self.parting = self._parting_marks()
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
     def _each(self, pieces: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def _rare_word(self) -> tuple[str, int] | None:
+        """The vocabulary's last word that is a single token after a space, with that token's id."""
+        vocabulary = self.tokenizer.get_vocab()
+        for token in sorted(vocabulary, key=vocabulary.get, reverse=True):
+            if word := re.search("[a-z]{4,}", token):
+                ids = self.tokenizer.encode(f" {word[0]}", add_special_tokens=False).ids
+                if len(ids) == 1:
+                    return f" {word[0]}", ids[0]
+        return None
+
+    def _parting_marks(self) -> np.ndarray:
+        """For each byte, whether it is an ASCII mark that the tokenizer parts from a letter before it."""
+        parting, split = np.zeros(256, dtype=bool), self.tokenizer.pre_tokenizer
+        for mark in string.punctuation if split else "":
+            parting[ord(mark)] = all(len(split.pre_tokenize_str(x + mark)) > 1 for x in ("a", " a"))
+        return parting
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece. Plain pieces are joined by a special token, which costs far less than
-        one call for each; its id marks where they end."""
-        if not self.special:
-            return self._each(pieces)
-        mark, mark_id = next(iter(self.special.items()))
-        found: list[bytes] = []
-        groups = [pieces[k:k + 50] for k in range(0, len(pieces), 50)]
-        texts = [mark.join(group) for group in groups]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for group, text, e in zip(groups, texts, encoded):
-            if sum(map(text.count, self.special)) >= len(group):  # a piece names a special token itself
-                found += self._each(group)
-                continue
+        """Ids of each piece. Pieces that begin with white space are joined by a rare word, which costs
+        far less than one call for each; its id marks where they end."""
+        apart = [k for k, x in enumerate(pieces) if not (self.rare and x[0].isspace())]
+        found = dict(zip(apart, self._each([pieces[k] for k in apart])))
+        joined = [k for k in range(len(pieces)) if k not in found]
+        groups = [joined[k:k + 50] for k in range(0, len(joined), 50)]
+        texts = [self.rare[0].join([pieces[k] for k in group]) for group in groups]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(e.ids, dtype=np.uint32)
+            ends = (4 * np.flatnonzero(ids == self.rare[1])).tolist()
+            if len(ends) != len(group) - 1:  # a piece holds the rare word itself
+                found.update(zip(group, self._each([pieces[k] for k in group])))
+                continue
             raw, start = ids.tobytes(), 0
-            for end in [*(4 * np.flatnonzero(ids == mark_id)).tolist(), len(raw)]:
-                found.append(raw[start:end])
+            for k, end in zip(group, [*ends, len(raw)]):
+                found[k] = raw[start:end]
                 start = end + 4
-        return found
+        return [found[k] for k in range(len(pieces))]
 
     def _pieces(self, column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         raw, at = text_bytes(column)
@@ -73,13 +97,16 @@ class TokenEncoder:
         whole = {k for k in np.unique(flagged).tolist() if _OTHER_SPACE.search(column[k].as_py())}
         for name in self.special:
             whole.update(np.flatnonzero(pc.match_substring(column, name).fill_null(False)).tolist())
+        marks = np.flatnonzero(self.parting[raw[1:]] & _LETTER[raw[:-1]]) + 1
+        if whole:
+            marks = marks[~np.isin(np.searchsorted(at, marks, side="right") - 1, list(whole))]
         # A piece ends where its word does; the last piece of a text takes what follows it.
         inner = np.ones(len(ends), dtype=bool)
         inner[first[1:][np.diff(first) > 0] - 1] = False
         for k in whole:
             inner[first[k]:first[k + 1]] = False
         cut = np.zeros(len(raw) + 1, dtype=bool)
-        cut[ends[inner]] = cut[at] = True
+        cut[ends[inner]] = cut[marks] = cut[at] = True
         cuts = np.flatnonzero(cut)
         data = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(raw)))
         return data.dictionary_encode(), np.searchsorted(cuts, at)
@@ -89,7 +116,7 @@ class TokenEncoder:
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.known.get, distinct))
         new = [k for k, x in enumerate(ids) if x is None]
-        room = CACHED_PIECES - len(self.known)
+        room = self.remembered - len(self.known)
         for k, x in zip(new, self._encode([distinct[k] for k in new])):
             ids[k] = x
             if room > 0 and len(distinct[k]) <= LONGEST_CACHED:
@@ -114,14 +141,14 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(spec: str) -> TokenEncoder:
+def encoder(spec: str, remembered: int = CACHED_PIECES) -> TokenEncoder:
     """One encoder for each Python process; what it has learnt serves all of the process's tasks.
 
     It keeps to one thread, the core that Spark gave the task: more would take other tasks' cores,
     and each would hold memory of its own.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TokenEncoder(spec)
+    return TokenEncoder(spec, remembered)
 
 
 def shipped_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
