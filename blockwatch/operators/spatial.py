@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from blockwatch.functions import geometry as G
 from blockwatch.operators.sizing import broadcast_if_light, broadcast_if_small
-from blockwatch.session import reuse
+from blockwatch.session import written
 
 # Grid cell size for the polygon index, in projected units (feet).
 POLYGON_CELL = 2000.0
@@ -222,7 +222,8 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0)
     Locations with a line under `radius` are settled by one grid join; every closer edge is filed in
     their cell, so the match is the nearest of all. The others search the tile pyramid. The radius only
     sets how many go which way, never the answer. Locations with a null or non-finite coordinate are
-    left out; with no edges at all, nothing is returned.
+    left out; with no edges at all, nothing is returned. The result is stored, so that the plans of later
+    steps stay small and a long-running stream keeps none of its batches in memory.
     """
     box = edges.agg(
         F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
@@ -237,11 +238,8 @@ def nearest_line(locations: DataFrame, edges: DataFrame, radius: float = 800.0)
 
     finite = (F.abs("x") < 1e300) & (F.abs("y") < 1e300)
     usable = locations.select("x", "y").where(finite)
-    near = closest(pairs_within(usable, edges, radius)).persist()
+    near = written(closest(pairs_within(usable, edges, radius)), "near_lines")
     keyed = tile_edges(edges)
     tiles = open_tiles(usable.join(near, ["x", "y"], "left_anti"), tile_pyramid(keyed, height), tops)
     far = closest(_line_distances(tiles.join(broadcast_if_small(keyed), ["tx", "ty"])))
-    out = reuse(near.unionByName(far))
-    out.count()
-    near.unpersist()
-    return out
+    return near.unionByName(written(far, "far_lines"))

@@ -14,7 +14,7 @@ from blockwatch.functions import geometry as G
 from blockwatch.operators import spatial as SP
 from blockwatch.operators.sizing import broadcast_if_small
 from blockwatch.operators.spread import left_join_spread
-from blockwatch.session import reuse
+from blockwatch.session import written
 
 ROW_ID = "cartodb_id"
 # Blocks at least this long (feet) keep their match but publish no street fields.
@@ -107,10 +107,10 @@ def first_incident(incidents: DataFrame, with_point: bool = False) -> DataFrame:
 
 
 def needed_keys(keys: DataFrame) -> DataFrame:
-    """Distinct keys of the victims needing repair, kept, and broadcast when their checked count
+    """Distinct keys of the victims needing repair, stored, and broadcast when their checked count
     allows, so the incident feed is filtered map-side instead of shuffled in full."""
-    kept = reuse(keys.where(F.col(keys.columns[0]).isNotNull()).distinct())
-    return broadcast_if_small(kept)
+    stored = written(keys.where(F.col(keys.columns[0]).isNotNull()).distinct(), "needed_keys")
+    return broadcast_if_small(stored)
 
 
 def repair_candidates(needing: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -215,7 +215,7 @@ def attach_blocks(df: DataFrame, blocks: DataFrame, pt: str = "geometry",
     """Add segment_id (text), street_name and block_number (double) of the nearest block when it
     is shorter than `max_length`; null otherwise, and for rows without a point. Rows at a point that
     very many share, or without a point, are spread over tasks."""
-    locations = reuse(point_locations(df, pt).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rows")))
+    locations = written(point_locations(df, pt).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rows")), "victim_locations")
     nearest = SP.nearest_line(locations.select("x", "y"), block_edges(blocks), NEAREST_START_RADIUS)
     info = blocks.select(F.col("segment_id").alias("line_id"), "street_name", "block_number", "length")
     kept = nearest.join(info, "line_id").where(F.col("length") < max_length).select(

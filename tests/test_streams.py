@@ -135,3 +135,21 @@ def test_enrichment_from_a_folder_of_part_files(spark):
     final = ST.victims_stream_enrich(spark, landing, out, ck, enrich)
     assert rows(final.select("cartodb_id", "dc_key", "date")) == [
         (1, "201", "2020/01/05 10:00:00"), (2, "202", "2019/03/04 11:00:00")]
+
+
+def test_enrichment_keeps_no_batch_in_memory(spark):
+    base = tempfile.mkdtemp(prefix="stream-enrich-")
+    landing, out, ck = (os.path.join(base, p) for p in ("landing", "out", "ck"))
+    blocks = spark.createDataFrame(
+        [(1, "MAIN ST", 100, 300.0, [(2690000.0, 240000.0), (2690300.0, 240000.0)])],
+        "segment_id bigint, street_name string, block_number bigint, length double, geometry array<struct<x:double,y:double>>")
+
+    def enrich(batch):
+        return V.attach_blocks(V.cleaned(batch), blocks).select("cartodb_id", "date", "street_name")
+
+    append_part(spark, "shooting_victims", landing, [
+        {"cartodb_id": 1, "date_": "2020-01-05", "time": "10:00:00", "geometry": (-75.16, 39.95)}])
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    final = ST.victims_stream_enrich(spark, landing, out, ck, enrich)
+    assert rows(final) == [(1, "2020/01/05 10:00:00", "MAIN ST")]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
